@@ -79,7 +79,7 @@ def state_coverage(businesses: DataFrame, states: States) -> DataFrame:
     codes = [code for _, code in states]
     return businesses.select(
         F.col("address").isNull().alias("no_address"),
-        ~zip_state(F.col("address")).isin(codes).alias("outside_zip"),
+        (~zip_state(F.col("address")).isin(codes)).alias("outside_zip"),
         (resolve_state(F.col("address"), states) == F.lit(UNKNOWN_STATE)).alias("unknown"),
     ).agg(
         F.count_if("no_address").alias("n_null_address"),

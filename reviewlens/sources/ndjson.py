@@ -31,8 +31,11 @@ def read_businesses_json(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     return spark.read.schema(RAW_BUSINESS_SCHEMA).json(paths)
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Parse (line_id, shard, line) rows into ``schema`` plus a ``corrupt`` flag."""
+def parse_lines(lines: DataFrame, schema: T.StructType, keep_line: bool = False) -> DataFrame:
+    """Parse (line_id, shard, line) rows into ``schema`` plus a ``corrupt`` flag.
+
+    With ``keep_line`` the raw text stays as a ``line`` column after the fields.
+    """
     with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(
         F.col("line"),
@@ -41,11 +44,12 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     )
     return (
         lines.where(~F.regexp_like(F.col("line"), F.lit(_BLANK_LINE)))
-        .select("line_id", "shard", parsed.alias("j"))
+        .select("line_id", "shard", "line", parsed.alias("j"))
         .select(
             "line_id",
             "shard",
             *[F.col("j." + f.name).alias(f.name) for f in schema.fields],
+            *([F.col("line")] if keep_line else []),
             F.col("j." + _CORRUPT).isNotNull().alias("corrupt"),
         )
     )
