@@ -143,3 +143,51 @@ def list_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # What the jobs return, as reference SQL over the input tables (see reference_sql).
 CATEGORY_SUGGESTIONS_SQL = reference_sql.category_table()
 CATEGORY_SUGGESTIONS_DEDUP_SQL = reference_sql.category_table(dedupe=True)
+
+BUSINESS_YEAR_RATINGS_SQL = f"""
+WITH {reference_sql.RATED_STUDIED}
+SELECT gmap_id, year, avg(rating) AS avg_rating FROM rated GROUP BY gmap_id, year"""
+
+CATEGORY_BUSINESS_YEARS_SQL = f"""
+WITH {reference_sql.RATED_STUDIED},
+yearly AS (SELECT gmap_id, year, avg(rating) AS avg_rating FROM rated GROUP BY gmap_id, year),
+cats AS (
+    SELECT gmap_id, unnest(category) AS category, {reference_sql.STATE} AS state,
+           repeat('*', length(price)) AS price
+    FROM businesses WHERE price IS NOT NULL
+)
+SELECT c.gmap_id, c.category, c.state, c.price, y.year, y.avg_rating
+FROM cats c JOIN yearly y USING (gmap_id)"""
+
+STATE_PRICE_MATRIX_SQL = f"""
+SELECT category, state,
+       avg(CASE WHEN price = '*' THEN avg_rating END) AS p1,
+       avg(CASE WHEN price = '**' THEN avg_rating END) AS p2,
+       avg(CASE WHEN price = '***' THEN avg_rating END) AS p3,
+       avg(CASE WHEN price = '****' THEN avg_rating END) AS p4
+FROM ({CATEGORY_SUGGESTIONS_SQL})
+GROUP BY category, state ORDER BY category, state"""
+
+CATEGORY_TREND_SQL = f"""
+SELECT category, year, avg(avg_rating) AS avg_rating
+FROM ({CATEGORY_SUGGESTIONS_SQL})
+GROUP BY category, year ORDER BY category, year"""
+
+STATE_RATINGS_SQL = f"""
+SELECT category, state, avg(avg_rating) AS avg_rating
+FROM ({CATEGORY_SUGGESTIONS_SQL})
+GROUP BY category, state ORDER BY category, state"""
+
+LIST_CATEGORIES_SQL = f"""
+SELECT DISTINCT category FROM ({CATEGORY_SUGGESTIONS_SQL}) ORDER BY category"""
+
+CATEGORY_TIER_SUGGESTIONS_SQL = f"""
+SELECT category, state,
+       CASE price WHEN '*' THEN 'Low' WHEN '**' THEN 'Medium' WHEN '***' THEN 'High'
+                  WHEN '****' THEN 'Premium' ELSE price END AS price,
+       year, avg_rating, business_suggestion
+FROM ({CATEGORY_SUGGESTIONS_SQL})"""
+
+SAMPLED_CATEGORY_SUGGESTIONS_SQL = reference_sql.category_table(
+    reviews_view=reference_sql.SAMPLED_REVIEWS
+)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import approx, enrich, profiling, quality
 from reviewlens.operators.prepare import STUDY_CUTOFF_MS, reviews_after
+from reviewlens.plans import reference_sql
 from reviewlens.plans.inputs import Inputs
 from reviewlens.sources.storage import run_folder
 
@@ -151,3 +152,99 @@ def approx_reviews_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_yearly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_yearly_activity(Inputs(spark, data_dir).reviews())
+
+
+# What the jobs return, as reference SQL over the input tables (see reference_sql).
+_RATED = reference_sql.RATED_STUDIED
+_METRICS = reference_sql.REPLY_METRICS
+_STATE = reference_sql.STATE
+_ZIP = reference_sql.ZIP_STATE
+
+BUSINESS_STATES_SQL = f"SELECT gmap_id, address, {_STATE} AS state FROM businesses"
+
+ZIP_STATES_SQL = f"SELECT gmap_id, address, {_ZIP} AS zip_state FROM businesses"
+
+BUSINESS_PRICE_BANDS_SQL = """
+SELECT gmap_id, price, repeat('*', length(price)) AS price_band FROM businesses"""
+
+BUSINESS_CATEGORIES_SQL = """
+SELECT gmap_id, CAST(generate_subscripts(category, 1) - 1 AS INTEGER) AS pos,
+       unnest(category) AS category
+FROM businesses"""
+
+ENRICH_REVIEWS_SQL = f"""
+WITH {_RATED}
+SELECT r.gmap_id, r.user_id, make_timestamp(r.time_s * 1000000) AS time, r.year, r.rating,
+       {_STATE} AS state, coalesce(b.category, []::VARCHAR[]) AS category,
+       repeat('*', length(b.price)) AS price
+FROM rated r JOIN businesses b USING (gmap_id)"""
+
+REPLY_DELAYS_SQL = """
+SELECT gmap_id, user_id, make_timestamp((time // 1000) * 1000000) AS time,
+       (resp.time // 1000 - time // 1000) * 1000 AS delay_ms
+FROM reviews WHERE time > 1420070400000 AND gmap_id IS NOT NULL"""
+
+BUSINESS_REQUIRED_VIOLATIONS_SQL = """
+SELECT gmap_id, name, address,
+       list_filter([
+           CASE WHEN gmap_id IS NULL THEN 'gmap_id' END,
+           CASE WHEN latitude IS NULL THEN 'latitude' END,
+           CASE WHEN longitude IS NULL THEN 'longitude' END,
+           CASE WHEN avg_rating IS NULL THEN 'avg_rating' END,
+           CASE WHEN num_of_reviews IS NULL THEN 'num_of_reviews' END,
+           CASE WHEN url IS NULL THEN 'url' END], lambda x: x IS NOT NULL) AS violations
+FROM businesses
+WHERE gmap_id IS NULL OR latitude IS NULL OR longitude IS NULL OR avg_rating IS NULL
+   OR num_of_reviews IS NULL OR url IS NULL"""
+
+DUPLICATE_BUSINESS_IDS_SQL = """
+WITH versions AS (
+    SELECT gmap_id, count(*) AS copies FROM businesses WHERE gmap_id IS NOT NULL
+    GROUP BY ALL_COLUMNS
+)
+SELECT gmap_id, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_versions
+FROM versions GROUP BY gmap_id HAVING sum(copies) > 1""".replace(
+    "ALL_COLUMNS",
+    "name, address, gmap_id, description, latitude, longitude, category, avg_rating, "
+    "num_of_reviews, price, hours, MISC, state, relative_results, url",
+)
+
+UNRESOLVED_ADDRESSES_SQL = f"""
+SELECT gmap_id, address, state FROM (
+    SELECT gmap_id, address, {_STATE} AS state FROM businesses WHERE address IS NOT NULL)
+WHERE state = 'Unknown'"""
+
+MISSING_VALUE_COUNTS_SQL = """
+SELECT 'rating' AS "column", count_if(rating IS NULL) AS n_null FROM reviews WHERE time > 1420070400000
+UNION ALL
+SELECT 'user_id', count_if(user_id IS NULL) FROM reviews WHERE time > 1420070400000
+UNION ALL
+SELECT 'price', count_if(price IS NULL) FROM businesses
+UNION ALL
+SELECT 'address', count_if(address IS NULL) FROM businesses"""
+
+DISTINCT_BUSINESSES_SQL = """
+SELECT CAST(count(DISTINCT gmap_id) + coalesce(max(CASE WHEN gmap_id IS NULL THEN 1 ELSE 0 END), 0)
+            AS BIGINT) AS n_businesses
+FROM businesses"""
+
+REVIEWS_PER_USER_SQL = """
+SELECT count(*) / nullif(count(DISTINCT user_id), 0) AS avg_reviews_per_user
+FROM reviews WHERE time > 1420070400000 AND user_id IS NOT NULL"""
+
+REVIEWS_PER_BUSINESS_SQL = """
+SELECT count(*) / nullif(count(DISTINCT gmap_id), 0) AS avg_reviews_per_business
+FROM reviews WHERE time > 1420070400000 AND gmap_id IS NOT NULL"""
+
+OVERALL_RESPONSE_RATE_SQL = """
+SELECT 100.0 * count_if(resp IS NOT NULL) / nullif(count(*), 0) AS response_rate_pct
+FROM reviews WHERE time > 1420070400000"""
+
+BUSINESSES_PER_ZIP_STATE_SQL = f"""
+SELECT {_ZIP} AS state, count(*) AS n FROM businesses GROUP BY 1"""
+
+STATE_COVERAGE_SQL = f"""
+SELECT count_if(address IS NULL) AS n_null_address,
+       count_if({_ZIP} NOT IN ('AL', 'MS', 'NH', 'NM', 'WA')) AS n_outside_zip,
+       count_if(({_STATE}) = 'Unknown') AS n_unknown
+FROM businesses"""

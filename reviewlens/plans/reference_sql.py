@@ -107,3 +107,12 @@ grouped AS (
 )
 SELECT category, state, price, year, avg_rating, {SUGGESTION} AS business_suggestion
 FROM grouped"""
+
+
+# The reproducible 5% sample of studied reviews, as a derived table.
+SAMPLED_REVIEWS = """(
+    SELECT * FROM reviews
+    WHERE time > 1420070400000
+      AND CAST(('0x' || substr(md5(concat_ws('|', '42', gmap_id, user_id, CAST(time AS VARCHAR))), 1, 8))
+               AS UBIGINT) < 0.05 * 4294967296
+) AS sampled"""

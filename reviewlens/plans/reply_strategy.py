@@ -109,3 +109,26 @@ def sampled_reply_strategy_ratings_job(spark: SparkSession, data_dir: str) -> Da
 REPLY_STRATEGY_RATINGS_SQL = reference_sql.strategy_table()
 REPLY_STRATEGY_BUSINESS_COUNTS_SQL = reference_sql.strategy_table(with_count=True)
 REPLY_STRATEGY_RATINGS_DEDUP_SQL = reference_sql.strategy_table(dedupe=True, with_count=True)
+
+BUSINESS_YEAR_REPLY_METRICS_SQL = f"""
+WITH {reference_sql.RATED_STUDIED},
+{reference_sql.REPLY_METRICS}
+SELECT gmap_id, year, avg_rating, response_rate, avg_response_hours, response_strategy
+FROM labelled"""
+
+LOCATED_BUSINESS_YEARS_SQL = f"""
+WITH {reference_sql.RATED_STUDIED},
+{reference_sql.REPLY_METRICS}
+SELECT l.gmap_id, l.year, {reference_sql.STATE} AS state, l.avg_rating, l.response_rate,
+       l.avg_response_hours, l.response_strategy
+FROM labelled l JOIN businesses b USING (gmap_id)"""
+
+STRATEGY_TREND_SQL = f"""
+SELECT state, year, response_strategy, avg(avg_rating) AS avg_rating
+FROM ({REPLY_STRATEGY_RATINGS_SQL})
+GROUP BY state, year, response_strategy
+ORDER BY state, year, response_strategy"""
+
+SAMPLED_REPLY_STRATEGY_RATINGS_SQL = reference_sql.strategy_table(
+    reviews_view=reference_sql.SAMPLED_REVIEWS, with_count=True
+)

@@ -3,8 +3,9 @@
 The reply-strategy table is loaded leniently: a number that does not parse
 becomes null, a year such as ``2016.0`` is truncated to 2016, and rows with any
 null column are dropped. The category table is loaded strictly, by column
-position: a bad number fails the read instead of turning into null, and either
-label header (``business suggestion`` or ``business_suggestion``) is accepted.
+position: a bad number fails the read instead of turning into null, either label
+header (``business suggestion`` or ``business_suggestion``) is accepted, and an
+empty price band stays an empty string.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.sources.schemas import CATEGORY_RESULT_SCHEMA
+from reviewlens.sources.sinks import CSV_NULL_MARKER_ON_READ
 
 
 def read_strategy_results(spark: SparkSession, path: str) -> DataFrame:
@@ -31,6 +33,7 @@ def read_category_results(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(CATEGORY_RESULT_SCHEMA)
         .option("header", True)
         .option("enforceSchema", True)
+        .option("nullValue", CSV_NULL_MARKER_ON_READ)
         .option("mode", "FAILFAST")
         .csv(path)
     )

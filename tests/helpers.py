@@ -91,6 +91,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
         assert _close(x, y, rel), f"row {x} != expected {y}"
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in duck(folder).execute(sql).fetchall()]
+
+
 def assert_matches_sql(df, folder: str, sql: str, rel: float = 1e-9) -> None:
-    expected = rows_of(duck(folder).execute(sql).df())
+    expected = sql_rows(folder, sql)
     assert_same_rows(spark_rows(df), expected, rel)
