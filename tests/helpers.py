@@ -38,6 +38,8 @@ def _norm(v):
         if math.isinf(v):
             return v
         return v
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, (list, tuple)):
