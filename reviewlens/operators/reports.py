@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reviewlens.functions.price import price_tier
 
@@ -21,6 +20,8 @@ MATRIX_BANDS = {"p1": "*", "p2": "**", "p3": "***", "p4": "****"}
 BOOTSTRAP_RESAMPLES = 1000
 BOOTSTRAP_CONFIDENCE = 0.95
 BOOTSTRAP_SEED = 42
+BOOTSTRAP_MIN_DRAWS = 50_000
+BOOTSTRAP_EXACT_MAX_N = 5
 
 
 def _select(df: DataFrame, column: str, values: str | Sequence[str] | None) -> DataFrame:
@@ -93,56 +94,71 @@ def category_trend_interval(
     resamples: int = BOOTSTRAP_RESAMPLES,
     confidence: float = BOOTSTRAP_CONFIDENCE,
     seed: int = BOOTSTRAP_SEED,
+    min_draws: int = BOOTSTRAP_MIN_DRAWS,
+    exact_max_n: int = BOOTSTRAP_EXACT_MAX_N,
 ) -> DataFrame:
     """Mean rating by (category, year) with a percentile bootstrap band.
 
-    Each group of n values is resampled ``resamples`` times; replicate b takes n
-    draws with replacement, draw j picking the value whose index equals a hash of
-    (seed, category, year, b, j) modulo n. The band is the pair of percentiles of
-    the replicate means at (1 - confidence) / 2 and (1 + confidence) / 2.
-
-    All of it is joins and aggregations: draws are generated with ``sequence``
-    and matched to values by index, so no group is ever collected into one row.
-    Work grows with resamples times the number of selected input rows.
+    The band holds the (1 - confidence) / 2 and (1 + confidence) / 2 quantiles
+    of the bootstrap distribution: the mean of n values drawn with replacement
+    from the group's n values.
+
+    * A group of at most ``exact_max_n`` values is enumerated: each of its n**n
+      equally likely draw sequences is one replicate, so the quantiles are exact.
+      Small groups need this because their quantiles sit on coarse atoms (a
+      three-value group puts 1/27 on its minimum) where sampling flips the
+      answer between neighbouring atoms.
+    * A larger group is resampled ``resamples`` times, or more when needed to
+      draw at least ``min_draws`` values. Draw j of replicate b takes the value
+      at index hash(seed, category, year, b, j) modulo n of the group's sorted
+      values, so the band is reproducible.
+
+    Quantiles are the first replicate mean whose cumulative share reaches the
+    level (``percentile_disc``), and always lie within [min, max].
+
+    A group holds one category-table row per (state, price band), a number
+    bounded by the state list and the few price bands, so its values travel as
+    one small array. Draws are generated next to their replicate, so the
+    map-side partial aggregate folds them into one mean per replicate before
+    anything is shuffled.
     """
     keys = ["category", "year"]
-    values = _select(category_results, "category", categories).select(*keys, "avg_rating")
-    group = F.struct(*[F.col(k) for k in keys])
-    indexed = values.withColumn(
-        "idx",
-        F.row_number().over(Window.partitionBy(*keys).orderBy("avg_rating")) - 1,
-    )
-    sizes = values.groupBy(*keys).agg(
-        F.avg("avg_rating").alias("avg_rating"),
-        F.count(F.lit(1)).alias("n"),
-        F.min("avg_rating").alias("lo"),
-        F.max("avg_rating").alias("hi"),
-    )
-    draws = (
-        sizes.select(*keys, "n")
-        .withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("j", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-        .withColumn(
-            "idx",
-            F.pmod(F.xxhash64(F.lit(seed), group, F.col("b"), F.col("j")), F.col("n")),
+    groups = (
+        _select(category_results, "category", categories)
+        .groupBy(*keys)
+        .agg(
+            F.avg("avg_rating").alias("avg_rating"),
+            F.sort_array(F.collect_list("avg_rating")).alias("vals"),
         )
+        .withColumn("n", F.size("vals"))
+        .withColumn("exact", F.col("n") <= F.lit(exact_max_n))
     )
+    n = F.col("n")
+    replicates = F.when(F.col("exact"), F.pow(n, n).cast("int")).otherwise(
+        F.greatest(F.lit(resamples), F.ceil(F.lit(min_draws) / n).cast("int"))
+    )
+    b, j = F.col("b"), F.col("j")
+    enumerated = F.pmod(F.floor((b - 1) / F.pow(n, j - 1)), n)
+    sampled = F.pmod(F.xxhash64(F.lit(seed), F.col("category"), F.col("year"), b, j), n)
+    pick = F.when(F.col("exact"), enumerated).otherwise(sampled)
     replicate_means = (
-        draws.join(indexed, keys + ["idx"], "inner")
+        groups.withColumn("b", F.explode(F.sequence(F.lit(1), replicates)))
+        .withColumn("j", F.explode(F.sequence(F.lit(1), n)))
+        .select(*keys, "b", F.element_at(F.col("vals"), (pick + 1).cast("int")).alias("draw"))
         .groupBy(*keys, "b")
-        .agg(F.avg("avg_rating").alias("replicate_mean"))
+        .agg(F.avg("draw").alias("replicate_mean"))
     )
     low_q, high_q = (1 - confidence) / 2, (1 + confidence) / 2
     band = replicate_means.groupBy(*keys).agg(
-        F.percentile("replicate_mean", F.array(F.lit(low_q), F.lit(high_q))).alias("q")
+        F.expr(f"percentile_disc({low_q}) WITHIN GROUP (ORDER BY replicate_mean)").alias("q_low"),
+        F.expr(f"percentile_disc({high_q}) WITHIN GROUP (ORDER BY replicate_mean)").alias("q_high"),
     )
-    return (
-        sizes.join(band, keys, "inner")
-        .select(
-            *keys,
-            "avg_rating",
-            F.greatest(F.col("lo"), F.least(F.col("q")[0], F.col("hi"))).alias("lower"),
-            F.greatest(F.col("lo"), F.least(F.col("q")[1], F.col("hi"))).alias("upper"),
-        )
-        .orderBy(*keys)
+    bounds = groups.select(
+        *keys, "avg_rating", F.col("vals")[0].alias("lo"), F.element_at(F.col("vals"), -1).alias("hi")
     )
+    return bounds.join(band, keys, "inner").select(
+        *keys,
+        "avg_rating",
+        F.greatest(F.col("lo"), F.least(F.col("q_low"), F.col("hi"))).alias("lower"),
+        F.greatest(F.col("lo"), F.least(F.col("q_high"), F.col("hi"))).alias("upper"),
+    ).orderBy(*keys)
