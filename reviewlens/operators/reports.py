@@ -7,8 +7,12 @@ table. Results are ordered by their keys.
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +24,8 @@ MATRIX_BANDS = {"p1": "*", "p2": "**", "p3": "***", "p4": "****"}
 BOOTSTRAP_RESAMPLES = 1000
 BOOTSTRAP_CONFIDENCE = 0.95
 BOOTSTRAP_SEED = 42
-BOOTSTRAP_MIN_DRAWS = 50_000
-BOOTSTRAP_EXACT_MAX_N = 5
+BOOTSTRAP_MIN_DRAWS = 100_000
+BOOTSTRAP_EXACT_LIMIT = 50_000
 
 
 def _select(df: DataFrame, column: str, values: str | Sequence[str] | None) -> DataFrame:
@@ -94,71 +98,70 @@ def category_trend_interval(
     resamples: int = BOOTSTRAP_RESAMPLES,
     confidence: float = BOOTSTRAP_CONFIDENCE,
     seed: int = BOOTSTRAP_SEED,
-    min_draws: int = BOOTSTRAP_MIN_DRAWS,
-    exact_max_n: int = BOOTSTRAP_EXACT_MAX_N,
 ) -> DataFrame:
     """Mean rating by (category, year) with a percentile bootstrap band.
 
     The band holds the (1 - confidence) / 2 and (1 + confidence) / 2 quantiles
-    of the bootstrap distribution: the mean of n values drawn with replacement
-    from the group's n values.
-
-    * A group of at most ``exact_max_n`` values is enumerated: each of its n**n
-      equally likely draw sequences is one replicate, so the quantiles are exact.
-      Small groups need this because their quantiles sit on coarse atoms (a
-      three-value group puts 1/27 on its minimum) where sampling flips the
-      answer between neighbouring atoms.
-    * A larger group is resampled ``resamples`` times, or more when needed to
-      draw at least ``min_draws`` values. Draw j of replicate b takes the value
-      at index hash(seed, category, year, b, j) modulo n of the group's sorted
-      values, so the band is reproducible.
-
-    Quantiles are the first replicate mean whose cumulative share reaches the
-    level (``percentile_disc``), and always lie within [min, max].
-
-    A group holds one category-table row per (state, price band), a number
-    bounded by the state list and the few price bands, so its values travel as
-    one small array. Draws are generated next to their replicate, so the
-    map-side partial aggregate folds them into one mean per replicate before
-    anything is shuffled.
+    of the bootstrap distribution of the group mean. Spark groups the rows by
+    (category, year); each group holds one category-table row per (state, price
+    band), a number bounded by the state list and the few price bands, so the
+    resampling of one group is a small vectorized NumPy step in ``applyInPandas``.
     """
     keys = ["category", "year"]
-    groups = (
-        _select(category_results, "category", categories)
-        .groupBy(*keys)
-        .agg(
-            F.avg("avg_rating").alias("avg_rating"),
-            F.sort_array(F.collect_list("avg_rating")).alias("vals"),
+    rows = _select(category_results, "category", categories).select(*keys, "avg_rating")
+    levels = ((1 - confidence) / 2, (1 + confidence) / 2)
+    per_group = _band_per_group(levels, resamples, seed, BOOTSTRAP_EXACT_LIMIT, BOOTSTRAP_MIN_DRAWS)
+    schema = "category string, year int, avg_rating double, lower double, upper double"
+    # The table is small but each group costs real CPU; spread the groups over
+    # every core instead of letting adaptive execution fold them into one task.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return spread.groupBy(*keys).applyInPandas(per_group, schema).orderBy(*keys)
+
+
+def _band_per_group(levels, resamples, seed, exact_limit, min_draws):
+    """The per-group step, built as a closure so executors need only NumPy and pandas.
+
+    For a group of n values:
+
+    * when the n**n equally likely draw sequences number at most ``exact_limit``
+      they are all enumerated and the quantiles are exact. Small groups need
+      this: a three-value group puts 1/27 on its minimum, right next to the 2.5%
+      level, and sampling flips the answer between neighbouring atoms;
+    * otherwise the group is resampled ``resamples`` times, or more when needed
+      to draw ``min_draws`` values, with a generator seeded from (seed,
+      category, year), so results do not depend on partitioning.
+
+    A quantile is the first replicate mean whose cumulative share reaches the
+    level, kept within [min, max]. The mean is the correctly rounded sum over n.
+    """
+
+    def band(values, group_seed):
+        n = len(values)
+        if n == 1:
+            return float(values[0]), float(values[0])
+        if n**n <= exact_limit:
+            draws = np.indices((n,) * n).reshape(n, -1).T
+        else:
+            rng = np.random.default_rng(group_seed)
+            draws = rng.integers(0, n, size=(max(resamples, -(-min_draws // n)), n))
+        means = np.sort(values[draws].mean(axis=1))
+        lo, hi = float(values[0]), float(values[-1])
+        picks = [means[max(0, math.ceil(level * len(means) - 1e-9) - 1)] for level in levels]
+        return tuple(min(max(float(q), lo), hi) for q in picks)
+
+    def per_group(pdf):
+        category, year = pdf["category"].iloc[0], int(pdf["year"].iloc[0])
+        values = np.sort(pdf["avg_rating"].to_numpy(dtype="float64"))
+        digest = hashlib.sha256(f"{seed}|{category}|{year}".encode("utf-8")).digest()
+        lower, upper = band(values, int.from_bytes(digest[:8], "big"))
+        return pd.DataFrame(
+            {
+                "category": [category],
+                "year": [year],
+                "avg_rating": [math.fsum(values) / len(values)],
+                "lower": [lower],
+                "upper": [upper],
+            }
         )
-        .withColumn("n", F.size("vals"))
-        .withColumn("exact", F.col("n") <= F.lit(exact_max_n))
-    )
-    n = F.col("n")
-    replicates = F.when(F.col("exact"), F.pow(n, n).cast("int")).otherwise(
-        F.greatest(F.lit(resamples), F.ceil(F.lit(min_draws) / n).cast("int"))
-    )
-    b, j = F.col("b"), F.col("j")
-    enumerated = F.pmod(F.floor((b - 1) / F.pow(n, j - 1)), n)
-    sampled = F.pmod(F.xxhash64(F.lit(seed), F.col("category"), F.col("year"), b, j), n)
-    pick = F.when(F.col("exact"), enumerated).otherwise(sampled)
-    replicate_means = (
-        groups.withColumn("b", F.explode(F.sequence(F.lit(1), replicates)))
-        .withColumn("j", F.explode(F.sequence(F.lit(1), n)))
-        .select(*keys, "b", F.element_at(F.col("vals"), (pick + 1).cast("int")).alias("draw"))
-        .groupBy(*keys, "b")
-        .agg(F.avg("draw").alias("replicate_mean"))
-    )
-    low_q, high_q = (1 - confidence) / 2, (1 + confidence) / 2
-    band = replicate_means.groupBy(*keys).agg(
-        F.expr(f"percentile_disc({low_q}) WITHIN GROUP (ORDER BY replicate_mean)").alias("q_low"),
-        F.expr(f"percentile_disc({high_q}) WITHIN GROUP (ORDER BY replicate_mean)").alias("q_high"),
-    )
-    bounds = groups.select(
-        *keys, "avg_rating", F.col("vals")[0].alias("lo"), F.element_at(F.col("vals"), -1).alias("hi")
-    )
-    return bounds.join(band, keys, "inner").select(
-        *keys,
-        "avg_rating",
-        F.greatest(F.col("lo"), F.least(F.col("q_low"), F.col("hi"))).alias("lower"),
-        F.greatest(F.col("lo"), F.least(F.col("q_high"), F.col("hi"))).alias("upper"),
-    ).orderBy(*keys)
+
+    return per_group
