@@ -24,6 +24,7 @@ UNKNOWN_STATE = "Unknown"
 
 # Rule 1: two capitals between a comma and a five-digit ZIP code.
 ZIP_STATE_PATTERN = r",\s*([A-Z]{2})\s+\d{5}"
+_ZIP_MATCH = r",\s*[A-Z]{2}\s+\d{5}"
 
 # A whole word is not preceded or followed by a letter (accented letters
 # included), a decimal digit or an underscore.
@@ -35,8 +36,19 @@ _WORD_AFTER = r"(?![\p{L}\p{Nd}_])"
 MAX_STATES = 64
 
 
-def _extract(address: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(address, pattern, 1), F.lit(""))
+def _first_match(address: Column, pattern: str) -> Column:
+    """Leftmost match of ``pattern``, or null when there is none."""
+    return F.regexp_substr(address, F.lit(pattern))
+
+
+def _zip_code(address: Column) -> Column:
+    # The leftmost ZIP-form match starts with the comma, so its first two
+    # capitals are the code.
+    return F.regexp_extract(_first_match(address, _ZIP_MATCH), "[A-Z]{2}", 0)
+
+
+def _lookup(pairs: list[tuple[str, str]]) -> Column:
+    return F.create_map(*[F.lit(x) for pair in pairs for x in pair])
 
 
 def whole_word_pattern(words: list[str]) -> str:
@@ -47,20 +59,24 @@ def whole_word_pattern(words: list[str]) -> str:
 
 def zip_state(address: Column) -> Column:
     """Rule 1 alone, with no state list: the ZIP-form code or ``Unknown``."""
-    return F.coalesce(_extract(address, ZIP_STATE_PATTERN), F.lit(UNKNOWN_STATE))
+    return F.coalesce(_zip_code(address), F.lit(UNKNOWN_STATE))
 
 
 def resolve_state(address: Column, states: list[tuple[str, str]]) -> Column:
-    """All three rules, limited to ``states``, a list of (name, code) pairs."""
+    """All three rules, limited to ``states``, a list of (name, code) pairs.
+
+    Each regular expression runs at most once per address, and a later rule
+    runs only when the earlier ones found nothing.
+    """
     names = [name for name, _ in states]
     codes = [code for _, code in states]
-    name_to_code = F.create_map(*[F.lit(x) for pair in states for x in pair])
     candidate = F.coalesce(
-        _extract(address, ZIP_STATE_PATTERN),
-        F.try_element_at(name_to_code, _extract(address, whole_word_pattern(names))),
-        _extract(address, whole_word_pattern(codes)),
+        _zip_code(address),
+        F.try_element_at(_lookup(states), _first_match(address, whole_word_pattern(names))),
+        _first_match(address, whole_word_pattern(codes)),
     )
-    return F.when(candidate.isin(codes), candidate).otherwise(F.lit(UNKNOWN_STATE))
+    studied = _lookup([(code, code) for code in codes])
+    return F.coalesce(F.try_element_at(studied, candidate), F.lit(UNKNOWN_STATE))
 
 
 def state_pairs(study_states: DataFrame) -> list[tuple[str, str]]:
