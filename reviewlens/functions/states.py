@@ -88,11 +88,10 @@ def state_pairs(study_states: DataFrame) -> list[tuple[str, str]]:
     rows = (
         study_states.select("state_name", "state_code")
         .where(F.col("state_name").isNotNull() & F.col("state_code").isNotNull())
-        .distinct()
-        .orderBy("state_code", "state_name")
-        .limit(MAX_STATES + 1)
+        .limit(4 * MAX_STATES + 1)
         .collect()
     )
-    if len(rows) > MAX_STATES:
+    pairs = sorted({(r["state_name"], r["state_code"]) for r in rows}, key=lambda p: (p[1], p[0]))
+    if len(rows) > 4 * MAX_STATES or len(pairs) > MAX_STATES:
         raise ValueError(f"a state list may hold at most {MAX_STATES} states")
-    return [(r["state_name"], r["state_code"]) for r in rows]
+    return pairs
