@@ -7,24 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.states import UNKNOWN_STATE, resolve_state, zip_state
+from reviewlens.operators.columns import null_counts
 from reviewlens.operators.prepare import STUDY_CUTOFF_MS, reviews_after
 from reviewlens.sources.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
 
 States = list[tuple[str, str]]
 
 
-def _null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column, n_null) for ``columns``, counted in one pass."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return counts.unpivot([], columns, "column", "n_null")
-
-
 def missing_value_counts(
     reviews: DataFrame, businesses: DataFrame, cutoff_ms: int = STUDY_CUTOFF_MS
 ) -> DataFrame:
     """Null rating and user_id among prepared reviews; null price and address among listings."""
-    return _null_counts(reviews_after(reviews, cutoff_ms), ["rating", "user_id"]).unionByName(
-        _null_counts(businesses, ["price", "address"])
+    return null_counts(reviews_after(reviews, cutoff_ms), ["rating", "user_id"]).unionByName(
+        null_counts(businesses, ["price", "address"])
     )
 
 

@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.sources.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
+from reviewlens.sources.storage import ensure_checkpoint_dir
+
+# Largest set of repeated-row fingerprints (16 bytes each) that is broadcast.
+MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
 # Fields a business listing must carry, in the order breaches are reported.
 REQUIRED_BUSINESS_FIELDS = ("gmap_id", "latitude", "longitude", "avg_rating", "num_of_reviews", "url")
@@ -76,10 +80,44 @@ def duplicate_business_ids(businesses: DataFrame) -> DataFrame:
     )
 
 
+def _row_fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit fingerprint of a row, equal for rows that group together.
+
+    ``+ 0.0`` folds -0.0 into 0.0 as grouping does; NaN hashes canonically.
+    """
+    def canonical(c: str) -> Column:
+        return F.col(c) + F.lit(0.0) if c == "rating" else F.col(c)
+
+    values = [canonical(c) for c in columns]
+    return F.struct(F.xxhash64(*values).alias("h1"), F.hash(*values).alias("h2"))
+
+
 def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
-    """Distinct review rows occurring more than once, with their ``copies``."""
+    """Distinct review rows occurring more than once, with their ``copies``.
+
+    Grouping whole rows shuffles every review with its text. A first pass
+    shuffles only a 16-byte fingerprint per row (combined on the map side) and
+    keeps the fingerprints seen at least twice; that set is checkpointed to the
+    shared checkpoint folder and counted. When it is small enough to broadcast,
+    only the rows carrying a repeated fingerprint reach the exact grouping (a
+    fingerprint collision merely adds a candidate). Otherwise the rows are
+    grouped directly, which shuffles them once.
+    """
+    fingerprinted = reviews.select(*REVIEW_COLUMNS, _row_fingerprint(REVIEW_COLUMNS).alias("fp"))
+    repeated = (
+        fingerprinted.groupBy("fp")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .select("fp")
+    )
+    ensure_checkpoint_dir(reviews.sparkSession)
+    repeated = repeated.checkpoint(eager=True)
+    if repeated.count() <= MAX_BROADCAST_FINGERPRINTS:
+        candidates = fingerprinted.join(F.broadcast(repeated), "fp", "left_semi")
+    else:
+        candidates = fingerprinted
     return (
-        reviews.groupBy(*REVIEW_COLUMNS)
+        candidates.groupBy(*REVIEW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

@@ -18,19 +18,25 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.reviewlens.output.dir"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, setting it from the configuration if needed."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="reviewlens-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder this library may create job folders in."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir (or spark.reviewlens.output.dir) to a shared folder"
-            )
-        root = tempfile.mkdtemp(prefix="reviewlens-")
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return (root or ensure_checkpoint_dir(spark)).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
