@@ -13,12 +13,13 @@ from reviewlens.operators import approx, enrich, profiling, quality
 from reviewlens.operators.prepare import STUDY_CUTOFF_MS, reviews_after
 from reviewlens.plans import reference_sql
 from reviewlens.plans.inputs import Inputs
+from reviewlens.sources.sinks import write_parquet
 from reviewlens.sources.storage import run_folder
 
 
 def quarantine(df: DataFrame, path: str) -> DataFrame:
     """Write flagged rows to ``path`` and return them read back."""
-    df.write.mode("overwrite").parquet(path)
+    write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,4 +1,9 @@
-"""Writers for results, prepared data sets and quarantines."""
+"""Writers for results, prepared data sets and quarantines.
+
+Every writer creates a new folder and fails if the path already exists: a run
+never removes or replaces data it did not write itself. Jobs that run from a data
+folder write to a fresh folder per run (see ``storage.run_folder``).
+"""
 
 from __future__ import annotations
 
@@ -12,8 +17,11 @@ from pyspark.sql import types as T
 CSV_NULL_MARKER_ON_READ = "\\N"
 
 
+NEW_FOLDER = "errorifexists"
+
+
 def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """Overwrite ``path`` with one headed CSV part file.
+    """Write a new folder ``path`` holding one headed CSV part file.
 
     White space at either end of a value is kept: categories such as ``Cafe ``
     and ``Cafe`` are different groups.
@@ -25,7 +33,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) ->
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     (
-        out.write.mode("overwrite")
+        out.write.mode(NEW_FOLDER)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -44,10 +52,10 @@ def read_written_csv(df: DataFrame, path: str, schema: T.StructType) -> DataFram
     )
 
 
-def write_ndjson(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_ndjson(df: DataFrame, path: str, mode: str = NEW_FOLDER) -> None:
     """Save rows as NDJSON, readable again with the matching raw schema."""
     df.write.mode(mode).option("ignoreNullFields", True).json(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = NEW_FOLDER) -> None:
     df.write.mode(mode).parquet(path)

@@ -25,7 +25,7 @@ from reviewlens.operators.metrics import (
 from reviewlens.operators.prepare import raw_review_columns, reviews_after, studied_rated_reviews
 from reviewlens.sources.ndjson import parse_lines
 from reviewlens.sources.schemas import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS, SHARD_LINES_SCHEMA
-from reviewlens.streaming.tables import BATCH_COLUMN, ReplacingTable
+from reviewlens.streaming.tables import BATCH_COLUMN, ReplacingTable, write_batch_partition
 
 States = list[tuple[str, str]]
 
@@ -201,16 +201,6 @@ def stream_prepare_reviews(
     return spark.read.schema(RAW_REVIEW_SCHEMA).json(f"{root}/reviews")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
-
-
 def stream_review_shard_ingest(
     spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -225,12 +215,12 @@ def stream_review_shard_ingest(
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch, RAW_REVIEW_SCHEMA, keep_line=True).persist()
         try:
-            _write_batch(
+            write_batch_partition(
                 parsed.where(~F.col("corrupt")).select("line_id", "shard", *REVIEW_COLUMNS),
                 store,
                 batch_id,
             )
-            _write_batch(
+            write_batch_partition(
                 parsed.where(F.col("corrupt")).select("line_id", "shard", "line"),
                 quarantine,
                 batch_id,

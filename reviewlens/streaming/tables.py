@@ -23,6 +23,22 @@ from pyspark.sql.window import Window
 BATCH_COLUMN = "batch_id"
 
 
+def write_batch_partition(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``rows`` as partition ``batch_id=<batch_id>`` of the table at ``path``.
+
+    Dynamic partition overwrite replaces only that one partition, which only an
+    earlier attempt of the same micro-batch can have written; every other
+    partition is left alone.
+    """
+    (
+        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(path)
+    )
+
+
 class ReplacingTable:
     def __init__(self, path: str, unit: Sequence[str], schema: T.StructType):
         self.path = path.rstrip("/")
@@ -31,14 +47,7 @@ class ReplacingTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current rows of every unit they contain."""
-        (
-            rows.select(*self.schema.fieldNames())
-            .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.path)
-        )
+        write_batch_partition(rows.select(*self.schema.fieldNames()), self.path, batch_id)
 
     def _history(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])

@@ -19,6 +19,7 @@ STATES = [
     ("Washington", "WA"),
 ]
 
+# Addresses made up for the test.
 ADDRESSES = [
     ("Redbox, 865 Thomas Rd, Warrior, AL 35180", "AL", "AL"),
     ("Main St, AL", "Unknown", "AL"),
