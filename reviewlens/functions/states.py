@@ -79,6 +79,19 @@ def resolve_state(address: Column, states: list[tuple[str, str]]) -> Column:
     return F.coalesce(F.try_element_at(studied, candidate), F.lit(UNKNOWN_STATE))
 
 
+def resolution_rule(address: Column, states: list[tuple[str, str]]) -> Column:
+    """Which rule decides an address: ``zip``, ``name``, ``code``, ``none`` or ``no address``."""
+    names = [name for name, _ in states]
+    codes = [code for _, code in states]
+    return (
+        F.when(address.isNull(), F.lit("no address"))
+        .when(_zip_code(address).isNotNull(), F.lit("zip"))
+        .when(_first_match(address, whole_word_pattern(names)).isNotNull(), F.lit("name"))
+        .when(_first_match(address, whole_word_pattern(codes)).isNotNull(), F.lit("code"))
+        .otherwise(F.lit("none"))
+    )
+
+
 def state_pairs(study_states: DataFrame) -> list[tuple[str, str]]:
     """Read the (state_name, state_code) list, refusing an unbounded table.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.states import UNKNOWN_STATE, resolve_state, zip_state
+from reviewlens.functions.states import UNKNOWN_STATE, resolution_rule, resolve_state, zip_state
 from reviewlens.operators.columns import null_counts
 from reviewlens.operators.prepare import STUDY_CUTOFF_MS, reviews_after
 from reviewlens.sources.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
@@ -83,6 +83,22 @@ def state_coverage(businesses: DataFrame, states: States) -> DataFrame:
     )
 
 
+def state_resolution_rules(businesses: DataFrame, states: States) -> DataFrame:
+    """Listing rows per deciding address rule and resolved state.
+
+    Shows how much of the state assignment rests on each rule, and how many
+    listings a ZIP-form match outside the study turns into ``Unknown``.
+    """
+    return (
+        businesses.select(
+            resolution_rule(F.col("address"), states).alias("rule"),
+            resolve_state(F.col("address"), states).alias("state"),
+        )
+        .groupBy("rule", "state")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def unresolved_addresses(businesses: DataFrame, states: States) -> DataFrame:
     """Non-null addresses whose state resolves to Unknown, repeats included."""
     return (

@@ -119,6 +119,11 @@ def state_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.state_coverage(inputs.businesses(), inputs.states())
 
 
+def state_resolution_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return profiling.state_resolution_rules(inputs.businesses(), inputs.states())
+
+
 def unresolved_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return profiling.unresolved_addresses(inputs.businesses(), inputs.states())
@@ -249,3 +254,17 @@ SELECT count_if(address IS NULL) AS n_null_address,
        count_if({_ZIP} NOT IN ('AL', 'MS', 'NH', 'NM', 'WA')) AS n_outside_zip,
        count_if(({_STATE}) = 'Unknown') AS n_unknown
 FROM businesses"""
+
+STATE_RESOLUTION_RULES_SQL = f"""
+SELECT CASE
+           WHEN address IS NULL THEN 'no address'
+           WHEN regexp_matches(address, ',\\s*[A-Z]{{2}}\\s+\\d{{5}}') THEN 'zip'
+           WHEN regexp_matches(address,
+               '(?:^|[^\\p{{L}}\\p{{Nd}}_])(Alabama|Mississippi|New Hampshire|New Mexico|Washington)(?:[^\\p{{L}}\\p{{Nd}}_]|$)')
+               THEN 'name'
+           WHEN regexp_matches(address, '(?:^|[^\\p{{L}}\\p{{Nd}}_])(AL|MS|NH|NM|WA)(?:[^\\p{{L}}\\p{{Nd}}_]|$)')
+               THEN 'code'
+           ELSE 'none' END AS rule,
+       {_STATE} AS state,
+       count(*) AS n
+FROM businesses GROUP BY 1, 2"""

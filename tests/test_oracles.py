@@ -17,6 +17,7 @@ CASES = [
     (profiles.business_required_violations_job, profiles.BUSINESS_REQUIRED_VIOLATIONS_SQL),
     (profiles.duplicate_business_ids_job, profiles.DUPLICATE_BUSINESS_IDS_SQL),
     (profiles.unresolved_addresses_job, profiles.UNRESOLVED_ADDRESSES_SQL),
+    (profiles.state_resolution_rules_job, profiles.STATE_RESOLUTION_RULES_SQL),
     (profiles.missing_value_counts_job, profiles.MISSING_VALUE_COUNTS_SQL),
     (profiles.distinct_businesses_job, profiles.DISTINCT_BUSINESSES_SQL),
     (profiles.reviews_per_user_job, profiles.REVIEWS_PER_USER_SQL),
