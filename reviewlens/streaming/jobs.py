@@ -25,7 +25,12 @@ from reviewlens.operators.metrics import (
 from reviewlens.operators.prepare import raw_review_columns, reviews_after, studied_rated_reviews
 from reviewlens.sources.ndjson import parse_lines
 from reviewlens.sources.schemas import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS, SHARD_LINES_SCHEMA
-from reviewlens.streaming.tables import BATCH_COLUMN, ReplacingTable, write_batch_partition
+from reviewlens.streaming.tables import (
+    BATCH_COLUMN,
+    ReplacingTable,
+    read_or_empty,
+    write_batch_partition,
+)
 
 States = list[tuple[str, str]]
 
@@ -234,10 +239,10 @@ def stream_review_shard_ingest(
         + RAW_REVIEW_SCHEMA.fields
         + [T.StructField(BATCH_COLUMN, T.LongType())]
     )
-    return spark.read.schema(layout).parquet(store).drop(BATCH_COLUMN)
+    return read_or_empty(spark, layout, store).drop(BATCH_COLUMN)
 
 
 def quarantined_shard_lines(spark: SparkSession, root: str) -> DataFrame:
     """The corrupt lines quarantined by ``stream_review_shard_ingest``."""
     layout = T.StructType(SHARD_LINES_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(layout).parquet(f"{root}/quarantine").drop(BATCH_COLUMN)
+    return read_or_empty(spark, layout, f"{root}/quarantine").drop(BATCH_COLUMN)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,16 @@ def write_batch_partition(rows: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one before any batch wrote it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class ReplacingTable:
     def __init__(self, path: str, unit: Sequence[str], schema: T.StructType):
         self.path = path.rstrip("/")
@@ -51,7 +62,7 @@ class ReplacingTable:
 
     def _history(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        return spark.read.schema(full).parquet(self.path)
+        return read_or_empty(spark, full, self.path)
 
     def current(self, spark: SparkSession, up_to_batch: int | None = None) -> DataFrame:
         """The latest rows of each unit, optionally as of batch ``up_to_batch``."""

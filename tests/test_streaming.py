@@ -8,7 +8,7 @@ import pytest
 
 from reviewlens.plans import categories, ingest, preparation, reply_strategy
 from reviewlens.plans.inputs import Inputs
-from reviewlens.sources.schemas import RAW_REVIEW_SCHEMA
+from reviewlens.sources.schemas import RAW_BUSINESS_SCHEMA, RAW_REVIEW_SCHEMA
 from reviewlens.streaming import jobs
 from reviewlens.streaming.tables import ReplacingTable
 from tests.helpers import assert_same_rows, spark_rows, sql_rows
@@ -106,3 +106,13 @@ def test_replaced_batch_is_idempotent(spark, tmp_folder):
     table.replace(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
     assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 2), ("b", 1)]
     assert sorted(tuple(r) for r in table.current(spark, 0).collect()) == [("a", 1), ("b", 1)]
+
+
+def test_streams_over_an_empty_source(spark, tmp_folder):
+    source = tempfile.mkdtemp(prefix="reviewlens-source-")
+    businesses = spark.createDataFrame([], RAW_BUSINESS_SCHEMA)
+    result = jobs.stream_reply_strategy_ratings(spark, source, businesses, [], tmp_folder + "/q1")
+    assert result.count() == 0 and result.columns[-1] == "n_businesses"
+    assert jobs.stream_business_year_reply_metrics(spark, source, tmp_folder + "/m").count() == 0
+    assert jobs.stream_review_shard_ingest(spark, source, tmp_folder + "/lines").count() == 0
+    assert jobs.quarantined_shard_lines(spark, tmp_folder + "/lines").count() == 0
