@@ -18,7 +18,7 @@ from reviewlens.sources.sinks import CSV_NULL_MARKER_ON_READ
 
 
 def read_strategy_results(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).csv(path)
     typed = raw.select(
         F.col("year").try_cast("double").try_cast("int").alias("year"),
         F.col("state").cast("string").alias("state"),
@@ -34,6 +34,7 @@ def read_category_results(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", True)
         .option("nullValue", CSV_NULL_MARKER_ON_READ)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )

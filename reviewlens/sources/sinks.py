@@ -47,6 +47,7 @@ def read_written_csv(df: DataFrame, path: str, schema: T.StructType) -> DataFram
         df.sparkSession.read.schema(schema)
         .option("header", True)
         .option("nullValue", CSV_NULL_MARKER_ON_READ)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )

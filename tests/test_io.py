@@ -49,7 +49,11 @@ def test_strategy_csv_is_read_leniently(spark, tmp_folder):
 
 def test_category_csv_keeps_empty_bands_and_fails_on_bad_numbers(spark, tmp_folder):
     df = spark.createDataFrame(
-        [("Cafe ", "AL", "", 2020, 4.125, "Recommended"), ("Cafe", "WA", "**", 2021, 2.0, "Not recommended")],
+        [
+            ("Cafe ", "AL", "", 2020, 4.125, "Recommended"),
+            ("Cafe", "WA", "**", 2021, 2.0, "Not recommended"),
+            ('Bar, "Grill"\nand more', "NH", "*", 2019, 3.0, "Discreet"),
+        ],
         CATEGORY_RESULT_SCHEMA,
     )
     write_single_csv(df, tmp_folder + "/q2", ["category"])
