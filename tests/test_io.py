@@ -90,3 +90,12 @@ def test_column_operators(spark):
         ("price", 0),
         ("time", 0),
     ]
+
+
+def test_cli_knows_every_job_and_runs_one(spark, sf0001, tmp_folder):
+    from reviewlens.plans import cli
+
+    jobs = cli.available_jobs()
+    assert {"reply_strategy_ratings", "category_suggestions", "stream_prepare_reviews", "run_category"} <= set(jobs)
+    assert cli.main(["distinct_businesses", "--data", sf0001, "--output", tmp_folder + "/out"]) == 0
+    assert spark.read.parquet(tmp_folder + "/out").count() == 1
