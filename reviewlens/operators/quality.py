@@ -30,6 +30,15 @@ def _violations(checks: Sequence[tuple[str, Column]]) -> Column:
     )
 
 
+def check_required(df: DataFrame, checks: Sequence[tuple[str, Column]], keep: Sequence[str]) -> DataFrame:
+    """Rows failing at least one (name, failed) check: ``keep`` columns plus
+    ``violations``, the names of the failed checks in order."""
+    return (
+        df.select(*keep, _violations(checks).alias("violations"))
+        .where(F.size("violations") > 0)
+    )
+
+
 def review_required_violations(reviews: DataFrame) -> DataFrame:
     """Reviews with a null time or gmap_id, or a reply without a time."""
     checks = [
@@ -37,10 +46,7 @@ def review_required_violations(reviews: DataFrame) -> DataFrame:
         ("gmap_id", F.col("gmap_id").isNull()),
         ("resp.time", F.col("resp").isNotNull() & F.col("resp.time").isNull()),
     ]
-    return (
-        reviews.select(*REVIEW_COLUMNS, _violations(checks).alias("violations"))
-        .where(F.size("violations") > 0)
-    )
+    return check_required(reviews, checks, REVIEW_COLUMNS)
 
 
 def business_required_violations(
@@ -48,10 +54,7 @@ def business_required_violations(
 ) -> DataFrame:
     """Listings with a null required field: gmap_id, name, address, violations."""
     checks = [(c, F.col(c).isNull()) for c in required]
-    return (
-        businesses.select("gmap_id", "name", "address", _violations(checks).alias("violations"))
-        .where(F.size("violations") > 0)
-    )
+    return check_required(businesses, checks, ["gmap_id", "name", "address"])
 
 
 def _comparable(column: str, df: DataFrame) -> Column:
