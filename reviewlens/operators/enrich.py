@@ -56,7 +56,12 @@ def located_business_years(
     metrics: DataFrame, businesses: DataFrame, states: States, dedupe: bool = False
 ) -> DataFrame:
     """Business-year reply metrics paired with each listing's state."""
-    joined = metrics.join(listing_states(businesses, states, dedupe), "gmap_id", "inner")
+    return attach_states(metrics, listing_states(businesses, states, dedupe))
+
+
+def attach_states(metrics: DataFrame, located_listings: DataFrame) -> DataFrame:
+    """Pair business-year metrics with (gmap_id, state) listing rows."""
+    joined = metrics.join(located_listings, "gmap_id", "inner")
     return joined.select(
         "gmap_id",
         "year",
@@ -94,9 +99,12 @@ def category_business_years(
     yearly: DataFrame, businesses: DataFrame, states: States, dedupe: bool = False
 ) -> DataFrame:
     """Each category of each priced listing paired with each business-year mean."""
-    joined = priced_listing_categories(businesses, states, dedupe).join(
-        yearly, "gmap_id", "inner"
-    )
+    return attach_categories(yearly, priced_listing_categories(businesses, states, dedupe))
+
+
+def attach_categories(yearly: DataFrame, listing_categories: DataFrame) -> DataFrame:
+    """Pair business-year means with (gmap_id, category, state, price) rows."""
+    joined = listing_categories.join(yearly, "gmap_id", "inner")
     return joined.select("gmap_id", "category", "state", "price", "year", "avg_rating")
 
 

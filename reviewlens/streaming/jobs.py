@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.operators.enrich import category_business_years, located_business_years
+from reviewlens.operators.enrich import (
+    attach_categories,
+    attach_states,
+    listing_states,
+    priced_listing_categories,
+)
 from reviewlens.operators.metrics import (
     category_summary,
     reply_metrics_from_sums,
@@ -28,6 +33,7 @@ from reviewlens.sources.schemas import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS, SHARD_
 from reviewlens.streaming.tables import (
     BATCH_COLUMN,
     ReplacingTable,
+    materialize,
     read_or_empty,
     write_batch_partition,
 )
@@ -149,11 +155,12 @@ def stream_reply_strategy_ratings(
     """
     metrics = metrics_table(root)
     result = ReplacingTable(f"{root}/result", ["year"], STRATEGY_SCHEMA)
+    located_listings = materialize(listing_states(businesses, states), f"{root}/listings")
 
     def refresh(session: SparkSession, changed: DataFrame, batch_id: int) -> None:
         years = _batch_years(changed)
         current = metrics.current(session, batch_id).join(years, "year", "left_semi")
-        located = located_business_years(current, businesses, states)
+        located = attach_states(current, located_listings)
         result.replace(strategy_summary(located, with_count=True), batch_id)
 
     stream_business_year_reply_metrics(spark, source, root, max_files_per_trigger, refresh)
@@ -171,6 +178,7 @@ def stream_category_suggestions(
     """Keep the category table current as reviews arrive (same scheme as above)."""
     metrics = metrics_table(root)
     result = ReplacingTable(f"{root}/result", ["year"], CATEGORY_SCHEMA)
+    listings = materialize(priced_listing_categories(businesses, states), f"{root}/listings")
 
     def refresh(session: SparkSession, changed: DataFrame, batch_id: int) -> None:
         years = _batch_years(changed)
@@ -179,8 +187,7 @@ def stream_category_suggestions(
             .join(years, "year", "left_semi")
             .select("gmap_id", "year", "avg_rating")
         )
-        pairs = category_business_years(yearly, businesses, states)
-        result.replace(category_summary(pairs), batch_id)
+        result.replace(category_summary(attach_categories(yearly, listings)), batch_id)
 
     stream_business_year_reply_metrics(spark, source, root, max_files_per_trigger, refresh)
     return result.current(spark)

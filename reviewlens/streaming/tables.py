@@ -13,6 +13,7 @@ a consistent table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -50,6 +51,17 @@ def read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written once to a new sub-folder of ``folder`` and read from there.
+
+    Static inputs of a stream are prepared once per run, so micro-batches share
+    them instead of recomputing them.
+    """
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class ReplacingTable:
     def __init__(self, path: str, unit: Sequence[str], schema: T.StructType):
         self.path = path.rstrip("/")
