@@ -19,6 +19,7 @@ from reviewlens.sources.schemas import RAW_BUSINESS_SCHEMA, RAW_REVIEW_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 _BLANK_LINE = r"^\s*$"
+_ENDS_WITH_OBJECT = r"\}\s*$"
 
 
 def read_reviews_json(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -34,7 +35,11 @@ def read_businesses_json(spark: SparkSession, paths: str | Sequence[str]) -> Dat
 def parse_lines(lines: DataFrame, schema: T.StructType, keep_line: bool = False) -> DataFrame:
     """Parse (line_id, shard, line) rows into ``schema`` plus a ``corrupt`` flag.
 
-    With ``keep_line`` the raw text stays as a ``line`` column after the fields.
+    Beyond what the JSON reader flags, two cases are corrupt too: a line with
+    text after its object (not one complete JSON object: every field null), and
+    a quoted special number other than NaN, Infinity, +Infinity and -Infinity
+    for a number field (that field null). Both checks only look at the rare rows
+    they can concern. With ``keep_line`` the raw text stays as a ``line`` column.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(
@@ -42,19 +47,44 @@ def parse_lines(lines: DataFrame, schema: T.StructType, keep_line: bool = False)
         with_corrupt,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
     )
+    whole_object = F.regexp_like(F.col("line"), F.lit(_ENDS_WITH_OBJECT))
+    odd_numbers = {
+        f.name: _odd_special_number(f.name) for f in schema.fields if isinstance(f.dataType, T.DoubleType)
+    }
+
+    def field(f: T.StructField):
+        value = F.when(whole_object, F.col("j." + f.name))
+        if f.name in odd_numbers:
+            value = F.when(~odd_numbers[f.name], value)
+        return value.alias(f.name)
+
+    flagged = F.col("j." + _CORRUPT).isNotNull() | ~whole_object
+    for odd in odd_numbers.values():
+        flagged = flagged | odd
     return (
         lines.where(~F.regexp_like(F.col("line"), F.lit(_BLANK_LINE)))
         .select("line_id", "shard", "line", parsed.alias("j"))
         .select(
             "line_id",
             "shard",
-            *[F.col("j." + f.name).alias(f.name) for f in schema.fields],
+            *[field(f) for f in schema.fields],
             *([F.col("line")] if keep_line else []),
-            F.col("j." + _CORRUPT).isNotNull().alias("corrupt"),
+            flagged.alias("corrupt"),
         )
     )
 
 
+def _odd_special_number(name: str):
+    """True when a parsed special value came from a quoted spelling other than
+    NaN, Infinity, +Infinity or -Infinity (such as "+INF")."""
+    value = F.col("j." + name)
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    raw = F.get_json_object(F.col("line"), f"$.{name}")
+    return F.coalesce(
+        F.when(special, ~raw.isin("NaN", "Infinity", "+Infinity", "-Infinity")), F.lit(False)
+    )
+
+
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Shard lines as raw reviews: line_id, shard, the eight fields, corrupt."""
     return parse_lines(lines, RAW_REVIEW_SCHEMA)

@@ -130,6 +130,9 @@ DIRTY_REVIEW_LINES = [
     (11, "s", '{"time":5,"rating":"-Infinity","user_id":null}'),
     (12, "s", '"just text"'),
     (13, "s", '{"time":5,"gmap_id":"x","user_id":"u"'),
+    (14, "s", '{"time":5,"rating":"+INF","gmap_id":"y"}'),
+    (15, "s", '{"time":5,"gmap_id":"z"} trailing'),
+    (16, "s", '{"time":5,"rating":"Infinity","gmap_id":"w"}  '),
 ]
 
 
@@ -138,8 +141,8 @@ def test_dirty_review_lines(spark):
     got = actual_rows(parse_review_lines(lines), RAW_REVIEW_SCHEMA)
     want = expected_rows(DIRTY_REVIEW_LINES, RAW_REVIEW_SCHEMA)
     assert got == want
-    assert set(got) == {1, 2, 3, 4, 5, 6, 9, 10, 11, 12, 13}
-    assert [k for k, v in sorted(got.items()) if v[-1]] == [3, 4, 6, 9, 10, 12, 13]
+    assert set(got) == {1, 2, 3, 4, 5, 6, 9, 10, 11, 12, 13, 14, 15, 16}
+    assert [k for k, v in sorted(got.items()) if v[-1]] == [3, 4, 6, 9, 10, 12, 13, 14, 15]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
@@ -166,13 +169,13 @@ def test_ingest_writes_store_and_quarantine(spark, tmp_folder):
     lines = spark.createDataFrame(DIRTY_REVIEW_LINES, "line_id long, shard string, line string")
     folder = tmp_folder + "/shard"
     parsed = ingest.ingest_shard(lines, RAW_REVIEW_SCHEMA, folder)
-    assert parsed.count() == 11
+    assert parsed.count() == 14
     quarantined = ingest.quarantined_lines(folder, lines, RAW_REVIEW_SCHEMA)
     assert sorted(tuple(r) for r in quarantined.collect()) == sorted(
-        t for t in DIRTY_REVIEW_LINES if t[0] in {3, 4, 6, 9, 10, 12, 13}
+        t for t in DIRTY_REVIEW_LINES if t[0] in {3, 4, 6, 9, 10, 12, 13, 14, 15}
     )
     clean = ingest.clean_rows(folder, lines, RAW_REVIEW_SCHEMA)
-    assert sorted(r["line_id"] for r in clean.collect()) == [1, 2, 5, 11]
+    assert sorted(r["line_id"] for r in clean.collect()) == [1, 2, 5, 11, 16]
 
 
 def test_merge_review_shard_keeps_multiplicity(spark, tmp_folder):
