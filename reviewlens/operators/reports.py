@@ -26,6 +26,7 @@ BOOTSTRAP_CONFIDENCE = 0.95
 BOOTSTRAP_SEED = 42
 BOOTSTRAP_MIN_DRAWS = 100_000
 BOOTSTRAP_EXACT_LIMIT = 50_000
+MAX_BOOTSTRAP_TASKS = 512
 
 
 def _select(df: DataFrame, column: str, values: str | Sequence[str] | None) -> DataFrame:
@@ -113,8 +114,10 @@ def category_trend_interval(
     per_group = _band_per_group(levels, resamples, seed, BOOTSTRAP_EXACT_LIMIT, BOOTSTRAP_MIN_DRAWS)
     schema = "category string, year int, avg_rating double, lower double, upper double"
     # The table is small but each group costs real CPU; spread the groups over
-    # every core instead of letting adaptive execution fold them into one task.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    # the cores (up to MAX_BOOTSTRAP_TASKS tasks) instead of letting adaptive
+    # execution fold them into one task.
+    tasks = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, MAX_BOOTSTRAP_TASKS))
+    spread = rows.repartition(tasks, *keys)
     return spread.groupBy(*keys).applyInPandas(per_group, schema).orderBy(*keys)
 
 
