@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.functions.formatting import two_decimals
+from reviewlens.operators import reports
 from reviewlens.operators.enrich import category_business_years
 from reviewlens.operators.metrics import business_year_ratings, category_summary
-from reviewlens.operators import reports
 from reviewlens.operators.prepare import reviews_after, sample_reviews
 from reviewlens.plans import reference_sql
 from reviewlens.plans.inputs import Inputs
@@ -59,9 +60,7 @@ def write_category_table(result: DataFrame, path: str) -> DataFrame:
     return read_written_csv(result, path, schema)
 
 
-def _renamed(schema, old: str, new: str):
-    from pyspark.sql import types as T
-
+def _renamed(schema: T.StructType, old: str, new: str) -> T.StructType:
     return T.StructType(
         [T.StructField(new, f.dataType) if f.name == old else f for f in schema.fields]
     )
