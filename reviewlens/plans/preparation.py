@@ -22,6 +22,7 @@ from reviewlens.operators.prepare import (
     reviews_after,
     sample_reviews,
 )
+from reviewlens.plans import reference_sql
 from reviewlens.plans.inputs import Inputs
 from reviewlens.sources.ndjson import read_reviews_json
 from reviewlens.sources.sinks import write_ndjson
@@ -88,3 +89,10 @@ WHERE time > 1420070400000
 
 PRICED_BUSINESSES_SQL = """
 SELECT gmap_id, name, address, category, price FROM businesses WHERE price IS NOT NULL"""
+
+# Rated studied reviews with whole-second UTC timestamps.
+RATED_REVIEWS_SQL = f"""
+WITH {reference_sql.RATED_STUDIED}
+SELECT gmap_id, make_timestamp(time_s * 1000000) AS time, year, rating,
+       make_timestamp(reply_s * 1000000) AS reply_time
+FROM rated"""

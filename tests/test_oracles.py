@@ -26,6 +26,7 @@ CASES = [
     (profiles.businesses_per_zip_state_job, profiles.BUSINESSES_PER_ZIP_STATE_SQL),
     (profiles.state_coverage_job, profiles.STATE_COVERAGE_SQL),
     (preparation.priced_businesses_job, preparation.PRICED_BUSINESSES_SQL),
+    (preparation.rated_reviews_job, preparation.RATED_REVIEWS_SQL),
     (preparation.prepare_reviews_job, preparation.PREPARE_REVIEWS_SQL),
     (preparation.sample_prepared_reviews_job, preparation.SAMPLE_PREPARED_REVIEWS_SQL),
     (reply_strategy.business_year_reply_metrics_job, reply_strategy.BUSINESS_YEAR_REPLY_METRICS_SQL),
