@@ -1,11 +1,10 @@
 """Tables that micro-batches update by replacing units of rows.
 
-A replacing table is a Parquet folder partitioned by ``batch_id``. A micro-batch
-writes the new version of every unit it changes (a unit is a key such as
-(gmap_id, year), or a whole year of a result table) under its own ``batch_id``
-partition, using dynamic partition overwrite, so a retried batch replaces only
-what it wrote before. The current table keeps, for each unit, the rows written
-by the latest batch that wrote that unit.
+A micro-batch writes the new version of every unit it changes (a unit is a key
+such as (gmap_id, year), or a whole year of a result table) under its own
+``batch_id`` partition, using dynamic partition overwrite, so a retried batch
+replaces only what it wrote before. The current table keeps, for each unit, the
+rows written by the latest batch that wrote that unit.
 
 Writes add new partitions and never rewrite older ones, so a reader always sees
 a consistent table.
@@ -63,27 +62,64 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
 
 
 class ReplacingTable:
-    def __init__(self, path: str, unit: Sequence[str], schema: T.StructType):
+    """A table updated by micro-batches that replace whole units of rows.
+
+    ``changes/batch_id=N`` holds what batch N replaced; every ``snapshot_every``
+    batches, ``snapshots/batch_id=N`` receives the whole current table. A reader
+    takes the latest snapshot at or before the batch it wants plus the changes
+    after it, so its work stays bounded by the table size and ``snapshot_every``
+    batches of changes, however long the stream runs. Older partitions are never
+    read again; nothing is deleted.
+    """
+
+    def __init__(
+        self, path: str, unit: Sequence[str], schema: T.StructType, snapshot_every: int = 16
+    ):
         self.path = path.rstrip("/")
         self.unit = list(unit)
         self.schema = schema
+        self.snapshot_every = snapshot_every
+        self._layout = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the current rows of every unit they contain."""
-        write_batch_partition(rows.select(*self.schema.fieldNames()), self.path, batch_id)
+    @property
+    def _changes(self) -> str:
+        return f"{self.path}/changes"
 
-    def _history(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        return read_or_empty(spark, full, self.path)
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the current rows of every unit they contain.
+
+        Every ``snapshot_every`` batches the whole current table is written as a
+        snapshot, so later reads can skip all earlier changes.
+        """
+        write_batch_partition(rows.select(*self.schema.fieldNames()), self._changes, batch_id)
+        if (batch_id + 1) % self.snapshot_every == 0:
+            snapshot = self.current(rows.sparkSession, batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{self._snapshots}/{BATCH_COLUMN}={batch_id}")
+
+    def _latest_snapshot(self, spark: SparkSession, up_to_batch: int | None) -> int | None:
+        ids = read_or_empty(spark, self._layout, self._snapshots).select(BATCH_COLUMN)
+        if up_to_batch is not None:
+            ids = ids.where(F.col(BATCH_COLUMN) <= up_to_batch)
+        return ids.agg(F.max(BATCH_COLUMN)).first()[0]
 
     def current(self, spark: SparkSession, up_to_batch: int | None = None) -> DataFrame:
         """The latest rows of each unit, optionally as of batch ``up_to_batch``."""
-        history = self._history(spark)
+        base = self._latest_snapshot(spark, up_to_batch)
+        changes = read_or_empty(spark, self._layout, self._changes)
         if up_to_batch is not None:
-            history = history.where(F.col(BATCH_COLUMN) <= up_to_batch)
+            changes = changes.where(F.col(BATCH_COLUMN) <= up_to_batch)
+        if base is not None:
+            snapshot = read_or_empty(spark, self._layout, self._snapshots).where(
+                F.col(BATCH_COLUMN) == base
+            )
+            changes = snapshot.unionByName(changes.where(F.col(BATCH_COLUMN) > base))
         latest = F.max(BATCH_COLUMN).over(Window.partitionBy(*self.unit))
         return (
-            history.withColumn("_latest", latest)
+            changes.withColumn("_latest", latest)
             .where(F.col(BATCH_COLUMN) == F.col("_latest"))
             .select(*self.schema.fieldNames())
         )

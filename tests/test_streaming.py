@@ -116,3 +116,24 @@ def test_streams_over_an_empty_source(spark, tmp_folder):
     assert jobs.stream_business_year_reply_metrics(spark, source, tmp_folder + "/m").count() == 0
     assert jobs.stream_review_shard_ingest(spark, source, tmp_folder + "/lines").count() == 0
     assert jobs.quarantined_shard_lines(spark, tmp_folder + "/lines").count() == 0
+
+
+def test_replacing_table_snapshots_keep_reads_bounded(spark, tmp_folder):
+    schema = spark.createDataFrame([], "k string, v long").schema
+    table = ReplacingTable(tmp_folder + "/snap", ["k"], schema, snapshot_every=3)
+    expected = {}
+    for batch in range(8):
+        rows = [(f"k{batch % 4}", batch), (f"k{(batch * 3) % 5}", 10 * batch)]
+        rows = list(dict(rows).items())
+        for k, v in rows:
+            expected[k] = v
+        table.replace(spark.createDataFrame(rows, "k string, v long"), batch)
+        assert dict(tuple(r) for r in table.current(spark).collect()) == expected
+    assert table._latest_snapshot(spark, None) == 5
+    as_of_3 = dict(tuple(r) for r in table.current(spark, 3).collect())
+    replay = {}
+    for batch in range(4):
+        replay.update(dict([(f"k{batch % 4}", batch), (f"k{(batch * 3) % 5}", 10 * batch)]))
+    assert as_of_3 == replay
+    plan = table.current(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan
