@@ -116,9 +116,17 @@ def sample_reviews(
     reviews: DataFrame,
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
-    keys: Sequence[str] = SAMPLE_KEYS,
+    keys: Sequence[str] | None = SAMPLE_KEYS,
 ) -> DataFrame:
-    """Reproducible sample of review rows (see ``functions.sampling``)."""
+    """Seeded sample of review rows.
+
+    With ``keys`` (the default) a row is kept by a hash of its keys, so the
+    sample is the same on any cluster and rows with equal keys stay together
+    (see ``functions.sampling``). With ``keys=None`` it is Spark's Bernoulli
+    sample, which is cheaper but depends on the input partitioning.
+    """
+    if keys is None:
+        return reviews.sample(withReplacement=False, fraction=fraction, seed=seed)
     return reviews.where(in_sample(seed, fraction, [F.col(k) for k in keys]))
 
 

@@ -99,3 +99,17 @@ def test_cli_knows_every_job_and_runs_one(spark, sf0001, tmp_folder):
     assert {"reply_strategy_ratings", "category_suggestions", "stream_prepare_reviews", "run_category"} <= set(jobs)
     assert cli.main(["distinct_businesses", "--data", sf0001, "--output", tmp_folder + "/out"]) == 0
     assert spark.read.parquet(tmp_folder + "/out").count() == 1
+
+
+def test_sampling_by_keys_and_by_rows(spark):
+    from reviewlens.operators.prepare import sample_reviews
+
+    rows = spark.range(20000).selectExpr(
+        "cast(id % 997 as string) as gmap_id", "cast(id as string) as user_id", "id as time"
+    )
+    keyed = sample_reviews(rows, 0.05)
+    n = keyed.count()
+    assert 800 <= n <= 1200
+    assert keyed.repartition(5).count() == n
+    assert sample_reviews(rows.repartition(3), 0.05).exceptAll(keyed).count() == 0
+    assert 800 <= sample_reviews(rows, 0.05, keys=None).count() <= 1200
