@@ -8,10 +8,10 @@ distinct listing once and writes the full double under the header
 ``business suggestion``. Both modes of a job share one Spark plan shape; the
 partitioning is left to Spark and adaptive execution.
 
-Run with spark-submit::
+Run with spark-submit (the output folder must not exist yet)::
 
-    spark-submit -m reviewlens.plans.submit reply-strategy optimized \\
-        --data /data/folder --output /results/reply-strategy
+    spark-submit --py-files reviewlens.zip reviewlens/plans/submit.py \\
+        reply-strategy optimized --data /data/reviews --output /results/reply-strategy
 """
 
 from __future__ import annotations
@@ -30,22 +30,17 @@ from reviewlens.sources.storage import ensure_distinct, run_folder
 REPLY_STRATEGY_MODES = ("basic", "optimizedWithoutPartitioning", "optimized")
 CATEGORY_MODES = ("basic", "optimized")
 
-REPLY_STRATEGY_USAGE = """Wrong parameters.
+REPLY_STRATEGY_USAGE = (
+    "reply-strategy takes exactly one mode: "
+    "basic (each distinct listing state counts once), "
+    "optimizedWithoutPartitioning or optimized (every listing row counts)."
+)
 
-Usage: reply-strategy <mode>
-  where <mode> can be:
-    basic                        - counts each distinct listing state once
-    optimizedWithoutPartitioning - aggregates first, counting every listing row
-    optimized                    - aggregates first, counting every listing row
-"""
-
-CATEGORY_USAGE = """Wrong parameters.
-
-Usage: category <mode>
-  where <mode> can be:
-    basic     - counts each distinct listing once, writes the full mean
-    optimized - writes the mean with two decimals
-"""
+CATEGORY_USAGE = (
+    "category takes exactly one mode: "
+    "basic (each distinct listing counts once, full-precision mean) or "
+    "optimized (every listing row counts, mean with two decimals)."
+)
 
 
 class UsageError(ValueError):
@@ -54,7 +49,7 @@ class UsageError(ValueError):
 
 def _mode(args: Sequence[str], modes: Sequence[str], usage: str) -> str:
     if len(args) != 1 or args[0] not in modes:
-        raise UsageError(usage)
+        raise UsageError(f"usage: {usage} Got: {' '.join(args) or 'no mode'}.")
     return args[0]
 
 

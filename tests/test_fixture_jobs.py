@@ -76,7 +76,7 @@ def test_submit_modes(spark, folder, tmp_folder):
     assert cat.columns[-1] == "business suggestion"
     assert len(cat.collect()) == len(Q2)
     for bad in ([], ["fast"], ["basic", "optimized"]):
-        with pytest.raises(submit.UsageError, match="Usage"):
+        with pytest.raises(submit.UsageError, match="usage"):
             submit.run_reply_strategy(spark, bad, folder, tmp_folder + "/never")
     with pytest.raises(submit.UsageError):
         submit.run_category(spark, ["optimizedWithoutPartitioning"], folder, tmp_folder + "/never")
