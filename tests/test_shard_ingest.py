@@ -5,13 +5,14 @@ import math
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
 from reviewlens.plans import ingest
 from reviewlens.sources.ndjson import parse_business_lines, parse_review_lines
 from reviewlens.sources.schemas import RAW_BUSINESS_SCHEMA, RAW_REVIEW_SCHEMA
-from tests.helpers import data_root
+from tests.helpers import assert_same_rows, data_root, spark_rows
 
 SPECIAL_DOUBLES = {"NaN": math.nan, "Infinity": math.inf, "+Infinity": math.inf, "-Infinity": -math.inf}
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
@@ -192,3 +193,61 @@ def test_merge_review_shard_keeps_multiplicity(spark, tmp_folder):
     merged = ingest.merge_review_shard(reviews, lines, tmp_folder + "/shard", tmp_folder + "/store")
     assert merged.count() == 3
     assert spark.read.parquet(tmp_folder + "/store").count() == 1
+
+
+def _clean_shard_rows(path, schema, columns):
+    """Clean rows of a shard table, parsed in Python, as dictionaries."""
+    rows = []
+    for r in pq.read_table(path).to_pylist():
+        parsed = parse_line(r["line"], schema)
+        if parsed is not None and not parsed[1]:
+            rows.append({c: parsed[0][c] for c in columns})
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_jobs_match_python_ingest_and_sql(spark, folder):
+    import duckdb
+    import pyarrow as pa
+
+    from reviewlens.plans import reference_sql
+
+    path = os.path.join(data_root(), folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    review_cols = ["gmap_id", "user_id", "time", "rating", "resp"]
+    business_cols = ["gmap_id", "address", "category", "price"]
+    reviews = pq.read_table(os.path.join(path, "reviews.parquet")).select(review_cols)
+    businesses = pq.read_table(os.path.join(path, "businesses.parquet")).select(business_cols)
+    new_reviews = pa.Table.from_pylist(
+        _clean_shard_rows(os.path.join(path, "review_lines.parquet"), RAW_REVIEW_SCHEMA, review_cols),
+        schema=reviews.schema,
+    )
+    new_businesses = pa.Table.from_pylist(
+        _clean_shard_rows(os.path.join(path, "business_lines.parquet"), RAW_BUSINESS_SCHEMA, business_cols),
+        schema=businesses.schema,
+    )
+    con = duckdb.connect()
+    con.register("merged_reviews", pa.concat_tables([reviews, new_reviews]))
+    con.register("merged_businesses", pa.concat_tables([businesses, new_businesses]))
+    q1_sql = reference_sql.strategy_table("merged_reviews", "merged_businesses", with_count=True)
+    q2_sql = reference_sql.category_table("merged_reviews", "merged_businesses")
+    expected_q1 = [tuple(_norm(v) for v in r) for r in con.execute(q1_sql).fetchall()]
+    expected_q2 = [tuple(_norm(v) for v in r) for r in con.execute(q2_sql).fetchall()]
+    assert_same_rows(spark_rows(ingest.refresh_reply_strategy_ratings_job(spark, path)), expected_q1)
+    assert_same_rows(spark_rows(ingest.refresh_category_suggestions_job(spark, path)), expected_q2)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_jobs_keep_every_clean_row(spark, folder):
+    path = os.path.join(data_root(), folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    cutoff = 1420070400000
+    reviews = pq.read_table(os.path.join(path, "reviews.parquet")).to_pylist()
+    shard = _clean_shard_rows(os.path.join(path, "review_lines.parquet"), RAW_REVIEW_SCHEMA, ["time", "gmap_id"])
+    expected = sum(1 for r in reviews + shard if r["time"] is not None and r["time"] > cutoff)
+    assert ingest.merge_review_shard_job(spark, path).count() == expected
+    listings = pq.read_table(os.path.join(path, "businesses.parquet")).num_rows
+    new = _clean_shard_rows(os.path.join(path, "business_lines.parquet"), RAW_BUSINESS_SCHEMA, ["gmap_id"])
+    assert ingest.merge_business_shard_job(spark, path).count() == listings + len(new)
