@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reviewlens.operators import approx, quality, reports
-from reviewlens.plans import categories, profiles
+from reviewlens.plans import categories, preparation, profiles
 from reviewlens.plans.inputs import Inputs
 from tests.helpers import data_root, spark_rows
 
@@ -153,3 +153,37 @@ def test_bootstrap_band_brute_force(spark, sf001):
     assert checked > 10
     again = {(r[0], r[1]): r[2:] for r in spark_rows(reports.category_trend_interval(q2))}
     assert again == rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalize_and_lookups_brute_force(spark, folder):
+    path = os.path.join(data_root(), folder)
+    reviews = _table(folder, "reviews")
+    normalized = preparation.normalize_reviews_job(spark, path).collect()
+    assert len(normalized) == len(reviews)
+
+    def seconds(ms):
+        return None if ms is None else int(ms / 1000) if ms >= 0 else -((-ms) // 1000)
+
+    expected = collections.Counter(
+        (r["gmap_id"], seconds(r["time"]), len(r["pics"] or []), r["resp"] is None,
+         None if r["resp"] is None else seconds(r["resp"]["time"]))
+        for r in reviews
+    )
+
+    got = collections.Counter(
+        (r["gmap_id"], None if r["time"] is None else int(r["time"].timestamp()), len(r["pics"]),
+         r["resp"] is None, None if r["resp"] is None or r["resp"]["time"] is None else int(r["resp"]["time"].timestamp()))
+        for r in normalized
+    )
+    assert got == expected
+
+    businesses = _table(folder, "businesses")
+    listed = collections.Counter(b["gmap_id"] for b in businesses if b["gmap_id"] is not None)
+    top_id = min(listed, key=lambda k: (-listed[k], k))
+    assert profiles.business_by_id_job(spark, path).count() == listed[top_id]
+    studied = [r for r in reviews if r["time"] is not None and r["time"] > CUTOFF]
+    names = collections.Counter(r["name"] for r in studied if r["name"] is not None)
+    top_name = min(names, key=lambda k: (-names[k], k))
+    assert profiles.reviews_by_name_job(spark, path).count() == names[top_name]
+    assert profiles.reviews_by_name_job(spark, path, name=top_name + " ").count() == 0
