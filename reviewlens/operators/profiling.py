@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.states import UNKNOWN_STATE, resolution_rule, resolve_state, zip_state
+from reviewlens.functions.time import utc_year
 from reviewlens.operators.columns import null_counts
 from reviewlens.operators.prepare import STUDY_CUTOFF_MS, reviews_after
 from reviewlens.sources.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
@@ -60,6 +61,24 @@ def overall_response_rate(reviews: DataFrame, cutoff_ms: int = STUDY_CUTOFF_MS)
     )
 
 
+def yearly_activity(reviews: DataFrame, cutoff_ms: int = STUDY_CUTOFF_MS) -> DataFrame:
+    """Per UTC year: prepared reviews, and exact numbers of active businesses and reviewers.
+
+    The exact counterpart of ``approx.approx_yearly_activity``; each distinct
+    count shuffles the distinct (year, id) pairs once.
+    """
+    return (
+        reviews_after(reviews, cutoff_ms)
+        .select(utc_year(F.col("time")).alias("year"), "gmap_id", "user_id")
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.count_distinct("gmap_id").alias("n_businesses"),
+            F.count_distinct("user_id").alias("n_users"),
+        )
+    )
+
+
 def businesses_per_zip_state(businesses: DataFrame) -> DataFrame:
     """Listing rows per ZIP-form state, exposing states outside the study."""
     return (

@@ -148,6 +148,10 @@ def business_by_id_job(spark: SparkSession, data_dir: str, gmap_id: str | None =
 # Estimates ----------------------------------------------------------------
 
 
+def yearly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.yearly_activity(Inputs(spark, data_dir).reviews())
+
+
 def approx_distinct_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_businesses(Inputs(spark, data_dir).businesses())
 
@@ -268,3 +272,8 @@ SELECT CASE
        {_STATE} AS state,
        count(*) AS n
 FROM businesses GROUP BY 1, 2"""
+
+YEARLY_ACTIVITY_SQL = """
+SELECT CAST(year(epoch_ms((time // 1000) * 1000)) AS INTEGER) AS year, count(*) AS n_reviews,
+       count(DISTINCT gmap_id) AS n_businesses, count(DISTINCT user_id) AS n_users
+FROM reviews WHERE time > 1420070400000 GROUP BY 1"""

@@ -18,6 +18,7 @@ CASES = [
     (profiles.duplicate_business_ids_job, profiles.DUPLICATE_BUSINESS_IDS_SQL),
     (profiles.unresolved_addresses_job, profiles.UNRESOLVED_ADDRESSES_SQL),
     (profiles.state_resolution_rules_job, profiles.STATE_RESOLUTION_RULES_SQL),
+    (profiles.yearly_activity_job, profiles.YEARLY_ACTIVITY_SQL),
     (profiles.missing_value_counts_job, profiles.MISSING_VALUE_COUNTS_SQL),
     (profiles.distinct_businesses_job, profiles.DISTINCT_BUSINESSES_SQL),
     (profiles.reviews_per_user_job, profiles.REVIEWS_PER_USER_SQL),
