@@ -130,10 +130,16 @@ def stream_business_year_reply_metrics(
     sums = reply_sums(studied_rated_reviews(review_stream(spark, source, max_files_per_trigger)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changed = reply_metrics_from_sums(batch)
-        table.replace(changed, batch_id)
-        if on_batch is not None:
-            on_batch(spark, changed, batch_id)
+        # The batch is read twice (upsert, then the years it touched); keep it
+        # so the stateful aggregation runs once per micro-batch.
+        batch = batch.persist()
+        try:
+            changed = reply_metrics_from_sums(batch)
+            table.replace(changed, batch_id)
+            if on_batch is not None:
+                on_batch(spark, changed, batch_id)
+        finally:
+            batch.unpersist()
 
     _run_available(sums, root, process)
     return table.current(spark)
