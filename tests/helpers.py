@@ -20,6 +20,16 @@ def scale_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 
 
+def folder_or_skip(name: str) -> str:
+    """A data folder under the test data root; skips the test when it is absent."""
+    import pytest
+
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder")
+    return path
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:

@@ -12,13 +12,13 @@ import pytest
 from reviewlens.operators import approx, quality, reports
 from reviewlens.plans import categories, preparation, profiles
 from reviewlens.plans.inputs import Inputs
-from tests.helpers import data_root, spark_rows
+from tests.helpers import data_root, folder_or_skip, spark_rows
 
 CUTOFF = 1420070400000
 
 
 def _table(folder, name):
-    return pq.read_table(os.path.join(data_root(), folder, f"{name}.parquet")).to_pylist()
+    return pq.read_table(os.path.join(folder_or_skip(folder), f"{name}.parquet")).to_pylist()
 
 
 def _freeze(v):
