@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("reviews", "businesses", "review_lines", "business_lines", "study_states")
 
@@ -71,13 +70,6 @@ def _close(a, b, rel=1e-9) -> bool:
     return a == b
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) if not (isinstance(v, float) and math.isnan(v)) else "NaN" for v in rec))
-    return out
-
-
 def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
