@@ -86,6 +86,26 @@ def business_year_reply_metrics(
     return reply_metrics_from_sums(reply_sums(studied_rated_reviews(reviews, cutoff_ms)))
 
 
+def reply_rate_by_rating(rated: DataFrame, located_listings: DataFrame) -> DataFrame:
+    """Share of reviews answered per (year, state, star rating).
+
+    ``rated`` holds rated studied reviews (``studied_rated_reviews``) and
+    ``located_listings`` (gmap_id, state) listing rows. Reviews are counted per
+    (gmap_id, year, rating) before the join, so the join sees one row per
+    business, year and star; a business listed twice counts twice, as in the
+    reply-strategy table.
+    """
+    per_business = rated.groupBy("gmap_id", "year", "rating").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count("reply_s").alias("n_replies")
+    )
+    return (
+        per_business.join(located_listings, "gmap_id", "inner")
+        .groupBy("year", "state", "rating")
+        .agg(F.sum("n_reviews").alias("n_reviews"), F.sum("n_replies").alias("n_replies"))
+        .withColumn("response_rate", F.col("n_replies") / F.col("n_reviews"))
+    )
+
+
 def strategy_summary(located: DataFrame, with_count: bool = False) -> DataFrame:
     """Mean of business-year means per (year, state, response_strategy)."""
     aggs = [F.avg("avg_rating").alias("avg_rating")]

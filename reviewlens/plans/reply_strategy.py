@@ -12,9 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators.enrich import located_business_years
-from reviewlens.operators.metrics import business_year_reply_metrics, strategy_summary
-from reviewlens.operators.prepare import sample_reviews, reviews_after
+from reviewlens.operators.enrich import listing_states, located_business_years
+from reviewlens.operators.metrics import (
+    business_year_reply_metrics,
+    reply_rate_by_rating,
+    strategy_summary,
+)
+from reviewlens.operators.prepare import reviews_after, sample_reviews, studied_rated_reviews
 from reviewlens.operators.reports import strategy_trend
 from reviewlens.plans import reference_sql
 from reviewlens.plans.inputs import Inputs
@@ -81,6 +85,14 @@ def located_business_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reply_rate_by_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rated studied reviews answered, per year, state and star rating."""
+    inputs = Inputs(spark, data_dir)
+    return reply_rate_by_rating(
+        studied_rated_reviews(inputs.reviews()), listing_states(inputs.businesses(), inputs.states())
+    )
+
+
 def strategy_results_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table as CSV, then load it back leniently as a report would."""
     inputs = Inputs(spark, data_dir)
@@ -132,3 +144,16 @@ ORDER BY state, year, response_strategy"""
 SAMPLED_REPLY_STRATEGY_RATINGS_SQL = reference_sql.strategy_table(
     reviews_view=reference_sql.SAMPLED_REVIEWS, with_count=True
 )
+
+REPLY_RATE_BY_RATING_SQL = f"""
+WITH {reference_sql.RATED_STUDIED},
+per_business AS (
+    SELECT gmap_id, year, rating, count(*) AS n_reviews, count(reply_s) AS n_replies
+    FROM rated GROUP BY gmap_id, year, rating
+),
+listing AS (SELECT gmap_id, {reference_sql.STATE} AS state FROM businesses)
+SELECT p.year, l.state, p.rating, CAST(sum(p.n_reviews) AS BIGINT) AS n_reviews,
+       CAST(sum(p.n_replies) AS BIGINT) AS n_replies,
+       sum(p.n_replies) / sum(p.n_reviews) AS response_rate
+FROM per_business p JOIN listing l USING (gmap_id)
+GROUP BY p.year, l.state, p.rating"""

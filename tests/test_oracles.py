@@ -34,6 +34,7 @@ CASES = [
     (reply_strategy.located_business_years_job, reply_strategy.LOCATED_BUSINESS_YEARS_SQL),
     (reply_strategy.strategy_results_roundtrip_job, reply_strategy.REPLY_STRATEGY_RATINGS_SQL),
     (reply_strategy.strategy_trend_job, reply_strategy.STRATEGY_TREND_SQL),
+    (reply_strategy.reply_rate_by_rating_job, reply_strategy.REPLY_RATE_BY_RATING_SQL),
     (reply_strategy.sampled_reply_strategy_ratings_job, reply_strategy.SAMPLED_REPLY_STRATEGY_RATINGS_SQL),
     (categories.business_year_ratings_job, categories.BUSINESS_YEAR_RATINGS_SQL),
     (categories.category_business_years_job, categories.CATEGORY_BUSINESS_YEARS_SQL),
