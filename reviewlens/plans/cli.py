@@ -6,7 +6,8 @@
 
 A job name is the name of a ``<name>_job(spark, data_dir)`` function in one of
 the plan modules. With ``--output`` the result is saved as Parquet in a new
-folder; otherwise ``--show`` rows are printed.
+folder; otherwise ``--show`` rows are printed. Streaming jobs take ``--root``,
+a folder that keeps their checkpoint and tables between scheduled runs.
 """
 
 from __future__ import annotations
@@ -40,9 +41,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--data", required=True, help="folder with the input tables")
     parser.add_argument("--output", help="new folder for the result as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--root", help="streaming jobs: checkpoint folder to resume from")
     ns = parser.parse_args(argv)
+    if ns.root and not ns.job.startswith("stream_"):
+        parser.error("--root applies to streaming jobs only")
     spark = SparkSession.builder.appName(f"reviewlens {ns.job}").getOrCreate()
-    result = jobs[ns.job](spark, ns.data)
+    options = {"root": ns.root} if ns.root else {}
+    result = jobs[ns.job](spark, ns.data, **options)
     if ns.output:
         write_parquet(result, ns.output)
     else:

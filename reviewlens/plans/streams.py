@@ -1,4 +1,9 @@
-"""Streaming jobs over a data folder: each table is streamed as it is stored."""
+"""Streaming jobs over a data folder: each table is streamed as it is stored.
+
+Each job takes an optional ``root`` folder for its checkpoint and tables. Without
+one, a new folder is used and the whole table is processed; with the same root
+on every run, a run resumes where the previous one stopped.
+"""
 
 from __future__ import annotations
 
@@ -18,41 +23,51 @@ def stream_source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def stream_business_year_reply_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_business_year_reply_metrics_job(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     return jobs.stream_business_year_reply_metrics(
-        spark, stream_source(data_dir, "reviews"), run_folder(spark, "stream_business_years")
+        spark, stream_source(data_dir, "reviews"), root or run_folder(spark, "stream_business_years")
     )
 
 
-def stream_reply_strategy_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reply_strategy_ratings_job(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return jobs.stream_reply_strategy_ratings(
         spark,
         stream_source(data_dir, "reviews"),
         inputs.businesses(),
         inputs.states(),
-        run_folder(spark, "stream_reply_strategy"),
+        root or run_folder(spark, "stream_reply_strategy"),
     )
 
 
-def stream_category_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_suggestions_job(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return jobs.stream_category_suggestions(
         spark,
         stream_source(data_dir, "reviews"),
         inputs.businesses(),
         inputs.states(),
-        run_folder(spark, "stream_category"),
+        root or run_folder(spark, "stream_category"),
     )
 
 
-def stream_prepare_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prepare_reviews_job(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     return jobs.stream_prepare_reviews(
-        spark, stream_source(data_dir, "reviews"), run_folder(spark, "stream_prepare")
+        spark, stream_source(data_dir, "reviews"), root or run_folder(spark, "stream_prepare")
     )
 
 
-def stream_review_shard_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_shard_ingest_job(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     return jobs.stream_review_shard_ingest(
-        spark, stream_source(data_dir, "review_lines"), run_folder(spark, "stream_shard_ingest")
+        spark, stream_source(data_dir, "review_lines"), root or run_folder(spark, "stream_shard_ingest")
     )

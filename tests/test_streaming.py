@@ -137,3 +137,12 @@ def test_replacing_table_snapshots_keep_reads_bounded(spark, tmp_folder):
     assert as_of_3 == replay
     plan = table.current(spark)._jdf.queryExecution().executedPlan().toString()
     assert "batch_id" in plan
+
+
+def test_stream_job_resumes_with_a_fixed_root(spark, sf0001, tmp_folder):
+    from reviewlens.plans import streams
+
+    root = tmp_folder + "/fixed"
+    first = streams.stream_prepare_reviews_job(spark, sf0001, root=root).count()
+    again = streams.stream_prepare_reviews_job(spark, sf0001, root=root).count()
+    assert first == again > 0
