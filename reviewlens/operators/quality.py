@@ -18,6 +18,9 @@ from reviewlens.sources.storage import ensure_checkpoint_dir
 # Largest set of repeated-row fingerprints (16 bytes each) that is broadcast.
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
+# Largest set of repeated business ids (about 40 bytes each) that is broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
+
 # Fields a business listing must carry, in the order breaches are reported.
 REQUIRED_BUSINESS_FIELDS = ("gmap_id", "latitude", "longitude", "avg_rating", "num_of_reviews", "url")
 
@@ -67,12 +70,22 @@ def _comparable(column: str, df: DataFrame) -> Column:
 def duplicate_business_ids(businesses: DataFrame) -> DataFrame:
     """(gmap_id, n_rows, n_versions) for ids listed more than once.
 
-    Rows are first reduced to distinct versions with their counts, so the second
-    aggregation sees one row per version however often a listing repeats.
+    Only ids are shuffled at first, to find the ones listed more than once; that
+    set is checkpointed and counted, and when it is small enough to broadcast,
+    only the listings of those ids reach the grouping of whole rows. Rows are
+    reduced to distinct versions with their counts, so the last aggregation sees
+    one row per version however often a listing repeats.
     """
+    listed = businesses.where(F.col("gmap_id").isNotNull())
+    repeated = (
+        listed.groupBy("gmap_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("gmap_id")
+    )
+    ensure_checkpoint_dir(businesses.sparkSession)
+    repeated = repeated.checkpoint(eager=True)
+    if repeated.count() <= MAX_BROADCAST_KEYS:
+        listed = listed.join(F.broadcast(repeated), "gmap_id", "left_semi")
     versions = (
-        businesses.where(F.col("gmap_id").isNotNull())
-        .select(*[_comparable(c, businesses) for c in BUSINESS_COLUMNS])
+        listed.select(*[_comparable(c, businesses) for c in BUSINESS_COLUMNS])
         .groupBy(*BUSINESS_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
