@@ -48,3 +48,21 @@ def test_reviews_are_aggregated_before_the_join(spark, sf001):
         join_at = optimized.index("Join Inner")
         first_aggregate_below_join = optimized.find("Aggregate [gmap_id", join_at)
         assert first_aggregate_below_join > join_at, optimized
+
+
+def test_no_join_hints_in_the_jobs(spark, sf001):
+    for df in _jobs(spark, sf001):
+        analyzed = df._jdf.queryExecution().analyzed().toString()
+        assert "ResolvedHint" not in analyzed and "broadcast" not in analyzed.lower()
+
+
+def test_jobs_switch_to_sort_merge_join_when_broadcast_is_off(spark, sf001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for df in _jobs(spark, sf001):
+            plan = _plan(df)
+            assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+            assert "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
