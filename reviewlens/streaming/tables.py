@@ -101,7 +101,12 @@ class ReplacingTable:
             snapshot.write.mode("overwrite").parquet(f"{self._snapshots}/{BATCH_COLUMN}={batch_id}")
 
     def _latest_snapshot(self, spark: SparkSession, up_to_batch: int | None) -> int | None:
-        ids = read_or_empty(spark, self._layout, self._snapshots).select(BATCH_COLUMN)
+        try:
+            ids = spark.read.schema(self._layout).parquet(self._snapshots).select(BATCH_COLUMN)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
         if up_to_batch is not None:
             ids = ids.where(F.col(BATCH_COLUMN) <= up_to_batch)
         return ids.agg(F.max(BATCH_COLUMN)).first()[0]
