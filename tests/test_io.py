@@ -113,3 +113,35 @@ def test_sampling_by_keys_and_by_rows(spark):
     assert keyed.repartition(5).count() == n
     assert sample_reviews(rows.repartition(3), 0.05).exceptAll(keyed).count() == 0
     assert 800 <= sample_reviews(rows, 0.05, keys=None).count() <= 1200
+
+
+def test_sample_rule_matches_python_md5(spark):
+    import hashlib
+    import random
+
+    from reviewlens.functions.sampling import in_sample
+
+    rnd = random.Random(5)
+    # Ids made up for the test; some keys are null.
+    rows = [
+        (
+            None if rnd.random() < 0.1 else f"0x{rnd.getrandbits(64):016x}:0x{rnd.getrandbits(64):016x}",
+            None if rnd.random() < 0.1 else str(rnd.getrandbits(70)),
+            rnd.randint(1420070400001, 1633046400000),
+        )
+        for _ in range(3000)
+    ]
+    df = spark.createDataFrame(rows, "gmap_id string, user_id string, time long")
+    got = [
+        r[0]
+        for r in df.select(
+            in_sample(42, 0.05, [F.col("gmap_id"), F.col("user_id"), F.col("time")]).alias("keep")
+        ).collect()
+    ]
+
+    def keep(g, u, t):
+        text = "|".join(["42"] + [str(x) for x in (g, u, t) if x is not None])
+        return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:8], 16) < 0.05 * 2**32
+
+    assert got == [keep(*r) for r in rows]
+    assert 100 <= sum(got) <= 200
