@@ -136,3 +136,16 @@ def test_two_decimals(spark):
         "4.50",
         "3.00",
     ]
+
+
+def test_two_decimals_match_half_up_on_shortest_form(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rnd = random.Random(3)
+    values = [round(rnd.uniform(1, 5), rnd.choice([3, 4, 6, 12])) for _ in range(2000)]
+    values += [sum(rnd.choice([1.0, 2.0, 3.0, 4.0, 5.0]) for _ in range(k)) / k for k in range(1, 60)]
+    df = spark.createDataFrame([(v,) for v in values], "m double")
+    got = [r[0] for r in df.select(two_decimals(F.col("m"))).collect()]
+    want = [str(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for v in values]
+    assert got == want
