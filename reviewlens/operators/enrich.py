@@ -3,8 +3,9 @@
 A business's US state is resolved once per listing row, before any join or
 explode, so the address regexes run once per listing. All joins are inner
 equi-joins on ``gmap_id``: a business-year without a listing drops out, and a
-business listed twice pairs twice. No broadcast is forced; adaptive execution
-broadcasts the listing side at run time only when its measured size allows.
+business listed twice pairs twice. No broadcast is forced: Spark broadcasts the
+listing side only when its estimated size is under the broadcast threshold, and
+adaptive execution re-checks that at run time.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -121,7 +121,9 @@ def category_trend_interval(
     return spread.groupBy(*keys).applyInPandas(per_group, schema).orderBy(*keys)
 
 
-def _band_per_group(levels, resamples, seed, exact_limit, min_draws):
+def _band_per_group(
+    levels: tuple[float, float], resamples: int, seed: int, exact_limit: int, min_draws: int
+) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The per-group step, built as a closure so executors need only NumPy and pandas.
 
     For a group of n values:
@@ -138,7 +140,7 @@ def _band_per_group(levels, resamples, seed, exact_limit, min_draws):
     level, kept within [min, max]. The mean is the correctly rounded sum over n.
     """
 
-    def band(values, group_seed):
+    def band(values: np.ndarray, group_seed: int) -> tuple[float, float]:
         n = len(values)
         if n == 1:
             return float(values[0]), float(values[0])
@@ -152,7 +154,7 @@ def _band_per_group(levels, resamples, seed, exact_limit, min_draws):
         picks = [means[max(0, math.ceil(level * len(means) - 1e-9) - 1)] for level in levels]
         return tuple(min(max(float(q), lo), hi) for q in picks)
 
-    def per_group(pdf):
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
         category, year = pdf["category"].iloc[0], int(pdf["year"].iloc[0])
         values = np.sort(pdf["avg_rating"].to_numpy(dtype="float64"))
         digest = hashlib.sha256(f"{seed}|{category}|{year}".encode("utf-8")).digest()
