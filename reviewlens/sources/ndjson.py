@@ -97,5 +97,4 @@ def parse_business_lines(lines: DataFrame) -> DataFrame:
 
 def corrupt_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """The (line_id, shard, line) rows whose line does not parse cleanly."""
-    flagged = parse_lines(lines, schema).where("corrupt").select("line_id")
-    return lines.join(flagged, "line_id", "left_semi").select("line_id", "shard", "line")
+    return parse_lines(lines, schema, keep_line=True).where("corrupt").select("line_id", "shard", "line")

@@ -251,3 +251,11 @@ def test_merge_jobs_keep_every_clean_row(spark, folder):
     listings = pq.read_table(os.path.join(path, "businesses.parquet")).num_rows
     new = _clean_shard_rows(os.path.join(path, "business_lines.parquet"), RAW_BUSINESS_SCHEMA, ["gmap_id"])
     assert ingest.merge_business_shard_job(spark, path).count() == listings + len(new)
+
+
+def test_corrupt_lines_keep_the_exact_text(spark):
+    from reviewlens.sources.ndjson import corrupt_lines
+
+    lines = spark.createDataFrame(DIRTY_REVIEW_LINES, "line_id long, shard string, line string")
+    got = sorted(tuple(r) for r in corrupt_lines(lines, RAW_REVIEW_SCHEMA).collect())
+    assert got == sorted(t for t in DIRTY_REVIEW_LINES if t[0] in {3, 4, 6, 9, 10, 12, 13, 14, 15})
