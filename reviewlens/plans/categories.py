@@ -143,6 +143,15 @@ def list_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_SUGGESTIONS_SQL = reference_sql.category_table()
 CATEGORY_SUGGESTIONS_DEDUP_SQL = reference_sql.category_table(dedupe=True)
 
+# The mean (settled to 9 decimals) as text with two decimals, half up on its
+# shortest decimal form: the double's shortest text, read as a decimal, rounded.
+CATEGORY_SUGGESTIONS_FORMATTED_SQL = f"""
+SELECT category, state, price, year,
+       CAST(CAST(CAST(CAST(round(avg_rating, 9) AS VARCHAR) AS DECIMAL(38, 20)) AS DECIMAL(38, 2))
+            AS VARCHAR) AS avg_rating,
+       business_suggestion
+FROM ({CATEGORY_SUGGESTIONS_SQL})"""
+
 BUSINESS_YEAR_RATINGS_SQL = f"""
 WITH {reference_sql.RATED_STUDIED}
 SELECT gmap_id, year, avg(rating) AS avg_rating FROM rated GROUP BY gmap_id, year"""

@@ -12,6 +12,8 @@ CASES = [
     (submit.run_reply_strategy_job, reply_strategy.REPLY_STRATEGY_RATINGS_SQL),
     (categories.category_suggestions_job, categories.CATEGORY_SUGGESTIONS_SQL),
     (categories.category_suggestions_dedup_job, categories.CATEGORY_SUGGESTIONS_DEDUP_SQL),
+    (categories.category_suggestions_formatted_job, categories.CATEGORY_SUGGESTIONS_FORMATTED_SQL),
+    (submit.run_category_job, categories.CATEGORY_SUGGESTIONS_FORMATTED_SQL),
 ]
 
 
