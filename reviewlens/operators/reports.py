@@ -122,7 +122,12 @@ def category_trend_interval(
 
 
 def _band_per_group(
-    levels: tuple[float, float], resamples: int, seed: int, exact_limit: int, min_draws: int
+    levels: tuple[float, float],
+    resamples: int,
+    seed: int,
+    exact_limit: int,
+    min_draws: int,
+    draws_per_chunk: int = 2_000_000,
 ) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The per-group step, built as a closure so executors need only NumPy and pandas.
 
@@ -138,6 +143,8 @@ def _band_per_group(
 
     A quantile is the first replicate mean whose cumulative share reaches the
     level, kept within [min, max]. The mean is the correctly rounded sum over n.
+    Draws are generated ``draws_per_chunk`` at a time, so memory stays bounded
+    for any group size.
     """
 
     def band(values: np.ndarray, group_seed: int) -> tuple[float, float]:
@@ -145,11 +152,18 @@ def _band_per_group(
         if n == 1:
             return float(values[0]), float(values[0])
         if n**n <= exact_limit:
-            draws = np.indices((n,) * n).reshape(n, -1).T
+            means = values[np.indices((n,) * n).reshape(n, -1).T].mean(axis=1)
         else:
             rng = np.random.default_rng(group_seed)
-            draws = rng.integers(0, n, size=(max(resamples, -(-min_draws // n)), n))
-        means = np.sort(values[draws].mean(axis=1))
+            replicates = max(resamples, -(-min_draws // n))
+            per_chunk = max(1, draws_per_chunk // n)
+            means = np.concatenate(
+                [
+                    values[rng.integers(0, n, size=(min(per_chunk, replicates - start), n))].mean(axis=1)
+                    for start in range(0, replicates, per_chunk)
+                ]
+            )
+        means = np.sort(means)
         lo, hi = float(values[0]), float(values[-1])
         picks = [means[max(0, math.ceil(level * len(means) - 1e-9) - 1)] for level in levels]
         return tuple(min(max(float(q), lo), hi) for q in picks)
