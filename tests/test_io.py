@@ -145,3 +145,35 @@ def test_sample_rule_matches_python_md5(spark):
 
     assert got == [keep(*r) for r in rows]
     assert 100 <= sum(got) <= 200
+
+
+def test_outputs_never_overlap_inputs():
+    from reviewlens.sources.storage import ensure_distinct
+
+    ensure_distinct("/out/run-1", "/data/reviews.parquet", "/data/businesses.parquet")
+    for output, source in [
+        ("/data/reviews.parquet", "/data/reviews.parquet"),
+        ("/data", "/data/reviews.parquet"),
+        ("/data/reviews.parquet/new", "/data/reviews.parquet/"),
+    ]:
+        with pytest.raises(ValueError):
+            ensure_distinct(output, source)
+
+
+def test_writers_refuse_existing_folders(spark, tmp_folder):
+    from reviewlens.sources.sinks import write_ndjson, write_parquet
+
+    df = spark.range(3)
+    write_parquet(df, tmp_folder + "/p")
+    with pytest.raises(Exception):
+        write_parquet(df, tmp_folder + "/p")
+    with pytest.raises(Exception):
+        write_ndjson(df, tmp_folder + "/p")
+    assert spark.read.parquet(tmp_folder + "/p").count() == 3
+
+
+def test_cli_rejects_root_for_batch_jobs(sf0001):
+    from reviewlens.plans import cli
+
+    with pytest.raises(SystemExit):
+        cli.main(["distinct_businesses", "--data", sf0001, "--root", "/tmp/never"])
