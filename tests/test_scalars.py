@@ -149,3 +149,37 @@ def test_two_decimals_match_half_up_on_shortest_form(spark):
     got = [r[0] for r in df.select(two_decimals(F.col("m"))).collect()]
     want = [str(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for v in values]
     assert got == want
+
+
+def test_labels_match_python_rules_on_random_values(spark):
+    import random
+
+    rnd = random.Random(9)
+    rates = [0.0, 0.15, 0.5, 1.0] + [rnd.random() for _ in range(500)]
+    hours = [-5.0, 0.0, 96.0, 97.0, float("inf")] + [rnd.uniform(-10, 300) // 1 for _ in range(500)]
+    pairs = [(rnd.choice(rates), rnd.choice(hours)) for _ in range(1500)]
+    means = [2.0, 3.5, 4.5, float("nan")] + [rnd.uniform(1, 5) for _ in range(800)]
+
+    def strategy(rate, h):
+        if rate >= 0.5 and h <= 96:
+            return "Rapid and frequent"
+        if rate >= 0.5:
+            return "Slow but frequent"
+        return "Occasional" if rate >= 0.15 else "Rare or none"
+
+    def suggestion(m):
+        if m != m:
+            return "Undefined"
+        m = round(m, 9)
+        if m <= 2.0:
+            return "Not recommended"
+        if m <= 3.5:
+            return "Discreet"
+        return "Recommended" if m <= 4.5 else "Highly recommended"
+
+    df = spark.createDataFrame(pairs, "r double, h double")
+    got = [r[0] for r in df.select(response_strategy(F.col("r"), F.col("h"))).collect()]
+    assert got == [strategy(r, h) for r, h in pairs]
+    mf = spark.createDataFrame([(m,) for m in means], "m double")
+    got = [r[0] for r in mf.select(business_suggestion(F.col("m"))).collect()]
+    assert got == [suggestion(m) for m in means]
