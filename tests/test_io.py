@@ -177,3 +177,17 @@ def test_cli_rejects_root_for_batch_jobs(sf0001):
 
     with pytest.raises(SystemExit):
         cli.main(["distinct_businesses", "--data", sf0001, "--root", "/tmp/never"])
+
+
+def test_prepare_reviews_merges_shards_and_samples(spark, sf0001):
+    from reviewlens.plans.inputs import Inputs
+    from reviewlens.plans.preparation import prepare_reviews
+
+    reviews = Inputs(spark, sf0001).reviews()
+    one = prepare_reviews([reviews]).count()
+    both = prepare_reviews([reviews, reviews]).count()
+    assert both == 2 * one
+    sampled = prepare_reviews([reviews, reviews], fraction=0.05)
+    # Equal rows are kept or dropped together, so the doubled sample is even.
+    assert sampled.count() == 2 * prepare_reviews([reviews], fraction=0.05).count()
+    assert sampled.where("time <= 1420070400000 OR time IS NULL").count() == 0
