@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from reviewlens.llm.encoding import StretchEncoder
-from reviewlens.llm.text import cuts, ragged_take, utf8, words
+from reviewlens.llm.text import cuts, per_row, ragged_take, utf8, words
 from reviewlens.sources.tables import read_table
 
 #: Contractions, then letters, digits or other marks with at most one space before
@@ -31,7 +32,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Tree nodes that are merged in one step.
-TREE_NODES = 1 << 20
+TREE_NODES = 1 << 16
 
 _NONE = np.int64(2**62)
 _POSITION = np.int64(2**32 - 1)
@@ -71,75 +72,88 @@ class RankedVocabulary:
         ok = (self.pairs[found] == pair) & (left >= 0) & (right >= 0)
         return np.where(ok, self.joined[found] << 32 | at, _NONE)
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of pieces of similar length, none of them empty."""
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of pieces of similar length, none empty, and each piece's number of ids."""
         n, width = len(pieces), max(2, 1 << (max(map(len, pieces)) - 1).bit_length())
         lengths = np.array([len(p) for p in pieces])
-        token = np.full((n, width + 1), -1, np.int64)  # the last column ends every piece
+        # Flat arrays with a row per piece; the last column of a row ends every piece.
+        step = width + 1
+        token = np.full((n, step), -1, np.int64)
         token[:, :width][np.arange(width) < lengths[:, None]] = self.single[
             np.frombuffer(b"".join(pieces), np.uint8)
         ]
-        after = np.tile(np.arange(1, width + 2), (n, 1))
-        before = after - 2
         tree = np.full((n, 2 * width), _NONE)
-        tree[:, width:] = self.pair_keys(token[:, :-1], token[:, 1:], np.arange(width))
+        row, at = np.nonzero(token[:, 1:] >= 0)
+        tree[row, width + at] = self.pair_keys(token[row, at], token[row, at + 1], at)
         level = width
         while level > 1:
             tree[:, level // 2 : level] = np.minimum(
                 tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2]
             )
             level //= 2
-        live = np.flatnonzero(tree[:, 1] < _NONE)
+        token, tree = token.ravel(), tree.ravel()
+        after = np.tile(np.arange(1, step + 1), n)
+        before = after - 2
+        live = np.flatnonzero(tree[1 :: 2 * width] < _NONE)
         while len(live):
-            best = tree[live, 1]
-            at = best & _POSITION
-            gone = after[live, at]
-            following, previous = after[live, gone], before[live, at]
-            token[live, at], token[live, gone] = best >> 32, -1
-            after[live, at] = following
-            before[live, np.minimum(following, width)] = at
-            tree[live, width + gone] = _NONE
-            tree[live, width + at] = self.pair_keys(
-                token[live, at], token[live, np.minimum(following, width)], at
-            )
-            first = previous < 0
-            tree[live, width + np.maximum(previous, 0)] = np.where(
-                first,
-                tree[live, width],
-                self.pair_keys(token[live, previous], token[live, at], previous),
+            row, root = live * step, live * 2 * width
+            best = tree[root + 1]
+            at, merged = best & _POSITION, best >> 32
+            gone = after[row + at]
+            following, previous = after[row + gone], before[row + at]
+            token[row + at], token[row + gone] = merged, -1
+            after[row + at] = following
+            before[row + following] = at
+            tree[root + width + gone] = _NONE
+            tree[root + width + at] = self.pair_keys(merged, token[row + following], at)
+            inner = previous >= 0
+            previous, row, root_inner = previous[inner], row[inner], root[inner]
+            tree[root_inner + width + previous] = self.pair_keys(
+                token[row + previous], merged[inner], previous
             )
-            rows = np.concatenate([live, live, live])
-            node = width + np.concatenate([at, gone, np.maximum(previous, 0)])
+            root = np.concatenate([root, root, root_inner])
+            node = width + np.concatenate([at, gone, previous])
             for _ in range(width.bit_length() - 1):
-                node //= 2
-                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
-            live = live[tree[live, 1] < _NONE]
+                node >>= 1
+                child = root + 2 * node
+                tree[root + node] = np.minimum(tree[child], tree[child + 1])
+            live = live[tree[live * 2 * width + 1] < _NONE]
         kept = token >= 0
-        return np.split(token[kept], np.cumsum(kept.sum(1))[:-1])
-
-    def encode_pieces(self, pieces: list[bytes]) -> list:
-        """Token ids of each piece; one that is a token itself is not split."""
-        ids: list = [(self.ranks[p],) if p in self.ranks else None for p in pieces]
-        rest = sorted((i for i, x in enumerate(ids) if x is None), key=lambda i: len(pieces[i]))
-        start = 0
-        while start < len(rest):
-            width = 1 << (len(pieces[rest[start]]) - 1).bit_length()
-            end = start + 1
-            while end < len(rest) and len(pieces[rest[end]]) <= width and (end - start) * width < TREE_NODES:
-                end += 1
-            for i, x in zip(rest[start:end], self.merge([pieces[i] for i in rest[start:end]])):
-                ids[i] = x.tolist()
-            start = end
-        return ids
+        return token[kept], kept.reshape(n, step).sum(1)
+
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces and each one's number; a piece that is a token is not split."""
+        whole = np.fromiter((self.ranks.get(p, -1) for p in pieces), np.int64, len(pieces))
+        split = np.flatnonzero(whole < 0)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        split = split[np.argsort(lengths[split], kind="stable")]
+        order, ids, counts = [np.flatnonzero(whole >= 0)], [whole[whole >= 0]], []
+        counts.append(np.ones(len(ids[0]), np.int64))
+        while len(split):
+            width = 1 << (int(lengths[split[0]]) - 1).bit_length()
+            end = int(np.searchsorted(lengths[split], width, "right"))
+            end = min(end, max(1, TREE_NODES // width))
+            merged, count = self.merge([pieces[i] for i in split[:end].tolist()])
+            order.append(split[:end])
+            ids.append(merged)
+            counts.append(count)
+            split = split[end:]
+        place = np.empty(len(pieces), np.int64)
+        place[np.concatenate(order)] = np.arange(len(pieces))
+        counts = np.concatenate(counts)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        return ragged_take(np.concatenate(ids), ends, place), counts[place]
 
     def encode_texts(self, texts: list[str], pattern: regex.Pattern) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and the number of ids of each."""
-        split = [pattern.findall(t) for t in texts]
-        distinct = {p: i for i, p in enumerate(dict.fromkeys(p for s in split for p in s))}
-        ids = self.encode_pieces([p.encode() for p in distinct])
-        counts = [sum(len(ids[distinct[p]]) for p in s) for s in split]
-        every = (i for s in split for p in s for i in ids[distinct[p]])
-        return np.fromiter(every, np.int32, sum(counts)), np.array(counts, np.int64)
+        split = list(map(pattern.findall, texts))
+        pieces = list(chain.from_iterable(split))
+        distinct = {p: i for i, p in enumerate(dict.fromkeys(pieces))}
+        ids, counts = self.encode_pieces([p.encode() for p in distinct])
+        kind = np.fromiter(map(distinct.__getitem__, pieces), np.int64, len(pieces))
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        text_ends = np.concatenate([[0], np.cumsum(list(map(len, split)))]).astype(np.int64)
+        return ragged_take(ids, ends, kind), per_row(counts[kind], text_ends)
 
 
 @lru_cache(maxsize=2)

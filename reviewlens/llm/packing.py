@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reviewlens.llm.encoding import StretchEncoder, flat
+from reviewlens.llm.encoding import StretchEncoder
 from reviewlens.llm.text import blocks, utf8, words
 from reviewlens.sources.storage import run_folder
 from reviewlens.sources.tables import read_table
@@ -32,7 +32,10 @@ from reviewlens.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 #: Follows the tokens of every document.
 END_OF_DOCUMENT = 1
+#: Words that one call hands to the tokenizer.
+WORDS_PER_CALL = 200
 
+_BETWEEN = "\0"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
@@ -40,9 +43,24 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task
 def _word_encoder(tokenizer_json: str) -> StretchEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    (mark,) = tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return flat([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        """Ids of words. Many are encoded in one call, with a mark after each."""
+        ids, counts = [], []
+        for start in range(0, len(texts), WORDS_PER_CALL):
+            some = texts[start : start + WORDS_PER_CALL]
+            joined = f" {_BETWEEN} ".join([*some, ""])
+            if joined.count(_BETWEEN) > len(some):  # a word has the mark itself
+                each = [tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+                ids += map(np.array, each)
+                counts.append(list(map(len, each)))
+                continue
+            found = np.array(tokenizer.encode(joined, add_special_tokens=False).ids)
+            marks = np.flatnonzero(found == mark)
+            ids.append(np.delete(found, marks))
+            counts.append(np.diff(marks, prepend=-1) - 1)
+        return np.concatenate(ids), np.concatenate(counts)
 
     return StretchEncoder(encode)
 
