@@ -39,7 +39,7 @@ def _words(text: np.ndarray, depth: int) -> np.ndarray:
 
 def _sort_directly(at: np.ndarray, eight: np.ndarray, depth: int) -> np.ndarray:
     """Positions sorted by the ``depth`` bytes that follow, eight bytes at a time."""
-    order = np.argsort(eight[at], kind="stable")
+    order = np.argsort(eight[at])
     at = at[order]
     value = eight[at]
     group = np.concatenate([[0], np.cumsum(value[1:] != value[:-1])])
