@@ -10,6 +10,7 @@ long common prefix are repeats, and all but the earliest are removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -130,7 +131,9 @@ def _repeats(table: pa.Table) -> pa.RecordBatch:
     )
 
 
-def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _kept_bytes(
+    batches: Iterator[pa.RecordBatch], whole_characters: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "text"):
         data, offsets = utf8(batch.column("text"))
         row = np.repeat(
@@ -148,8 +151,13 @@ def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inner = offsets[(offsets > 0) & (offsets < len(data))]
         begins[inner] = gone[inner]
         removed, runs = (np.concatenate([[0], np.cumsum(x)])[offsets] for x in (gone, begins))
+        if whole_characters and gone.any():
+            character = np.cumsum(data & 0xC0 != 0x80)
+            cut = np.zeros(int(character[-1]) + 1, bool)
+            cut[character[gone]] = True
+            gone = cut[character]
         kept = data[~gone].tobytes()
-        at = (offsets - removed).tolist()
+        at = (offsets - np.concatenate([[0], np.cumsum(gone)])[offsets]).tolist()
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("row"),
@@ -163,15 +171,18 @@ def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_strings(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    whole_characters: bool = False,
 ) -> DataFrame:
     """``documents`` without the bytes of long strings that occur earlier.
 
     Each byte goes that is covered by a string of REPEAT_BYTES bytes which also starts
     earlier: in a document of smaller id, or before in the same one. Strings are judged
     on the input. The result has all columns in ``row`` and adds ``n_bytes``,
-    ``n_removed``, ``n_spans`` (removed runs) and the bytes ``kept``, which may begin or
-    end within a character. A null text is empty. Ids are expected to name one text;
+    ``n_removed``, ``n_spans`` (removed runs) and the bytes ``kept``. These may begin or end
+    within a character, unless ``whole_characters`` drops the rest of such ones. A null text is empty. Ids are expected to name one text;
     repeated rows get equal results, and rows without an id are kept whole.
     """
     # Both joins below ask for this same exchange, so that texts are shuffled once.
@@ -188,7 +199,8 @@ def remove_repeated_strings(
     )
     row_type = rows.schema["row"].dataType.simpleString()
     return rows.join(spans, "id", "left").mapInArrow(
-        _kept_bytes, f"row {row_type}, n_bytes long, n_removed long, n_spans long, kept binary"
+        partial(_kept_bytes, whole_characters=whole_characters),
+        f"row {row_type}, n_bytes long, n_removed long, n_spans long, kept binary",
     )
 
 
