@@ -206,7 +206,7 @@ def _verified(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, similarity:
     # Only n-grams of several texts can be shared; each is a bit of a text's row.
     number = np.cumsum(count > 1) - 1
     row, shared = np.repeat(np.arange(len(used)), size), count[gram] > 1
-    bits = np.zeros((len(used), (int(number[-1]) + 64) // 64), np.uint64)
+    bits = np.zeros((len(used), max(int(number[-1]), 0) // 64 + 1), np.uint64)
     column = number[gram[shared]]
     np.bitwise_or.at(bits, (row[shared], column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
     a, b, both = place[: len(a)], place[len(a) :], np.empty(len(a), np.int64)
