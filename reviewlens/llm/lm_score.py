@@ -86,7 +86,7 @@ def backoff_scores(
     numbered = [(_RARE, total - sum(common)), (_START, starts), *enumerate(common, _FIRST)]
     numbers = spark.createDataFrame(numbered, "number int, seen long")
 
-    pairs = texts.mapInArrow(partial(_pairs, known=known), _PAIR).repartition("pair")
+    pairs = texts.mapInArrow(partial(_pairs, known=known), _PAIR)
     size = F.lit(SHARES + _FIRST)
     before = numbers.select(F.col("number").alias("before"), F.col("seen").alias("before_seen"))
     scored = (
