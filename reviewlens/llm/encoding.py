@@ -30,7 +30,7 @@ class StretchEncoder:
     def _forget(self) -> None:
         self.known = 0
         # Open addressing: hashes (0 is free) and the place of each one's ids.
-        size = 1 << (2 * self.remembered).bit_length()
+        size = 1 << (4 * self.remembered).bit_length()
         self.hashes, self.places = np.zeros(size, np.uint64), np.zeros(size, np.int32)
         self.ids, self.ends = np.empty(1 << 16, np.int32), np.zeros(1 << 14, np.int64)
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.text import blocks, utf8
+from reviewlens.llm.text import LOWER, blocks, utf8
 from reviewlens.sources.tables import read_table
 
 #: Bytes of text that one task's table holds before further texts are spilled.
@@ -29,8 +29,6 @@ TABLE_BYTES = 32 << 20
 #: Spill files that a full table deals its overflow to.
 FANOUT = 16
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
 _HEAD = struct.Struct("<qqqI")
 #: Stands for a null id, which is smaller than every other id.
 _NO_ID = -(2**63)
@@ -41,7 +39,7 @@ Record = tuple[int, int, int, bytes]
 def normalised(column: pa.Array) -> Iterator[bytes]:
     """Each row's text in UTF-8 with A-Z in lower case; null is empty."""
     data, offsets = utf8(column)
-    data = _LOWER[data].tobytes()
+    data = LOWER[data].tobytes()
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         yield data[start:end]
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewlens.llm.encoding import StretchEncoder
-from reviewlens.llm.text import blocks, utf8, words
+from reviewlens.llm.text import LOWER, blocks, utf8, words
 from reviewlens.sources.storage import run_folder
 from reviewlens.sources.tables import read_table
 
@@ -36,6 +36,8 @@ END_OF_DOCUMENT = 1
 WORDS_PER_CALL = 200
 
 _BETWEEN = "\0"
+_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
+_MARK = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
@@ -65,6 +67,20 @@ def _word_encoder(tokenizer_json: str) -> StretchEncoder:
     return StretchEncoder(encode)
 
 
+def tokenizer_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of the parts of words that the tokenizer treats apart.
+
+    It never joins an ASCII letter with an ASCII mark, apostrophes aside. A word with a
+    comma is thus no new word.
+    """
+    start, end, _ = words(data, offsets)
+    letter, mark = _LETTER[data], _MARK[data]
+    breaks = np.flatnonzero(letter[:-1] & mark[1:] | mark[:-1] & letter[1:]) + 1
+    breaks = breaks[~np.isin(breaks, offsets)]
+    start, end = np.sort(np.concatenate([start, breaks])), np.sort(np.concatenate([end, breaks]))
+    return start, end, np.searchsorted(offsets, start, "right") - 1
+
+
 def _cut(
     batches: Iterator[pa.RecordBatch], tokenizer_json: str, max_tokens: int
 ) -> Iterator[pa.RecordBatch]:
@@ -72,7 +88,8 @@ def _cut(
     seen = np.zeros(max_tokens + 1, np.int64)
     for batch in blocks(batches, "text"):
         data, offsets = utf8(batch.column("text"))
-        start, end, owner = words(data, offsets)
+        data = LOWER[data]  # as the tokenizer does
+        start, end, owner = tokenizer_spans(data, offsets)
         ids, counts = encode(data, start, end)
         totals = np.bincount(owner, counts, minlength=batch.num_rows).astype(np.int64)
         ids = np.insert(ids, np.cumsum(totals), END_OF_DOCUMENT).astype("<u4")

@@ -16,6 +16,10 @@ import pyarrow as pa
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: Puts A-Z in lower case and leaves other bytes.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
+
 #: Text bytes that one array step handles at once; a longer document is one step.
 BLOCK_BYTES = 1 << 20
 
