@@ -24,17 +24,12 @@ UNKNOWN_STATE = "Unknown"
 
 # Rule 1: two capitals between a comma and a five-digit ZIP code.
 ZIP_STATE_PATTERN = r",\s*([A-Z]{2})\s+\d{5}"
-_ZIP_MATCH = r",\s*[A-Z]{2}\s+\d{5}"
 
 # A whole word is not preceded or followed by a letter (accented letters
 # included), a decimal digit or an underscore.
 _WORD_BEFORE = r"(?<![\p{L}\p{Nd}_])"
 _WORD_AFTER = r"(?![\p{L}\p{Nd}_])"
 
-# Upper bound on the size of a state list: US states plus territories fit well
-# below it, and it keeps the literal expressions small.
-MAX_STATES = 64
-
 
 def _first_match(address: Column, pattern: str) -> Column:
     """Leftmost match of ``pattern``, or null when there is none."""
@@ -42,9 +37,7 @@ def _first_match(address: Column, pattern: str) -> Column:
 
 
 def _zip_code(address: Column) -> Column:
-    # The leftmost ZIP-form match starts with the comma, so its first two
-    # capitals are the code.
-    return F.regexp_extract(_first_match(address, _ZIP_MATCH), "[A-Z]{2}", 0)
+    return F.nullif(F.regexp_extract(address, ZIP_STATE_PATTERN, 1), F.lit(""))
 
 
 def _lookup(pairs: list[tuple[str, str]]) -> Column:
@@ -93,18 +86,15 @@ def resolution_rule(address: Column, states: list[tuple[str, str]]) -> Column:
 
 
 def state_pairs(study_states: DataFrame) -> list[tuple[str, str]]:
-    """Read the (state_name, state_code) list, refusing an unbounded table.
+    """Read the (state_name, state_code) list.
 
-    The list becomes literals inside the resolving expression, so its size is
-    checked before it reaches the driver.
+    It names the states of a study, a short list by definition, and becomes
+    literals inside the resolving expression.
     """
     rows = (
         study_states.select("state_name", "state_code")
         .where(F.col("state_name").isNotNull() & F.col("state_code").isNotNull())
-        .limit(4 * MAX_STATES + 1)
+        .distinct()
         .collect()
     )
-    pairs = sorted({(r["state_name"], r["state_code"]) for r in rows}, key=lambda p: (p[1], p[0]))
-    if len(rows) > 4 * MAX_STATES or len(pairs) > MAX_STATES:
-        raise ValueError(f"a state list may hold at most {MAX_STATES} states")
-    return pairs
+    return sorted(((r["state_name"], r["state_code"]) for r in rows), key=lambda p: (p[1], p[0]))

@@ -19,8 +19,11 @@ SKETCH_LG_K = 16
 
 
 def approx_distinct(column: str, lg_k: int = SKETCH_LG_K) -> Column:
-    """Estimated number of distinct non-null values of ``column``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
+    """Estimated number of distinct non-null values of ``column``.
+
+    Sketches pass over empty strings, so values are sketched with a fixed prefix.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), lg_k))
 
 
 def approx_distinct_businesses(businesses: DataFrame) -> DataFrame:

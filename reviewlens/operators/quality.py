@@ -13,13 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.sources.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
-from reviewlens.sources.storage import ensure_checkpoint_dir
-
-# Largest set of repeated-row fingerprints (16 bytes each) that is broadcast.
-MAX_BROADCAST_FINGERPRINTS = 4_000_000
-
-# Largest set of repeated business ids (about 40 bytes each) that is broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+from reviewlens.sources.storage import run_folder
 
 # Fields a business listing must carry, in the order breaches are reported.
 REQUIRED_BUSINESS_FIELDS = ("gmap_id", "latitude", "longitude", "avg_rating", "num_of_reviews", "url")
@@ -67,11 +61,20 @@ def _comparable(column: str, df: DataFrame) -> Column:
     return F.col(column)
 
 
+def _written(keys: DataFrame, name: str) -> DataFrame:
+    """``keys`` written to the shared folder and read back.
+
+    Spark then knows their real size and picks the join for it.
+    """
+    folder = run_folder(keys.sparkSession, name)
+    keys.write.parquet(folder)
+    return keys.sparkSession.read.schema(keys.schema).parquet(folder)
+
+
 def duplicate_business_ids(businesses: DataFrame) -> DataFrame:
     """(gmap_id, n_rows, n_versions) for ids listed more than once.
 
-    Only ids are shuffled at first, to find the ones listed more than once; that
-    set is checkpointed and counted, and when it is small enough to broadcast,
+    Only ids are shuffled at first, to find the ones listed more than once, and
     only the listings of those ids reach the grouping of whole rows. Rows are
     reduced to distinct versions with their counts, so the last aggregation sees
     one row per version however often a listing repeats.
@@ -80,10 +83,7 @@ def duplicate_business_ids(businesses: DataFrame) -> DataFrame:
     repeated = (
         listed.groupBy("gmap_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("gmap_id")
     )
-    ensure_checkpoint_dir(businesses.sparkSession)
-    repeated = repeated.checkpoint(eager=True)
-    if repeated.count() <= MAX_BROADCAST_KEYS:
-        listed = listed.join(F.broadcast(repeated), "gmap_id", "left_semi")
+    listed = listed.join(_written(repeated, "repeated-listings"), "gmap_id", "left_semi")
     versions = (
         listed.select(*[_comparable(c, businesses) for c in BUSINESS_COLUMNS])
         .groupBy(*BUSINESS_COLUMNS)
@@ -97,7 +97,7 @@ def duplicate_business_ids(businesses: DataFrame) -> DataFrame:
 
 
 def _row_fingerprint(columns: Sequence[str]) -> Column:
-    """A 128-bit fingerprint of a row, equal for rows that group together.
+    """A 96-bit fingerprint of a row, equal for rows that group together.
 
     ``+ 0.0`` folds -0.0 into 0.0 as grouping does; NaN hashes canonically.
     """
@@ -112,26 +112,19 @@ def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
     """Distinct review rows occurring more than once, with their ``copies``.
 
     Grouping whole rows shuffles every review with its text. A first pass
-    shuffles only a 16-byte fingerprint per row (combined on the map side) and
-    keeps the fingerprints seen at least twice; that set is checkpointed to the
-    shared checkpoint folder and counted. When it is small enough to broadcast,
-    only the rows carrying a repeated fingerprint reach the exact grouping (a
-    fingerprint collision merely adds a candidate). Otherwise the rows are
-    grouped directly, which shuffles them once.
+    shuffles only a fingerprint per row (combined on the map side) and keeps the
+    ones seen at least twice. Only the rows carrying one of them reach the exact
+    grouping (a fingerprint collision merely adds a candidate).
     """
     fingerprinted = reviews.select(*REVIEW_COLUMNS, _row_fingerprint(REVIEW_COLUMNS).alias("fp"))
     repeated = (
         fingerprinted.groupBy("fp")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
-        .select("fp")
+        .select("fp.*")
     )
-    ensure_checkpoint_dir(reviews.sparkSession)
-    repeated = repeated.checkpoint(eager=True)
-    if repeated.count() <= MAX_BROADCAST_FINGERPRINTS:
-        candidates = fingerprinted.join(F.broadcast(repeated), "fp", "left_semi")
-    else:
-        candidates = fingerprinted
+    repeated = _written(repeated, "repeated-reviews")
+    candidates = fingerprinted.select("*", "fp.*").join(repeated, ["h1", "h2"], "left_semi")
     return (
         candidates.groupBy(*REVIEW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))

@@ -7,7 +7,6 @@ table. Results are ordered by their keys.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Callable, Sequence
 
@@ -21,12 +20,8 @@ from reviewlens.functions.price import price_tier
 # The price-band columns of the state-by-price grid, cheapest first.
 MATRIX_BANDS = {"p1": "*", "p2": "**", "p3": "***", "p4": "****"}
 
-BOOTSTRAP_RESAMPLES = 1000
 BOOTSTRAP_CONFIDENCE = 0.95
-BOOTSTRAP_SEED = 42
-BOOTSTRAP_MIN_DRAWS = 100_000
-BOOTSTRAP_EXACT_LIMIT = 50_000
-MAX_BOOTSTRAP_TASKS = 512
+BOOTSTRAP_STEPS = 4096
 
 
 def _select(df: DataFrame, column: str, values: str | Sequence[str] | None) -> DataFrame:
@@ -96,9 +91,7 @@ def with_price_tier(category_results: DataFrame) -> DataFrame:
 def category_trend_interval(
     category_results: DataFrame,
     categories: str | Sequence[str] | None = None,
-    resamples: int = BOOTSTRAP_RESAMPLES,
     confidence: float = BOOTSTRAP_CONFIDENCE,
-    seed: int = BOOTSTRAP_SEED,
 ) -> DataFrame:
     """Mean rating by (category, year) with a percentile bootstrap band.
 
@@ -106,77 +99,48 @@ def category_trend_interval(
     of the bootstrap distribution of the group mean. Spark groups the rows by
     (category, year); each group holds one category-table row per (state, price
     band), a number bounded by the state list and the few price bands, so the
-    resampling of one group is a small vectorized NumPy step in ``applyInPandas``.
+    band of one group is a small NumPy step in ``applyInPandas``.
     """
     keys = ["category", "year"]
     rows = _select(category_results, "category", categories).select(*keys, "avg_rating")
     levels = ((1 - confidence) / 2, (1 + confidence) / 2)
-    per_group = _band_per_group(levels, resamples, seed, BOOTSTRAP_EXACT_LIMIT, BOOTSTRAP_MIN_DRAWS)
+    per_group = _band_per_group(levels)
     schema = "category string, year int, avg_rating double, lower double, upper double"
     # The table is small but each group costs real CPU; spread the groups over
-    # the cores (up to MAX_BOOTSTRAP_TASKS tasks) instead of letting adaptive
+    # the cores instead of letting adaptive
     # execution fold them into one task.
-    tasks = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, MAX_BOOTSTRAP_TASKS))
-    spread = rows.repartition(tasks, *keys)
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     return spread.groupBy(*keys).applyInPandas(per_group, schema).orderBy(*keys)
 
 
-def _band_per_group(
-    levels: tuple[float, float],
-    resamples: int,
-    seed: int,
-    exact_limit: int,
-    min_draws: int,
-    draws_per_chunk: int = 2_000_000,
-) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _band_per_group(levels: tuple[float, float]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The per-group step, built as a closure so executors need only NumPy and pandas.
 
-    For a group of n values:
-
-    * when the n**n equally likely draw sequences number at most ``exact_limit``
-      they are all enumerated and the quantiles are exact. Small groups need
-      this: a three-value group puts 1/27 on its minimum, right next to the 2.5%
-      level, and sampling flips the answer between neighbouring atoms;
-    * otherwise the group is resampled ``resamples`` times, or more when needed
-      to draw ``min_draws`` values, with a generator seeded from (seed,
-      category, year), so results do not depend on partitioning.
-
-    A quantile is the first replicate mean whose cumulative share reaches the
-    level, kept within [min, max]. The mean is the correctly rounded sum over n.
-    Draws are generated ``draws_per_chunk`` at a time, so memory stays bounded
-    for any group size.
+    The mean of n values drawn with replacement has a known distribution: that of one
+    draw, convolved with itself n times. It is computed on a grid of BOOTSTRAP_STEPS
+    steps between the lowest and the highest value, so that no draws are simulated and
+    groups of any size are treated alike. A quantile is the first mean whose cumulative
+    share reaches the level.
     """
-
-    def band(values: np.ndarray, group_seed: int) -> tuple[float, float]:
-        n = len(values)
-        if n == 1:
-            return float(values[0]), float(values[0])
-        if n**n <= exact_limit:
-            means = values[np.indices((n,) * n).reshape(n, -1).T].mean(axis=1)
-        else:
-            rng = np.random.default_rng(group_seed)
-            replicates = max(resamples, -(-min_draws // n))
-            per_chunk = max(1, draws_per_chunk // n)
-            means = np.concatenate(
-                [
-                    values[rng.integers(0, n, size=(min(per_chunk, replicates - start), n))].mean(axis=1)
-                    for start in range(0, replicates, per_chunk)
-                ]
-            )
-        means = np.sort(means)
-        lo, hi = float(values[0]), float(values[-1])
-        picks = [means[max(0, math.ceil(level * len(means) - 1e-9) - 1)] for level in levels]
-        return tuple(min(max(float(q), lo), hi) for q in picks)
+    steps = BOOTSTRAP_STEPS
+
+    def band(values: np.ndarray) -> tuple[float, float]:
+        n, lo, hi = len(values), float(values[0]), float(values[-1])
+        if lo == hi or not np.isfinite(values).all():
+            return lo, hi
+        draw = np.bincount(np.rint((values - lo) / (hi - lo) * steps).astype(int)) / n
+        size = 1 << (n * steps).bit_length()
+        share = np.cumsum(np.fft.irfft(np.fft.rfft(draw, size) ** n, size)[: n * steps + 1])
+        picks = [int(np.argmax(share >= level - 1e-9)) for level in levels]
+        return tuple(lo + pick / (n * steps) * (hi - lo) for pick in picks)
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        category, year = pdf["category"].iloc[0], int(pdf["year"].iloc[0])
         values = np.sort(pdf["avg_rating"].to_numpy(dtype="float64"))
-        digest = hashlib.sha256(f"{seed}|{category}|{year}".encode("utf-8")).digest()
-        lower, upper = band(values, int.from_bytes(digest[:8], "big"))
+        lower, upper = band(values)
         return pd.DataFrame(
             {
-                "category": [category],
-                "year": [year],
+                "category": [pdf["category"].iloc[0]],
+                "year": [int(pdf["year"].iloc[0])],
                 "avg_rating": [math.fsum(values) / len(values)],
                 "lower": [lower],
                 "upper": [upper],

@@ -38,16 +38,23 @@ def parse_lines(lines: DataFrame, schema: T.StructType, keep_line: bool = False)
     Beyond what the JSON reader flags, two cases are corrupt too: a line with
     text after its object (not one complete JSON object: every field null), and
     a quoted special number other than NaN, Infinity, +Infinity and -Infinity
-    for a number field (that field null). Both checks only look at the rare rows
-    they can concern. With ``keep_line`` the raw text stays as a ``line`` column.
+    for a number field (that field null). With ``keep_line`` the raw text stays as a ``line`` column.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(
         F.col("line"),
         with_corrupt,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": _CORRUPT,
+            "allowSingleQuotes": "false",
+        },
+    )
+    # The reader stops after the first object; in brackets, a second one is an error.
+    values = F.json_array_length(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    whole_object = F.regexp_like(F.col("line"), F.lit(_ENDS_WITH_OBJECT)) & (
+        F.coalesce(values, F.lit(0)) == 1
     )
-    whole_object = F.regexp_like(F.col("line"), F.lit(_ENDS_WITH_OBJECT))
     odd_numbers = {
         f.name: _odd_special_number(f.name) for f in schema.fields if isinstance(f.dataType, T.DoubleType)
     }

@@ -10,6 +10,9 @@ empty price band stays an empty string.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,8 @@ def read_strategy_results(spark: SparkSession, path: str) -> DataFrame:
         F.col("response_strategy").cast("string").alias("response_strategy"),
         F.col("avg_rating").try_cast("double").alias("avg_rating"),
     )
-    return typed.dropna(how="any")
+    # A mean of NaN is a value; only nulls drop a row.
+    return typed.where(reduce(and_, (F.col(c).isNotNull() for c in typed.columns)))
 
 
 def read_category_results(spark: SparkSession, path: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Null is written as an empty unquoted field and an empty string as "" (Spark's
-# defaults). Reading with this marker as the null value keeps the two apart.
-CSV_NULL_MARKER_ON_READ = "\\N"
+# defaults). Reading with a marker that no text has as the null value keeps the two apart.
+CSV_NULL_MARKER_ON_READ = "\x01"
 
 
 NEW_FOLDER = "errorifexists"

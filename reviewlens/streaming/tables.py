@@ -89,24 +89,30 @@ class ReplacingTable:
     def _snapshots(self) -> str:
         return f"{self.path}/snapshots"
 
+    @property
+    def _finished(self) -> str:
+        return f"{self.path}/finished_snapshots"
+
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current rows of every unit they contain.
 
         Every ``snapshot_every`` batches the whole current table is written as a
-        snapshot, so later reads can skip all earlier changes.
+        snapshot, so later reads can skip all earlier changes. Only then is the
+        snapshot listed as finished. Readers use listed ones alone, so what an
+        interrupted write left behind is never read, and a retry replaces it.
         """
         write_batch_partition(rows.select(*self.schema.fieldNames()), self._changes, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            snapshot = self.current(rows.sparkSession, batch_id)
+        spark = rows.sparkSession
+        if (batch_id + 1) % self.snapshot_every == 0 and self._latest_snapshot(spark, batch_id) != batch_id:
+            snapshot = self.current(spark, batch_id)
             snapshot.write.mode("overwrite").parquet(f"{self._snapshots}/{BATCH_COLUMN}={batch_id}")
+            listed = spark.range(batch_id, batch_id + 1).select(F.col("id").alias(BATCH_COLUMN))
+            listed.write.mode("append").parquet(self._finished)
 
     def _latest_snapshot(self, spark: SparkSession, up_to_batch: int | None) -> int | None:
-        try:
-            ids = spark.read.schema(self._layout).parquet(self._snapshots).select(BATCH_COLUMN)
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        """The latest finished snapshot at or before a batch."""
+        layout = T.StructType([T.StructField(BATCH_COLUMN, T.LongType())])
+        ids = read_or_empty(spark, layout, self._finished)
         if up_to_batch is not None:
             ids = ids.where(F.col(BATCH_COLUMN) <= up_to_batch)
         return ids.agg(F.max(BATCH_COLUMN)).first()[0]
