@@ -34,7 +34,7 @@ from reviewlens.sources.storage import run_folder
 #: Windows of one piece at most; longer runs, as in monotonous text, are cut.
 PIECE_WINDOWS = 256
 #: Bytes of text that are compared at once, beyond which only one anchor's pieces go.
-COMPARED_BYTES = 2 << 20
+COMPARED_BYTES = 1 << 20
 
 _PIECES = "anchor long, content long, id long, start int, windows int, periodic boolean"
 _TEXTS = "anchor long, id long, start int, piece binary"
