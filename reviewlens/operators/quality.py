@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.sources.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
-from reviewlens.sources.storage import run_folder
+from reviewlens.sources.storage import written
 
 # Fields a business listing must carry, in the order breaches are reported.
 REQUIRED_BUSINESS_FIELDS = ("gmap_id", "latitude", "longitude", "avg_rating", "num_of_reviews", "url")
@@ -61,16 +61,6 @@ def _comparable(column: str, df: DataFrame) -> Column:
     return F.col(column)
 
 
-def _written(keys: DataFrame, name: str) -> DataFrame:
-    """``keys`` written to the shared folder and read back.
-
-    Spark then knows their real size and picks the join for it.
-    """
-    folder = run_folder(keys.sparkSession, name)
-    keys.write.parquet(folder)
-    return keys.sparkSession.read.schema(keys.schema).parquet(folder)
-
-
 def duplicate_business_ids(businesses: DataFrame) -> DataFrame:
     """(gmap_id, n_rows, n_versions) for ids listed more than once.
 
@@ -83,7 +73,7 @@ def duplicate_business_ids(businesses: DataFrame) -> DataFrame:
     repeated = (
         listed.groupBy("gmap_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("gmap_id")
     )
-    listed = listed.join(_written(repeated, "repeated-listings"), "gmap_id", "left_semi")
+    listed = listed.join(written(repeated, "repeated-listings"), "gmap_id", "left_semi")
     versions = (
         listed.select(*[_comparable(c, businesses) for c in BUSINESS_COLUMNS])
         .groupBy(*BUSINESS_COLUMNS)
@@ -123,7 +113,7 @@ def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
         .where(F.col("n") >= 2)
         .select("fp.*")
     )
-    repeated = _written(repeated, "repeated-reviews")
+    repeated = written(repeated, "repeated-reviews")
     candidates = fingerprinted.select("*", "fp.*").join(repeated, ["h1", "h2"], "left_semi")
     return (
         candidates.groupBy(*REVIEW_COLUMNS)

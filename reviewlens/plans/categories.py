@@ -9,6 +9,8 @@ per (category, state, price, year) -> label -> one CSV file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,20 +121,28 @@ def category_tier_suggestions_job(spark: SparkSession, data_dir: str) -> DataFra
     return reports.with_price_tier(_full_results(spark, data_dir))
 
 
-def category_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_trend(_full_results(spark, data_dir))
+def category_trend_job(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None
+) -> DataFrame:
+    return reports.category_trend(_full_results(spark, data_dir), categories)
 
 
-def category_trend_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_trend_interval(_full_results(spark, data_dir))
+def category_trend_interval_job(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None
+) -> DataFrame:
+    return reports.category_trend_interval(_full_results(spark, data_dir), categories)
 
 
-def state_price_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.state_price_matrix(_full_results(spark, data_dir))
+def state_price_matrix_job(
+    spark: SparkSession, data_dir: str, category: str | None = None
+) -> DataFrame:
+    return reports.state_price_matrix(_full_results(spark, data_dir), category)
 
 
-def state_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.state_ratings(_full_results(spark, data_dir))
+def state_ratings_job(
+    spark: SparkSession, data_dir: str, category: str | None = None
+) -> DataFrame:
+    return reports.state_ratings(_full_results(spark, data_dir), category)
 
 
 def list_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:

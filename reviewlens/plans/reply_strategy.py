@@ -102,11 +102,13 @@ def strategy_results_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFr
     return read_strategy_results(spark, path)
 
 
-def strategy_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart table of every state at once."""
+def strategy_trend_job(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
+    """Chart table of one state, by default of every state at once."""
     inputs = Inputs(spark, data_dir)
     return strategy_trend(
-        reply_strategy_ratings(inputs.reviews(), inputs.businesses(), inputs.states())
+        reply_strategy_ratings(inputs.reviews(), inputs.businesses(), inputs.states()), state
     )
 
 

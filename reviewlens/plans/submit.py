@@ -12,6 +12,9 @@ Run with spark-submit (the output folder must not exist yet)::
 
     spark-submit --py-files reviewlens.zip reviewlens/plans/submit.py \\
         reply-strategy optimized --data /data/reviews --output /results/reply-strategy
+
+``--reviews-json`` and ``--businesses-json`` name raw NDJSON files or folders to read
+in place of the two tables, such as what ``prepare_reviews`` writes.
 """
 
 from __future__ import annotations
@@ -54,12 +57,15 @@ def _mode(args: Sequence[str], modes: Sequence[str], usage: str) -> str:
 
 
 def run_reply_strategy(
-    spark: SparkSession, args: Sequence[str], data_dir: str, output: str
+    spark: SparkSession, args: Sequence[str], data_dir: str, output: str, **json_files: str | None
 ) -> DataFrame:
-    """Validate the mode, run the job and write one headed CSV file to ``output``."""
+    """Validate the mode, run the job and write one headed CSV file to ``output``.
+
+    ``reviews_json`` and ``businesses_json`` replace the tables (see ``Inputs``).
+    """
     mode = _mode(args, REPLY_STRATEGY_MODES, REPLY_STRATEGY_USAGE)
-    inputs = Inputs(spark, data_dir)
-    ensure_distinct(output, data_dir)
+    inputs = Inputs(spark, data_dir, **json_files)
+    ensure_distinct(output, *inputs.locations())
     result = reply_strategy_ratings(
         inputs.reviews(), inputs.businesses(), inputs.states(), dedupe_businesses=mode == "basic"
     )
@@ -67,12 +73,15 @@ def run_reply_strategy(
 
 
 def run_category(
-    spark: SparkSession, args: Sequence[str], data_dir: str, output: str
+    spark: SparkSession, args: Sequence[str], data_dir: str, output: str, **json_files: str | None
 ) -> DataFrame:
-    """Validate the mode, run the job and write one headed CSV file to ``output``."""
+    """Validate the mode, run the job and write one headed CSV file to ``output``.
+
+    ``reviews_json`` and ``businesses_json`` replace the tables (see ``Inputs``).
+    """
     mode = _mode(args, CATEGORY_MODES, CATEGORY_USAGE)
-    inputs = Inputs(spark, data_dir)
-    ensure_distinct(output, data_dir)
+    inputs = Inputs(spark, data_dir, **json_files)
+    ensure_distinct(output, *inputs.locations())
     if mode == "optimized":
         result = category_suggestions(
             inputs.reviews(), inputs.businesses(), inputs.states(), formatted=True
@@ -100,6 +109,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("mode", nargs="*")
     parser.add_argument("--data", required=True, help="folder with the input tables")
     parser.add_argument("--output", required=True, help="folder for the CSV result")
+    parser.add_argument("--reviews-json", help="NDJSON reviews to read in place of the table")
+    parser.add_argument("--businesses-json", help="NDJSON listings to read in place of the table")
     ns = parser.parse_args(argv)
     usage = REPLY_STRATEGY_USAGE if ns.job == "reply-strategy" else CATEGORY_USAGE
     modes = REPLY_STRATEGY_MODES if ns.job == "reply-strategy" else CATEGORY_MODES
@@ -110,7 +121,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
     spark = SparkSession.builder.appName(f"reviewlens {ns.job}").getOrCreate()
     run = run_reply_strategy if ns.job == "reply-strategy" else run_category
-    run(spark, ns.mode, ns.data, ns.output)
+    run(
+        spark,
+        ns.mode,
+        ns.data,
+        ns.output,
+        reviews_json=ns.reviews_json,
+        businesses_json=ns.businesses_json,
+    )
     return 0
 
 

@@ -32,6 +32,21 @@ def read_businesses_json(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     return spark.read.schema(RAW_BUSINESS_SCHEMA).json(paths)
 
 
+def read_whole_objects(
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """Scan NDJSON files of unknown origin: a damaged line gives nulls in every field.
+
+    Spark's own JSON source would keep the first record of two glued ones.
+    """
+    lines = spark.read.text(paths).select(
+        F.lit(None).cast("long").alias("line_id"),
+        F.lit(None).cast("string").alias("shard"),
+        F.col("value").alias("line"),
+    )
+    return parse_lines(lines, schema).select(*schema.fieldNames())
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType, keep_line: bool = False) -> DataFrame:
     """Parse (line_id, shard, line) rows into ``schema`` plus a ``corrupt`` flag.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.reviewlens.output.dir"
 
@@ -44,6 +44,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/reviewlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back.
+
+    Its lineage ends there, it is computed once however often it is used, and
+    Spark knows its real size when it picks a join.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def ensure_distinct(output: str, *inputs: str) -> None:
     """Refuse to write a job's output over one of its inputs."""
     out = output.rstrip("/")
