@@ -105,12 +105,19 @@ def _run_available(stream: DataFrame, root: str, process: Callable[[DataFrame, i
     query.awaitTermination()
 
 
-def _batch_years(changed: DataFrame) -> DataFrame:
-    return changed.select("year").distinct()
+def metrics_table(root: str) -> ReplacingTable:
+    """The keyed table of business-year metrics, in files by year."""
+    return ReplacingTable(
+        f"{root}/business_years", ["gmap_id", "year"], METRICS_SCHEMA, partition_by=["year"]
+    )
 
 
-def metrics_table(root: str) -> ReplacingTable:
-    return ReplacingTable(f"{root}/business_years", ["gmap_id", "year"], METRICS_SCHEMA)
+def _touched_years(
+    metrics: ReplacingTable, session: SparkSession, changed: DataFrame, batch_id: int
+) -> DataFrame:
+    """All current metrics of the years that a batch changed; other years are not read."""
+    years = [year for (year,) in changed.select("year").distinct().collect()]
+    return metrics.current(session, batch_id).where(F.col("year").isin(years))
 
 
 def stream_business_year_reply_metrics(
@@ -164,9 +171,9 @@ def stream_reply_strategy_ratings(
     located_listings = materialize(listing_states(businesses, states), f"{root}/listings")
 
     def refresh(session: SparkSession, changed: DataFrame, batch_id: int) -> None:
-        years = _batch_years(changed)
-        current = metrics.current(session, batch_id).join(years, "year", "left_semi")
-        located = attach_states(current, located_listings)
+        located = attach_states(
+            _touched_years(metrics, session, changed, batch_id), located_listings
+        )
         result.replace(strategy_summary(located, with_count=True), batch_id)
 
     stream_business_year_reply_metrics(spark, source, root, max_files_per_trigger, refresh)
@@ -187,11 +194,8 @@ def stream_category_suggestions(
     listings = materialize(priced_listing_categories(businesses, states), f"{root}/listings")
 
     def refresh(session: SparkSession, changed: DataFrame, batch_id: int) -> None:
-        years = _batch_years(changed)
-        yearly = (
-            metrics.current(session, batch_id)
-            .join(years, "year", "left_semi")
-            .select("gmap_id", "year", "avg_rating")
+        yearly = _touched_years(metrics, session, changed, batch_id).select(
+            "gmap_id", "year", "avg_rating"
         )
         result.replace(category_summary(attach_categories(yearly, listings)), batch_id)
 

@@ -19,23 +19,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch_partition(rows: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Write ``rows`` as partition ``batch_id=<batch_id>`` of the table at ``path``.
 
-    Dynamic partition overwrite replaces only that one partition, which only an
-    earlier attempt of the same micro-batch can have written; every other
-    partition is left alone.
+    ``partition_by`` divides that partition further. Dynamic partition overwrite
+    replaces only what an earlier attempt of the same micro-batch can have written;
+    every other partition is left alone.
     """
     (
         rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(BATCH_COLUMN, *partition_by)
         .parquet(path)
     )
 
@@ -70,13 +69,22 @@ class ReplacingTable:
     after it, so its work stays bounded by the table size and ``snapshot_every``
     batches of changes, however long the stream runs. Older partitions are never
     read again; nothing is deleted.
+
+    Columns of the unit named in ``partition_by`` divide the files, so a reader that
+    filters on them opens no others.
     """
 
     def __init__(
-        self, path: str, unit: Sequence[str], schema: T.StructType, snapshot_every: int = 16
+        self,
+        path: str,
+        unit: Sequence[str],
+        schema: T.StructType,
+        snapshot_every: int = 16,
+        partition_by: Sequence[str] = (),
     ):
         self.path = path.rstrip("/")
         self.unit = list(unit)
+        self.partition_by = list(partition_by)
         self.schema = schema
         self.snapshot_every = snapshot_every
         self._layout = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
@@ -101,14 +109,26 @@ class ReplacingTable:
         snapshot listed as finished. Readers use listed ones alone, so what an
         interrupted write left behind is never read, and a retry replaces it.
         """
-        write_batch_partition(rows.select(*self.schema.fieldNames()), self._changes, batch_id)
+        rows = self._gathered(rows.select(*self.schema.fieldNames()))
+        write_batch_partition(rows, self._changes, batch_id, *self.partition_by)
         spark = rows.sparkSession
         if (batch_id + 1) % self.snapshot_every == 0 and self._latest_snapshot(spark, batch_id) != batch_id:
-            snapshot = self.current(spark, batch_id)
-            snapshot.write.mode("overwrite").parquet(f"{self._snapshots}/{BATCH_COLUMN}={batch_id}")
+            # Built from finished snapshots only, never from what a stopped attempt left.
+            snapshot = self._gathered(self.current(spark, batch_id))
+            write_batch_partition(snapshot, self._snapshots, batch_id, *self.partition_by)
             listed = spark.range(batch_id, batch_id + 1).select(F.col("id").alias(BATCH_COLUMN))
             listed.write.mode("append").parquet(self._finished)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows of a partition brought together, to write few files for each.
+
+        Ranges over the whole unit split a large partition over several tasks.
+        """
+        if not self.partition_by:
+            return rows
+        others = [c for c in self.unit if c not in self.partition_by]
+        return rows.repartitionByRange(*self.partition_by, *others)
+
     def _latest_snapshot(self, spark: SparkSession, up_to_batch: int | None) -> int | None:
         """The latest finished snapshot at or before a batch."""
         layout = T.StructType([T.StructField(BATCH_COLUMN, T.LongType())])
@@ -128,9 +148,10 @@ class ReplacingTable:
                 F.col(BATCH_COLUMN) == base
             )
             changes = snapshot.unionByName(changes.where(F.col(BATCH_COLUMN) > base))
-        latest = F.max(BATCH_COLUMN).over(Window.partitionBy(*self.unit))
+        # A unit may be a whole year of rows, so its versions are not gathered in one task.
+        latest = changes.groupBy(*self.unit).agg(F.max(BATCH_COLUMN).alias("_latest"))
         return (
-            changes.withColumn("_latest", latest)
+            changes.join(latest, self.unit)
             .where(F.col(BATCH_COLUMN) == F.col("_latest"))
             .select(*self.schema.fieldNames())
         )

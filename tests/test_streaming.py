@@ -139,6 +139,38 @@ def test_replacing_table_snapshots_keep_reads_bounded(spark, tmp_folder):
     assert "batch_id" in plan
 
 
+def test_retry_after_an_interrupted_snapshot_keeps_all_rows(spark, tmp_folder):
+    schema = spark.createDataFrame([], "k long, v long").schema
+    table = ReplacingTable(tmp_folder + "/stopped", ["k"], schema, snapshot_every=2)
+    table.replace(spark.range(100).selectExpr("id AS k", "0L AS v"), 0)
+    batch = spark.range(10).selectExpr("id AS k", "1L AS v")
+    table.replace(batch, 1)
+    expected = {k: int(k < 10) for k in range(100)}
+    assert dict(tuple(r) for r in table.current(spark).collect()) == expected
+    # A snapshot that a stopped attempt left half written: few rows, and not listed.
+    table.replace(batch, 2)
+    spark.range(3).selectExpr("id AS k", "7L AS v").write.parquet(f"{table.path}/snapshots/batch_id=3")
+    assert dict(tuple(r) for r in table.current(spark).collect()) == expected
+    table.replace(batch, 3)
+    assert table._latest_snapshot(spark, None) == 3
+    assert dict(tuple(r) for r in table.current(spark).collect()) == expected
+
+
+def test_a_batch_reads_only_the_years_it_touched(spark, tmp_folder):
+    table = jobs.metrics_table(tmp_folder + "/years")
+    rows = spark.range(60).selectExpr(
+        "CAST(id AS string) AS gmap_id", "CAST(2015 + id % 6 AS int) AS year", "1D AS avg_rating",
+        "0D AS response_rate", "CAST(null AS double) AS avg_response_hours", "'x' AS response_strategy",
+    )
+    table.replace(rows, 0)
+    touched = jobs._touched_years(table, spark, rows.where("year = 2017"), 0)
+    assert {(r.year, r.gmap_id) for r in touched.collect()} == {(2017, str(i)) for i in range(2, 60, 6)}
+    assert {path.split("year=")[1][:4] for path in touched.inputFiles()} >= {"2017"}
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert scans and all("(year#" in s and "= 2017)" in s for s in scans)
+
+
 def test_stream_job_resumes_with_a_fixed_root(spark, sf0001, tmp_folder):
     from reviewlens.plans import streams
 
