@@ -204,15 +204,20 @@ def judge_quality(
     stratum = F.coalesce(F.col(stratum_column).cast("string"), F.lit(""))
     quality = labels.groupBy(F.col(id_column).alias("_id")).agg(F.max("quality").alias("_quality"))
     labelled = (
-        documents.select(F.col(id_column).alias("_id"), stratum.alias("_stratum"), text_column)
+        # Measured before the join, so that no text is shuffled however many labels there are.
+        documents.select(
+            F.col(id_column).alias("_id"), stratum.alias("_stratum"), text_measures(text_column).alias("_m")
+        )
+        .select(
+            "_id", "_stratum", F.when(~base_failed(F.col("_m")), F.array(*_features(F.col("_m")))).alias("_x")
+        )
         .join(quality.where("_id IS NOT NULL AND _quality IS NOT NULL"), "_id")
-        .withColumn("_m", text_measures(text_column))
-        .where(~base_failed(F.col("_m")))
-        .select("_id", "_stratum", "_quality", F.array(*_features(F.col("_m"))).alias("_x"))
         .withColumn("_fold", F.pmod(F.xxhash64("_id"), F.lit(2)))
         .persist()
     )
-    sample = labelled.where("_fold = 0").orderBy(F.xxhash64("_id", F.lit(1))).limit(FIT_ROWS)
+    # Filters come after the stored rows, as before them they would measure each text again.
+    judgeable = labelled.where("_x IS NOT NULL")
+    sample = judgeable.where("_fold = 0").orderBy(F.xxhash64("_id", F.lit(1))).limit(FIT_ROWS)
     sample = sample.select("_x", "_quality").collect()
     cutoffs, score = {}, F.lit(0)
     if len({r[1] for r in sample}) == 2:
@@ -227,7 +232,7 @@ def judge_quality(
         score = steps(_features(F.col("measures")))
         counts: dict[str, np.ndarray] = {}
         for name, step, is_good, n in (
-            labelled.where("_fold = 1")
+            judgeable.where("_fold = 1")
             .groupBy("_stratum", steps([F.col("_x")[i] for i in range(len(weights) - 1)]), F.col("_quality") > 0)
             .count()
             .collect()
