@@ -1,10 +1,11 @@
 """Scoring documents by a Stupid Backoff bigram model of the corpus they belong to.
 
-The model is two tables of counts over all documents. Each word pair of a document is
-joined to its count, and the scores are summed per document: the relative frequency of
-a word after its predecessor, or a discounted frequency of the word alone if the pair
-is seen once only. Words below a fixed share of the corpus count as one rare word. The
-words above it are few by that rule, however large the corpus is, and are broadcast.
+A word's score is its relative frequency after its predecessor, or a discounted frequency
+of the word alone if the pair is seen once only. Every word and every pair has a count of
+its own. Words that make up a fixed share of the corpus are few, however large it is, and
+are numbered and looked up directly. Each document's pairs are shuffled once: by their
+rarer word, where they are counted and meet that word's count, or as a pair of numbers. A
+pair of two rarer words goes to both, as only its count tells whose frequency is needed.
 """
 
 from __future__ import annotations
@@ -14,51 +15,75 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.text import blocks, byte_codes, prefix_hashes, span_hashes, utf8, words
+from reviewlens.llm.text import blocks, byte_codes, mix, prefix_hashes, span_hashes, utf8, words
 from reviewlens.sources.storage import run_folder
 from reviewlens.sources.tables import read_table
 
-#: A word has an entry of its own if it is at least this share of all words.
+#: A word is numbered if it is at least this share of all words.
 SHARES = 1 << 18
 #: Pairs seen less often say nothing beyond the text that is being scored.
 FEWEST = 2
 BACKOFF = 0.4
 
-#: Numbers of a rare word, of the start of a text, and of the first word with an entry.
-_RARE, _START, _FIRST = 0, 1, 2
-_PAIR = "id long, pair long, times long"
+#: The start of a text, as a predecessor; the numbers of words follow.
+_START = 0
+_COUNT = "word long, times long"
 
 
 def _hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, which are negative and even, and rows of all words."""
     data, offsets = utf8(batch.column("text"))
     start, end, row = words(data, offsets)
-    return span_hashes(prefix_hashes(byte_codes(data)), start, end).view(np.int64), row
+    hashed = span_hashes(prefix_hashes(byte_codes(data)), start, end).view(np.int64)
+    return (hashed | -(2**63)) & ~1, row
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs, and how many texts start."""
     for batch in blocks(batches, "text"):
-        word, count = np.unique(_hashed_words(batch)[0], return_counts=True)
+        word, row = _hashed_words(batch)
+        starts = np.full(np.count_nonzero(np.diff(row, prepend=-1)), _START)
+        word, count = np.unique(np.concatenate([word, starts]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count)], ["word", "times"])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct word pairs; its first word follows the start."""
+def _pairs(batches: Iterator[pa.RecordBatch], numbered: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct pairs, as the place to count them and what is left of them.
+
+    ``numbered`` has the words 1, 2 and so on; ``size`` is one more than their number.
+    ``place`` is both numbers, with nothing left, or else the hash of a word without one.
+    ``other`` is then the number of the word after it, or ``size`` more than that of the
+    word before it. If neither has a number, it is a hash: even after, odd before it.
+    """
+    size, order = len(numbered) + 1, np.argsort(numbered)
+    known, number = numbered[order], np.append(order, 0) + 1
     for batch in blocks(batches, "text"):
         word, row = _hashed_words(batch)
         at = np.searchsorted(known, word)
-        found = np.append(known, 0)[at] == word
-        number = np.where(found & (at < len(known)), at + _FIRST, _RARE)
-        before = np.concatenate([[_START], number[:-1]])[: len(number)]
+        word = np.where(np.append(known, 0)[at] == word, number[at], word)
+        before = np.concatenate([[_START], word[:-1]])[: len(word)]
         before[np.flatnonzero(np.diff(row, prepend=-1))] = _START
-        key = (row * (SHARES + _FIRST) + before) * (SHARES + _FIRST) + number
-        key, times = np.unique(key, return_counts=True)
-        row, pair = np.divmod(key, (SHARES + _FIRST) ** 2)
+
+        place = np.where(before < 0, before, np.where(word < 0, word, before * size + word))
+        other = np.where(before < 0, word, np.where(word < 0, before + size, 0))
+        both = np.flatnonzero((before < 0) & (word < 0))
+        place, other = np.concatenate([place, word[both]]), np.concatenate([other, before[both] | 1])
+        row = np.concatenate([row, row[both]])
+        key = mix(mix(mix(row) + place.view(np.uint64)) + other.view(np.uint64))
+        _, at, times = np.unique(key, return_index=True, return_counts=True)
+        by_row = np.argsort(row[at], kind="stable")
+        at, times = at[by_row], times[by_row]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(row)), pa.array(pair), pa.array(times)],
-            ["id", "pair", "times"],
+            [
+                batch.column("id").take(pa.array(row[at])),
+                pa.array(place[at]),
+                pa.array(other[at]),
+                pa.array(times),
+            ],
+            ["id", "place", "other", "times"],
         )
 
 
@@ -74,39 +99,45 @@ def backoff_scores(
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
     ).where("id IS NOT NULL")
-    texts.mapInArrow(_word_counts, "word long, times long").groupBy("word").agg(
+    texts.mapInArrow(_word_counts, _COUNT).groupBy("word").agg(
         F.sum("times").alias("times")
     ).write.parquet(folder)
-    counts = spark.read.schema("word long, times long").parquet(folder)
-    total = counts.agg(F.sum("times")).first()[0] or 0
-    entries = sorted(map(tuple, counts.where(F.col("times") * SHARES >= total).collect()))
-    known = np.array([w for w, _ in entries], np.int64)
-    common = [n for _, n in entries]
-    starts = texts.where(F.col("text").rlike("[^ \\t\\n\\x0B\\f\\r]")).count() if total else 0
-    numbered = [(_RARE, total - sum(common)), (_START, starts), *enumerate(common, _FIRST)]
-    numbers = spark.createDataFrame(numbered, "number int, seen long")
-
-    pairs = texts.mapInArrow(partial(_pairs, known=known), _PAIR)
-    size = F.lit(SHARES + _FIRST)
-    before = numbers.select(F.col("number").alias("before"), F.col("seen").alias("before_seen"))
-    scored = (
-        pairs.groupBy("pair")
-        .agg(F.sum("times").alias("seen_together"))
-        .withColumn("before", F.expr(f"pair div {SHARES + _FIRST}"))
-        .withColumn("number", F.col("pair") % size)
-        .join(F.broadcast(before), "before")
-        .join(F.broadcast(numbers), "number")
-        .select(
-            "pair",
-            F.when(
-                F.col("seen_together") >= FEWEST, F.log(F.col("seen_together") / F.col("before_seen"))
-            )
-            .otherwise(F.log(BACKOFF * F.col("seen") / total if total else F.lit(None)))
-            .alias("score"),
-        )
+    counts = spark.read.schema(_COUNT).parquet(folder)
+    single = counts.where(F.col("word") != _START)
+    total = single.agg(F.sum("times")).first()[0] or 1
+    has_number = F.col("times") * SHARES >= total
+    # Common words get low numbers, which take less room.
+    entries = sorted(map(tuple, single.where(has_number).collect()), key=lambda e: (-e[1], e[0]))
+    size = len(entries) + 1
+    starts = counts.where(F.col("word") == _START).agg(F.sum("times")).first()[0] or 0
+    numbers = spark.createDataFrame(
+        [(_START, starts), *enumerate((n for _, n in entries), 1)], "number long, number_times long"
     )
+
+    pairs = texts.mapInArrow(
+        partial(_pairs, numbered=np.array([w for w, _ in entries], np.int64)),
+        "id long, place long, other long, times long",
+    )
+    again = F.col("together") >= FEWEST
+    # The word whose frequency counts, if it has a number: the one before if the pair is seen again.
+    number = F.expr(
+        f"""CASE WHEN place >= 0 THEN IF(together >= {FEWEST}, place div {size}, place % {size})
+        WHEN other >= {size} THEN IF(together >= {FEWEST}, other - {size}, NULL)
+        WHEN other >= 0 THEN IF(together >= {FEWEST}, NULL, other) END"""
+    )
+    seen = F.coalesce("number_times", "place_times")
     return (
-        pairs.join(scored, "pair")
+        pairs.repartition("place")
+        .withColumn("together", F.sum("times").over(Window.partitionBy("place", "other")))
+        .where((F.col("other") >= 0) | ((F.col("other") % 2 == 0) == again))
+        .join(
+            single.where(~has_number).select(F.col("word").alias("place"), F.col("times").alias("place_times")),
+            "place",
+            "left",
+        )
+        .withColumn("number", number)
+        .join(F.broadcast(numbers), "number", "left")
+        .withColumn("score", F.when(again, F.log(F.col("together") / seen)).otherwise(F.log(BACKOFF * seen / total)))
         .groupBy("id")
         .agg(F.sum("times").alias("n_words"), F.sum(F.col("times") * F.col("score")).alias("log_score"))
         .withColumn("mean_log_score", F.col("log_score") / F.col("n_words"))

@@ -5,12 +5,14 @@ import hashlib
 import io
 import math
 import os
+import random
 import re
 import zipfile
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -79,8 +81,15 @@ def test_zip64_directory():
     assert packed.getvalue()[start : start + size] == b"found"
 
 
-def test_backoff_scores(spark):
-    texts = {i: re.findall(SPACE, t) for i, t in enumerate(odd_texts()) if t and re.search(SPACE, t)}
+def many_rare_words():
+    """Made-up texts of so many words that one seen a few times is a tiny share of them."""
+    rng = random.Random(3)
+    return [" ".join(f"w{int(rng.paretovariate(0.4)) % 10**6}" for _ in range(3000)) for _ in range(100)]
+
+
+@pytest.mark.parametrize("made", [odd_texts, many_rare_words])
+def test_backoff_scores(spark, made):
+    texts = {i: re.findall(SPACE, t) for i, t in enumerate(made()) if t and re.search(SPACE, t)}
     texts = {i: ["<start>", *w] for i, w in texts.items()}
     single = Counter(w for words in texts.values() for w in words)
     pairs = Counter(p for words in texts.values() for p in zip(words, words[1:]))
@@ -91,7 +100,7 @@ def test_backoff_scores(spark):
             return math.log(pairs[pair] / single[pair[0]])
         return math.log(0.4 * single[pair[1]] / total)
 
-    rows = {r["doc_id"]: r["log_score"] for r in lm_score.backoff_scores(documents(spark)).collect()}
+    rows = {r["doc_id"]: r["log_score"] for r in lm_score.backoff_scores(documents(spark, made())).collect()}
     assert rows.keys() == texts.keys()
     for i, words in texts.items():
         assert math.isclose(rows[i], sum(map(score, zip(words, words[1:]))), rel_tol=1e-9)
