@@ -191,7 +191,7 @@ def repeated_spans(
         "id", "start", (F.col("start") + F.col("windows") + (windows.length - 1)).alias("end")
     )
     wanted = pieces.where("NOT copy").groupBy("id").agg(
-        F.collect_list(F.struct("anchor", "start", "windows")).alias("pieces")
+        F.collect_set(F.struct("anchor", "start", "windows")).alias("pieces")
     )
     found = (
         texts.join(wanted, "id")

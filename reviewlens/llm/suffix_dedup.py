@@ -117,8 +117,9 @@ def _repeats(table: pa.Table) -> pa.RecordBatch:
     start = table.column("start").to_numpy()[row[order]] + order - offsets[row[order]]
     rank = np.lexsort((start, ids, group))
     group, ids, start = group[rank], ids[rank], start[rank]
-    again = np.zeros(len(group), bool)
-    again[1:] = group[1:] == group[:-1]
+    # Rows that repeat an id bring the same place again, which is no repeat of itself.
+    first = np.searchsorted(group, group)
+    again = (ids != ids[first]) | (start != start[first])
     ids, start = ids[again], start[again]
     rank = np.lexsort((start, ids))
     ids, start = ids[rank], start[rank]

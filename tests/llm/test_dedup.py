@@ -56,6 +56,16 @@ def test_repeated_strings(spark):
     assert all(bytes(r["kept"]).decode() is not None for r in whole)
 
 
+def test_strings_of_repeated_rows_are_kept_once_met(spark):
+    rng = np.random.default_rng(1)
+    a, b, c, d, shared = ("".join(map(chr, rng.integers(97, 123, 300))) for _ in range(5))
+    once = documents(spark, [a + shared + b, c + shared + d])
+    expected = {r["row"]["doc_id"]: r["kept"] for r in suffix_dedup.remove_repeated_strings(once).collect()}
+    assert expected == {0: (a + shared + b).encode(), 1: (c + d).encode()}
+    rows = suffix_dedup.remove_repeated_strings(once.union(once)).collect()
+    assert sorted((r["row"]["doc_id"], r["kept"]) for r in rows) == sorted([*expected.items()] * 2)
+
+
 def test_recurring_passages(spark):
     first, expected, size = {}, {}, phrase_dedup.PASSAGE_WORDS
     for i, text in enumerate(odd_texts()):
