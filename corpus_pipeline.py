@@ -2,6 +2,8 @@
 
 Each stage takes what the one before has kept. Its result is written as Parquet to the
 cluster's shared folder and read again, so that a lost executor repeats one stage at most.
+The first stage numbers the rows, and verdicts hold for rows and not for ids, which may be
+missing or repeated.
 """
 
 from __future__ import annotations
@@ -14,31 +16,42 @@ from reviewlens.sources.storage import run_folder
 from reviewlens.sources.tables import read_table
 
 
+#: Numbers each row. Numbers rise with the ids, and a missing id is the lowest.
+ROW = "row_number"
+
+
+def numbered(documents: DataFrame) -> DataFrame:
+    """``documents`` with the column ROW."""
+    in_order = documents.withColumn(ROW, F.monotonically_increasing_id()).orderBy("doc_id", ROW)
+    return in_order.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``dropped``; those without an id stay."""
-    return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    """The documents whose row is not among ``dropped``."""
+    return documents.join(dropped.select(ROW), ROW, "left_anti").select(documents.columns)
 
 
 def keep_good_texts(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, and number the others."""
     rows = documents.select("doc_id", "text", "lang", F.struct("*").alias("row"))
-    return quality.judge_quality(rows, read_table(spark, data_dir, "labels")).where("kept").select("row.*")
+    judged = quality.judge_quality(rows, read_table(spark, data_dir, "labels"))
+    return numbered(judged.where("kept").select("row.*"))
 
 
 def keep_distinct_texts(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Of identical texts, keep the document with the largest id."""
-    return without(documents, exact_dedup.exact_duplicates(documents).where("NOT kept"))
+    return without(documents, exact_dedup.exact_duplicates(documents, ROW).where("NOT kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the lowest id."""
-    groups = near_duplicates.near_duplicate_groups(documents)
-    return without(documents, groups.where("doc_id <> group_id"))
+    groups = near_duplicates.near_duplicate_groups(documents, ROW)
+    return without(documents, groups.where(F.col(ROW) != F.col("group_id")))
 
 
 def drop_repeated_strings(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Remove long strings that an earlier document, or the same one before, has too."""
-    kept = suffix_dedup.remove_repeated_strings(documents, whole_characters=True).withColumn(
+    kept = suffix_dedup.remove_repeated_strings(documents, ROW, whole_characters=True).withColumn(
         "text", F.col("kept").cast("string")
     )
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
