@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from reviewlens.llm.text import byte_codes, prefix_hashes, ragged_take, span_hashes
+from reviewlens.llm.text import prefix_hashes, ragged_take, span_hashes
 
 #: Turns texts into one array of ids and the number of ids of each text.
 Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -81,7 +81,7 @@ class StretchEncoder:
         """Ids of all stretches in order, and the number of ids of each."""
         if self.known > self.remembered:
             self._forget()
-        hashes = np.maximum(span_hashes(prefix_hashes(byte_codes(data)), starts, ends), 1)
+        hashes = np.maximum(span_hashes(prefix_hashes(data), starts, ends), 1)
         kinds, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
         places = self._find(kinds)
         new = np.flatnonzero(places < 0)

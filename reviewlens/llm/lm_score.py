@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.text import blocks, byte_codes, mix, prefix_hashes, span_hashes, utf8, words
+from reviewlens.llm.text import blocks, mix, prefix_hashes, span_hashes, utf8, words
 from reviewlens.sources.storage import run_folder
 from reviewlens.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def _hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, which are negative and even, and rows of all words."""
     data, offsets = utf8(batch.column("text"))
     start, end, row = words(data, offsets)
-    hashed = span_hashes(prefix_hashes(byte_codes(data)), start, end).view(np.int64)
+    hashed = span_hashes(prefix_hashes(data), start, end).view(np.int64)
     return (hashed | -(2**63)) & ~1, row
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from reviewlens.llm.quality import binomial_tail
 from reviewlens.llm.text import (
     blocks,
-    byte_codes,
     mix,
     prefix_hashes,
     span_hashes,
@@ -57,7 +56,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     A text of fewer words than an n-gram has all its words as its only one.
     """
     start, end, _ = words(data, offsets)
-    codes = span_hashes(prefix_hashes(byte_codes(data)), start, end)
+    codes = span_hashes(prefix_hashes(data), start, end)
     offsets = np.searchsorted(start, offsets)
     count = np.diff(offsets)
     grams = np.where(count > 0, np.maximum(count - NGRAM_WORDS + 1, 1), 0)

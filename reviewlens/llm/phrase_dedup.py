@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from reviewlens.llm.repeats import Windows, covered, repeated_spans
 from reviewlens.llm.text import (
     blocks,
-    byte_codes,
     per_row,
     prefix_hashes,
     ragged_take,
@@ -43,7 +42,7 @@ def _recurring(table: pa.Table, length: int) -> pa.RecordBatch:
     data, offsets = utf8(table.column("piece"))
     start, end, row = words(data, offsets)
     codes, first, word = np.unique(
-        span_hashes(prefix_hashes(byte_codes(data)), start, end), return_index=True, return_inverse=True
+        span_hashes(prefix_hashes(data), start, end), return_index=True, return_inverse=True
     )
     ids, begin = table.column("id").to_numpy(), table.column("start").to_numpy()
     offsets = np.searchsorted(row, np.arange(len(ids) + 1))

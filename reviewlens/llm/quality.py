@@ -24,7 +24,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from reviewlens.llm.text import (
     SPACE,
-    byte_codes,
     cuts,
     mix,
     per_row,
@@ -75,7 +74,7 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     rows = len(offsets) - 1
     start, end, owner = words(data, offsets)
     n_words = np.bincount(owner, minlength=rows)
-    prefix = prefix_hashes(byte_codes(data))
+    prefix = prefix_hashes(data)
 
     line_start, line_end, line_owner = spans(data != 0x0A, offsets)
     n_lines = np.bincount(line_owner, minlength=rows)

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.text import (
     blocks,
-    byte_codes,
     mix,
     prefix_hashes,
+    run_hashes,
     span_hashes,
     utf8,
     words,
@@ -67,8 +67,7 @@ class Windows:
         if n <= 0:
             return (np.empty(0, np.int64),) * 5 + (np.empty(0, bool),)
         prefix = prefix_hashes(codes)
-        first = np.arange(len(codes) - self.run + 1)
-        runs, size, span = span_hashes(prefix, first, first + self.run), 1, self.length - self.run + 1
+        runs, size, span = run_hashes(codes, self.run), 1, self.length - self.run + 1
         lowest = runs
         while 2 * size <= span:
             lowest, size = np.minimum(lowest[:-size], lowest[size:]), 2 * size
@@ -102,7 +101,7 @@ def _cut(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.Rec
     for batch in blocks(batches, "text"):
         data, offsets = utf8(batch.column("text"))
         start, end, offsets = windows.items(data, offsets)
-        codes = byte_codes(data)
+        codes = data
         if windows.of_words:
             codes = span_hashes(prefix_hashes(codes), start, end)
         row, first, count, anchor, content, periodic = windows.pieces(codes, offsets)

@@ -23,9 +23,15 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 #: Text bytes that one array step handles at once; a longer document is one step.
 BLOCK_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
-_powers = {}
+#: Span hashes are polynomials in this base modulo a prime. A power of two as the modulus
+#: would be faster, but regular patterns of two symbols collide under it in every base.
+_PRIME = np.uint64(2**61 - 1)
+_BASE = 0x1A5C6D21F04B9E37
+_LOW_30, _LOW_31 = np.uint64(2**30 - 1), np.uint64(2**31 - 1)
+_30, _31, _61 = np.uint64(30), np.uint64(31), np.uint64(61)
+#: Items hashed at once, few enough for the processor's cache.
+_STEP = 1 << 15
+_powers: dict[bool, np.ndarray] = {}
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,30 +102,74 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """64-bit values modulo the prime."""
+    x = (x & _PRIME) + (x >> _61)
+    return np.minimum(x, x - _PRIME)  # below zero wraps round to a large value
+
+
+def _join_halves(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """``low`` + 2**31 * ``high`` modulo the prime, for any 64-bit values."""
+    return _reduced(_reduced(low) + ((high & _LOW_30) << _31) + (high >> _30))
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime of values below it."""
+    a_high, a_low, b_high, b_low = a >> _31, a & _LOW_31, b >> _31, b & _LOW_31
+    middle = a_low * b_high + a_high * b_low
+    outer = a_low * b_low + (a_high * b_high << np.uint64(1))
+    return _reduced(outer + (middle >> _30) + ((middle & _LOW_30) << _31))
+
+
 def powers(n: int, inverse: bool = False) -> np.ndarray:
-    """The first n powers of the hash base, or of its inverse, modulo 2**64."""
+    """The first n powers of the hash base, or of its inverse, modulo the prime."""
     if len(_powers.get(inverse, ())) < n:
-        size = max(n, BLOCK_BYTES * 2)
-        factors = np.full(size, pow(_BASE, -1, 2**64) if inverse else _BASE, np.uint64)
-        factors[0] = 1
-        _powers[inverse] = np.cumprod(factors, dtype=np.uint64)
+        size, prime = max(n, BLOCK_BYTES * 2), int(_PRIME)
+        base, known = pow(_BASE, -1 if inverse else 1, prime), np.ones(1, np.uint64)
+        while len(known) < size:
+            step = np.uint64(pow(base, len(known), prime))
+            known = np.concatenate([known, _times(known[: size - len(known)], step)])
+        _powers[inverse] = known
     return _powers[inverse][:n]
 
 
 def prefix_hashes(codes: np.ndarray) -> np.ndarray:
-    """Running polynomial sums; ``span_hashes`` reads any span's hash from them."""
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * powers(len(codes)), out=sums[1:])
+    """Running polynomial sums of bytes or 64-bit codes, for ``span_hashes``."""
+    power, sums = powers(len(codes)), np.zeros(len(codes) + 1, np.uint64)
+    for start in range(0, len(codes), _STEP):
+        some, weight = codes[start : start + _STEP], power[start : start + _STEP]
+        if codes.dtype == np.uint8:
+            some = some + np.uint64(1)
+            low, high = some * (weight & _LOW_31), some * (weight >> _31)
+        else:  # the highest bits, which fit below the prime
+            terms = _times(some >> np.uint64(4), weight)
+            low, high = terms & _LOW_31, terms >> _31
+        low[0] += sums[start]
+        sums[start + 1 : start + 1 + len(some)] = _join_halves(np.cumsum(low), np.cumsum(high))
     return sums
 
 
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of items starts..ends-1 of the array behind ``prefix``, wherever they lie."""
-    return mix((prefix[ends] - prefix[starts]) * powers(len(prefix), inverse=True)[starts])
-
-
-def byte_codes(data: np.ndarray) -> np.ndarray:
-    return _BYTE_CODES[data]
+    between = _reduced(prefix[ends] + (_PRIME - prefix[starts]))
+    return mix(_times(between, powers(len(prefix), inverse=True)[starts]))
+
+
+def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of each run of ``length`` codes, a small fixed number."""
+    hashes = np.empty(max(len(codes) - length + 1, 0), np.uint64)
+    for start in range(0, len(hashes), _STEP):
+        part = codes[start : start + _STEP + length - 1].astype(np.uint64)
+        n, total, done, size = len(part) - length + 1, np.uint64(0), 0, 1
+        while size <= length:  # part has the runs of ``size`` codes, a power of two
+            shift = np.uint64(pow(_BASE, size, 2**64))
+            if length & size:
+                total = total * shift + part[done : done + n]
+                done += size
+            part = part[:-size] * shift + part[size:]
+            size *= 2
+        hashes[start : start + n] = mix(total)
+    return hashes
 
 
 def ragged_take(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> np.ndarray:

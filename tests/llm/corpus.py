@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 SPACE = "[^\x20\x09-\x0D]+"
 
 
+def alternating(a: str, b: str, size: int) -> list[str]:
+    """The Thue-Morse sequence of two symbols, which weak hashes confuse with its opposite."""
+    return [(a, b)[i.bit_count() % 2] for i in range(size)]
+
+
 def odd_texts() -> list[str | None]:
     """Copies, near copies and shared passages among null, empty and strange texts."""
     rng = random.Random(5)

@@ -96,7 +96,7 @@ def test_near_duplicates(spark, monkeypatch, block):
     rows = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
     assert {r["doc_id"]: r["n_links"] for r in rows} == {i: links.get(w, 0) for i, w in enumerate(words)}
     group = {r["doc_id"]: r["group_id"] for r in rows}
-    assert group[3] == group[5] == group[6] == group[20] == 3
+    assert group[3] == group[5] == group[6] == group[len(odd_texts())] == 3
     assert (group[0], group[1], group[13]) == (0, 1, 13)
 
 

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zipfile
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -38,12 +39,13 @@ def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     rows = packing.pack_documents(documents(spark), max_tokens=256).collect()
-    sizes = Counter()
-    for r in rows:
-        sizes[r["doc_id"]] += r["length"]
-    assert sizes == {
-        i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(odd_texts())
-    }
+    pieces = {}
+    for i, text in enumerate(odd_texts()):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for piece, start in enumerate(range(0, len(ids), 256)):
+            part = np.array(ids[start : start + 256], "<u4")
+            pieces[i, piece] = (start, len(part), zlib.crc32(part.tobytes()))
+    assert {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"]) for r in rows} == pieces
     taken = sorted((r["sequence_id"], r["offset"], r["length"]) for r in rows)
     for (s, offset, length), (t, following, _) in zip(taken, taken[1:]):
         assert following == (offset + length if s == t else 0)
@@ -137,6 +139,14 @@ def test_quality_measures_and_verdicts(spark, sf001):
         words = re.findall(SPACE, r["text"] or "")
         assert r["measures"]["n_words"] == len(words)
         assert r["measures"]["word_chars"] == sum(map(len, words))
+        assert r["measures"]["n_symbols"] == len(re.findall("[#*$%&|<>]", r["text"] or ""))
+        lines = [line for line in (r["text"] or "").split("\n") if re.search(SPACE, line)]
+        assert r["measures"]["n_dup_lines"] == len(lines) - len(set(lines))
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        times = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)}
+        assert r["measures"]["n_repeat_words"] == len(repeated)
+        assert r["base_failed"] == (len(words) < 50 or 2 * len(repeated) > len(words))
         assert r["kept"] == (not r["base_failed"])
     judged = quality.quality_verdicts_job(spark, sf001).join(
         spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id"
