@@ -1,5 +1,6 @@
 """The combined automaton against Python's regular expressions. All secrets are made up."""
 
+import hashlib
 import random
 import re
 
@@ -67,5 +68,17 @@ def test_expressions(expression):
         assert list(secrets.matches(np.frombuffer(text.encode(), np.uint8), (rule,))) == plain
 
 
+def test_digests_of_all_documents(spark, sf0001):
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    rows = secrets.secrets_job(spark, sf0001).collect()
+    assert {r["doc_id"] for r in rows} == texts.keys()
+    for r in rows:
+        base = expected(texts[r["doc_id"]])
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(k == kind for _, _, k, _ in base) for kind in PLAIN]
+        listed = ",".join(f"{k}:{s}:{e}" for s, _, k, e in base)
+        assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) <= set(r["spans"].split(","))
+
+
 def test_empty_table(spark):
     assert documents(spark).limit(0).select(secrets.find_secrets("text")).collect() == []
