@@ -106,7 +106,7 @@ def nearest_listing_states(businesses: DataFrame, states: list[tuple[str, str]])
         placed.where(F.col("state") != UNKNOWN_STATE)
         .groupBy("latitude", "longitude")
         .agg(F.min("state").alias("state"))
-        .withColumns(_on_sphere()),
+        .withColumns(on_sphere()),
         "known-places",
     )
     nearest = _nearest(open_rows.select("latitude", "longitude").distinct(), places)
@@ -115,7 +115,7 @@ def nearest_listing_states(businesses: DataFrame, states: list[tuple[str, str]])
     )
 
 
-def _on_sphere() -> dict[str, Column]:
+def on_sphere() -> dict[str, Column]:
     """The position as a point on the unit sphere, where no meridian is an edge."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     return {
@@ -145,7 +145,7 @@ def _nearest(points: DataFrame, places: DataFrame) -> DataFrame:
     cells that lie wholly beyond that bound are dropped. So few cells stay per point,
     however far its nearest place is, and every join is on a cell number.
     """
-    found = points.withColumns({f"p{axis}": value for axis, value in _on_sphere().items()})
+    found = points.withColumns({f"p{axis}": value for axis, value in on_sphere().items()})
     found = found.withColumn("cell", F.lit(0).cast("long"))
     per_point = Window.partitionBy("latitude", "longitude")
     for level in range(1, SEARCH_LEVELS + 1):
@@ -184,7 +184,7 @@ def _nearest(points: DataFrame, places: DataFrame) -> DataFrame:
         "state",
     )
     # Distances that agree to a micrometre are equal, so the first state wins.
-    best = F.min(F.struct(F.round(_distance_km(), 9).alias("distance_km"), "state"))
+    best = F.min(F.struct(F.round(distance_km(), 9).alias("distance_km"), "state"))
     return (
         found.join(there, "cell")
         .groupBy("latitude", "longitude")
@@ -193,7 +193,7 @@ def _nearest(points: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _distance_km() -> Column:
+def distance_km() -> Column:
     """Great-circle distance from (latitude, longitude) to (to_latitude, to_longitude)."""
     latitude, to_latitude = F.radians("latitude"), F.radians("to_latitude")
     across = F.radians(F.col("to_longitude") - F.col("longitude"))
