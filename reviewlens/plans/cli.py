@@ -28,6 +28,7 @@ from reviewlens.plans import (
     categories,
     ingest,
     insights,
+    patterns,
     preparation,
     profiles,
     reply_strategy,
@@ -44,6 +45,7 @@ JOB_MODULES = (
     ingest,
     profiles,
     insights,
+    patterns,
     streams,
     submit,
     report,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import audience, graphs, levels, opening, places, waiting
+from reviewlens.operators import audience, graphs, levels, opening, places, predictions, waiting
 from reviewlens.operators.enrich import listing_states
 from reviewlens.plans import reference_sql
 from reviewlens.plans.inputs import Inputs
@@ -38,6 +38,10 @@ def related_business_standing_job(spark: SparkSession, data_dir: str) -> DataFra
     return graphs.related_business_standing(Inputs(spark, data_dir).businesses())
 
 
+def predicted_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.predicted_ratings(Inputs(spark, data_dir).reviews())
+
+
 # What the jobs return, as reference SQL over the input tables (see reference_sql).
 REPLY_TIME_CURVES_SQL = f"""
 WITH studied AS (
