@@ -32,7 +32,7 @@ from reviewlens.sources.ndjson import parse_lines
 from reviewlens.sources.schemas import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS, SHARD_LINES_SCHEMA
 from reviewlens.streaming.tables import (
     BATCH_COLUMN,
-    ReplacingTable,
+    YearTable,
     materialize,
     read_or_empty,
     write_batch_partition,
@@ -105,19 +105,9 @@ def _run_available(stream: DataFrame, root: str, process: Callable[[DataFrame, i
     query.awaitTermination()
 
 
-def metrics_table(root: str) -> ReplacingTable:
-    """The keyed table of business-year metrics, in files by year."""
-    return ReplacingTable(
-        f"{root}/business_years", ["gmap_id", "year"], METRICS_SCHEMA, partition_by=["year"]
-    )
-
-
-def _touched_years(
-    metrics: ReplacingTable, session: SparkSession, changed: DataFrame, batch_id: int
-) -> DataFrame:
-    """All current metrics of the years that a batch changed; other years are not read."""
-    years = [year for (year,) in changed.select("year").distinct().collect()]
-    return metrics.current(session, batch_id).where(F.col("year").isin(years))
+def metrics_table(root: str) -> YearTable:
+    """The table of business-year metrics."""
+    return YearTable(f"{root}/business_years", METRICS_SCHEMA)
 
 
 def stream_business_year_reply_metrics(
@@ -125,26 +115,25 @@ def stream_business_year_reply_metrics(
     source: str,
     root: str,
     max_files_per_trigger: int | None = None,
-    on_batch: Callable[[SparkSession, DataFrame, int], None] | None = None,
+    on_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Upsert per business-year reply metrics as reviews arrive.
 
     The running sums live in the state store; each micro-batch receives the new
     totals of the business-years it touched and replaces them in the keyed table.
-    ``on_batch`` runs after the upsert with the changed metrics.
+    ``on_batch`` runs after that with all metrics of the years that were touched.
     """
     table = metrics_table(root)
     sums = reply_sums(studied_rated_reviews(review_stream(spark, source, max_files_per_trigger)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (upsert, then the years it touched); keep it
-        # so the stateful aggregation runs once per micro-batch.
+        # The batch is read several times; keep it so that the stateful aggregation
+        # runs once per micro-batch.
         batch = batch.persist()
         try:
-            changed = reply_metrics_from_sums(batch)
-            table.replace(changed, batch_id)
+            years = table.merge(reply_metrics_from_sums(batch), "gmap_id", batch_id)
             if on_batch is not None:
-                on_batch(spark, changed, batch_id)
+                on_batch(table.current(batch.sparkSession, batch_id, years), batch_id)
         finally:
             batch.unpersist()
 
@@ -166,14 +155,11 @@ def stream_reply_strategy_ratings(
     business-year table joined with the static listings, and replace those years
     in the result table.
     """
-    metrics = metrics_table(root)
-    result = ReplacingTable(f"{root}/result", ["year"], STRATEGY_SCHEMA)
+    result = YearTable(f"{root}/result", STRATEGY_SCHEMA)
     located_listings = materialize(listing_states(businesses, states), f"{root}/listings")
 
-    def refresh(session: SparkSession, changed: DataFrame, batch_id: int) -> None:
-        located = attach_states(
-            _touched_years(metrics, session, changed, batch_id), located_listings
-        )
+    def refresh(metrics: DataFrame, batch_id: int) -> None:
+        located = attach_states(metrics, located_listings)
         result.replace(strategy_summary(located, with_count=True), batch_id)
 
     stream_business_year_reply_metrics(spark, source, root, max_files_per_trigger, refresh)
@@ -189,14 +175,11 @@ def stream_category_suggestions(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the category table current as reviews arrive (same scheme as above)."""
-    metrics = metrics_table(root)
-    result = ReplacingTable(f"{root}/result", ["year"], CATEGORY_SCHEMA)
+    result = YearTable(f"{root}/result", CATEGORY_SCHEMA)
     listings = materialize(priced_listing_categories(businesses, states), f"{root}/listings")
 
-    def refresh(session: SparkSession, changed: DataFrame, batch_id: int) -> None:
-        yearly = _touched_years(metrics, session, changed, batch_id).select(
-            "gmap_id", "year", "avg_rating"
-        )
+    def refresh(metrics: DataFrame, batch_id: int) -> None:
+        yearly = metrics.select("gmap_id", "year", "avg_rating")
         result.replace(category_summary(attach_categories(yearly, listings)), batch_id)
 
     stream_business_year_reply_metrics(spark, source, root, max_files_per_trigger, refresh)

@@ -1,19 +1,15 @@
-"""Tables that micro-batches update by replacing units of rows.
+"""Tables by year that micro-batches keep current.
 
-A micro-batch writes the new version of every unit it changes (a unit is a key
-such as (gmap_id, year), or a whole year of a result table) under its own
-``batch_id`` partition, using dynamic partition overwrite, so a retried batch
-replaces only what it wrote before. The current table keeps, for each unit, the
-rows written by the latest batch that wrote that unit.
-
-Writes add new partitions and never rewrite older ones, so a reader always sees
-a consistent table.
+A micro-batch writes the years it touches whole, under its own number, and a short list of
+which batch wrote each year last. The next batch and every reader start from such a list,
+so they open the newest files of each year and no others, however long the stream runs. A
+retried batch replaces only what it wrote before, and reads only what earlier ones wrote.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -60,98 +56,58 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class ReplacingTable:
-    """A table updated by micro-batches that replace whole units of rows.
-
-    ``changes/batch_id=N`` holds what batch N replaced; every ``snapshot_every``
-    batches, ``snapshots/batch_id=N`` receives the whole current table. A reader
-    takes the latest snapshot at or before the batch it wants plus the changes
-    after it, so its work stays bounded by the table size and ``snapshot_every``
-    batches of changes, however long the stream runs. Older partitions are never
-    read again; nothing is deleted.
-
-    Columns of the unit named in ``partition_by`` divide the files, so a reader that
-    filters on them opens no others.
-    """
-
-    def __init__(
-        self,
-        path: str,
-        unit: Sequence[str],
-        schema: T.StructType,
-        snapshot_every: int = 16,
-        partition_by: Sequence[str] = (),
-    ):
-        self.path = path.rstrip("/")
-        self.unit = list(unit)
-        self.partition_by = list(partition_by)
-        self.schema = schema
-        self.snapshot_every = snapshot_every
-        self._layout = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.path}/changes"
-
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.path}/snapshots"
-
-    @property
-    def _finished(self) -> str:
-        return f"{self.path}/finished_snapshots"
+class YearTable:
+    """A table with a ``year`` column, as micro-batches have left it."""
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path, self.schema = path.rstrip("/"), schema
+
+    def _newest(self, spark: SparkSession, batch_id: int | None) -> dict[int, int]:
+        """The batch that wrote each year last, as of a batch or, with None, the latest."""
+        if batch_id is None:
+            layout = T.StructType([T.StructField(BATCH_COLUMN, T.LongType())])
+            batch_id = read_or_empty(spark, layout, f"{self.path}/years").agg(F.max(BATCH_COLUMN)).first()[0]
+        if batch_id is None or batch_id < 0:
+            return {}
+        listed = spark.read.schema("year int, batch long").parquet(f"{self.path}/years/{BATCH_COLUMN}={batch_id}")
+        return {year: batch for year, batch in listed.collect()}
+
+    def current(
+        self, spark: SparkSession, batch_id: int | None = None, years: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of all or some years, as of a batch or the latest one."""
+        folders = [
+            f"{self.path}/rows/{BATCH_COLUMN}={batch}/year={year}"
+            for year, batch in self._newest(spark, batch_id).items()
+            if years is None or year in years
+        ]
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        reader = spark.read.schema(self.schema).option("basePath", f"{self.path}/rows")
+        return reader.parquet(*folders).select(*self.schema.fieldNames())
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the current rows of every unit they contain.
-
-        Every ``snapshot_every`` batches the whole current table is written as a
-        snapshot, so later reads can skip all earlier changes. Only then is the
-        snapshot listed as finished. Readers use listed ones alone, so what an
-        interrupted write left behind is never read, and a retry replaces it.
-        """
-        rows = self._gathered(rows.select(*self.schema.fieldNames()))
-        write_batch_partition(rows, self._changes, batch_id, *self.partition_by)
+        """Make ``rows`` the only ones of the years that they belong to."""
+        write_batch_partition(rows.select(*self.schema.fieldNames()), f"{self.path}/rows", batch_id, "year")
+        year = T.StructType([T.StructField("year", T.IntegerType())])
+        found = read_or_empty(rows.sparkSession, year, f"{self.path}/rows/{BATCH_COLUMN}={batch_id}")
+        self._list(rows.sparkSession, [year for (year,) in found.distinct().collect()], batch_id)
+
+    def merge(self, rows: DataFrame, key: str, batch_id: int) -> list[int]:
+        """Put ``rows`` in the place of those with the same key and year; returns the years."""
         spark = rows.sparkSession
-        if (batch_id + 1) % self.snapshot_every == 0 and self._latest_snapshot(spark, batch_id) != batch_id:
-            # Built from finished snapshots only, never from what a stopped attempt left.
-            snapshot = self._gathered(self.current(spark, batch_id))
-            write_batch_partition(snapshot, self._snapshots, batch_id, *self.partition_by)
-            listed = spark.range(batch_id, batch_id + 1).select(F.col("id").alias(BATCH_COLUMN))
-            listed.write.mode("append").parquet(self._finished)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows of a partition brought together, to write few files for each.
-
-        Ranges over the whole unit split a large partition over several tasks.
-        """
-        if not self.partition_by:
-            return rows
-        others = [c for c in self.unit if c not in self.partition_by]
-        return rows.repartitionByRange(*self.partition_by, *others)
-
-    def _latest_snapshot(self, spark: SparkSession, up_to_batch: int | None) -> int | None:
-        """The latest finished snapshot at or before a batch."""
-        layout = T.StructType([T.StructField(BATCH_COLUMN, T.LongType())])
-        ids = read_or_empty(spark, layout, self._finished)
-        if up_to_batch is not None:
-            ids = ids.where(F.col(BATCH_COLUMN) <= up_to_batch)
-        return ids.agg(F.max(BATCH_COLUMN)).first()[0]
-
-    def current(self, spark: SparkSession, up_to_batch: int | None = None) -> DataFrame:
-        """The latest rows of each unit, optionally as of batch ``up_to_batch``."""
-        base = self._latest_snapshot(spark, up_to_batch)
-        changes = read_or_empty(spark, self._layout, self._changes)
-        if up_to_batch is not None:
-            changes = changes.where(F.col(BATCH_COLUMN) <= up_to_batch)
-        if base is not None:
-            snapshot = read_or_empty(spark, self._layout, self._snapshots).where(
-                F.col(BATCH_COLUMN) == base
-            )
-            changes = snapshot.unionByName(changes.where(F.col(BATCH_COLUMN) > base))
-        # A unit may be a whole year of rows, so its versions are not gathered in one task.
-        latest = changes.groupBy(*self.unit).agg(F.max(BATCH_COLUMN).alias("_latest"))
-        return (
-            changes.join(latest, self.unit)
-            .where(F.col(BATCH_COLUMN) == F.col("_latest"))
-            .select(*self.schema.fieldNames())
-        )
+        years = [year for (year,) in rows.select("year").distinct().collect()]
+        rows = rows.select(*self.schema.fieldNames())
+        if self._newest(spark, batch_id - 1).keys() & set(years):
+            before = self.current(spark, batch_id - 1, years)
+            rows = rows.unionByName(before.join(rows.select(key, "year"), [key, "year"], "left_anti"))
+        # One file for each year, or several for a large one.
+        write_batch_partition(rows.hint("rebalance", "year"), f"{self.path}/rows", batch_id, "year")
+        self._list(spark, years, batch_id)
+        return years
+
+    def _list(self, spark: SparkSession, years: list[int], batch_id: int) -> None:
+        """Note that a batch has written these years. It comes last, so that no one reads half a year."""
+        newest = self._newest(spark, batch_id - 1) | dict.fromkeys(years, batch_id)
+        listed = spark.createDataFrame(sorted(newest.items()), "year int, batch long").coalesce(1)
+        write_batch_partition(listed, f"{self.path}/years", batch_id)

@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens.functions.states import resolve_state, state_pairs
 from reviewlens.operators.approx import approx_distinct
@@ -16,7 +15,6 @@ from reviewlens.sources.ndjson import parse_review_lines
 from reviewlens.sources.results import read_category_results, read_strategy_results
 from reviewlens.sources.schemas import CATEGORY_RESULT_SCHEMA, RAW_BUSINESS_SCHEMA
 from reviewlens.sources.sinks import write_single_csv
-from reviewlens.streaming.tables import ReplacingTable
 
 
 @pytest.mark.parametrize(
@@ -39,20 +37,6 @@ def test_only_one_whole_object_is_a_clean_line(spark, line, corrupt):
     assert not corrupt or row["time"] is None
 
 
-def test_interrupted_snapshot_loses_no_rows(spark, tmp_folder):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    table = ReplacingTable(f"{tmp_folder}/table", ["k"], schema, snapshot_every=2)
-    batch = spark.range(100).select(F.col("id").alias("k"), F.col("id").alias("v"))
-    table.replace(batch, 0)
-    # What a stopped write leaves: part of the rows, and no entry among the finished.
-    half = batch.limit(30).withColumn("batch_id", F.lit(0).cast("long"))
-    half.write.parquet(f"{table._snapshots}/batch_id=1", mode="overwrite")
-    assert table.current(spark).count() == 100
-    table.replace(batch.limit(1), 1)
-    assert table._latest_snapshot(spark, None) == 1
-    assert table.current(spark).count() == 100
-
-
 def test_empty_ids_count_in_estimates(spark):
     ids = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "id string")
     assert ids.agg(approx_distinct("id")).first()[0] == 3

@@ -10,7 +10,7 @@ from reviewlens.plans import categories, ingest, preparation, reply_strategy
 from reviewlens.plans.inputs import Inputs
 from reviewlens.sources.schemas import RAW_BUSINESS_SCHEMA, RAW_REVIEW_SCHEMA
 from reviewlens.streaming import jobs
-from reviewlens.streaming.tables import ReplacingTable
+from reviewlens.streaming.tables import YearTable
 from tests.helpers import assert_same_rows, spark_rows, sql_rows
 
 
@@ -99,13 +99,28 @@ def test_shard_ingest_stream(spark, sf001, tmp_folder):
     )
 
 
-def test_replaced_batch_is_idempotent(spark, tmp_folder):
-    table = ReplacingTable(tmp_folder + "/t", ["k"], spark.createDataFrame([], "k string, v long").schema)
-    table.replace(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
-    table.replace(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
-    table.replace(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
-    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 2), ("b", 1)]
-    assert sorted(tuple(r) for r in table.current(spark, 0).collect()) == [("a", 1), ("b", 1)]
+def test_retried_batches_replace_their_own_rows(spark, tmp_folder):
+    table = YearTable(tmp_folder + "/t", spark.createDataFrame([], "k string, year int, v long").schema)
+
+    def rows(*values):
+        return spark.createDataFrame(values, table.schema)
+
+    def now(batch=None, years=None):
+        return sorted(tuple(r) for r in table.current(spark, batch, years).collect())
+
+    assert now() == []
+    first = [("a", 2020, 1), ("a", 2021, 1), ("b", 2020, 1)]
+    assert sorted(table.merge(rows(*first), "k", 0)) == [2020, 2021]
+    # An attempt that stops after its first files leaves nothing that a reader meets.
+    rows(("x", 2020, 9)).write.partitionBy("year").parquet(f"{table.path}/rows/batch_id=1")
+    assert now() == first
+    for _ in range(2):
+        assert table.merge(rows(("a", 2020, 2)), "k", 1) == [2020]
+    assert now() == [("a", 2020, 2), ("a", 2021, 1), ("b", 2020, 1)]
+    assert now(0) == first
+    assert now(years=[2021]) == [("a", 2021, 1)]
+    table.replace(rows(("c", 2021, 3)), 2)
+    assert now() == [("a", 2020, 2), ("b", 2020, 1), ("c", 2021, 3)]
 
 
 def test_streams_over_an_empty_source(spark, tmp_folder):
@@ -118,57 +133,16 @@ def test_streams_over_an_empty_source(spark, tmp_folder):
     assert jobs.quarantined_shard_lines(spark, tmp_folder + "/lines").count() == 0
 
 
-def test_replacing_table_snapshots_keep_reads_bounded(spark, tmp_folder):
-    schema = spark.createDataFrame([], "k string, v long").schema
-    table = ReplacingTable(tmp_folder + "/snap", ["k"], schema, snapshot_every=3)
+def test_only_the_newest_files_of_a_year_are_opened(spark, tmp_folder):
+    table = YearTable(tmp_folder + "/years", spark.createDataFrame([], "k string, year int, v long").schema)
     expected = {}
-    for batch in range(8):
-        rows = [(f"k{batch % 4}", batch), (f"k{(batch * 3) % 5}", 10 * batch)]
-        rows = list(dict(rows).items())
-        for k, v in rows:
-            expected[k] = v
-        table.replace(spark.createDataFrame(rows, "k string, v long"), batch)
-        assert dict(tuple(r) for r in table.current(spark).collect()) == expected
-    assert table._latest_snapshot(spark, None) == 5
-    as_of_3 = dict(tuple(r) for r in table.current(spark, 3).collect())
-    replay = {}
-    for batch in range(4):
-        replay.update(dict([(f"k{batch % 4}", batch), (f"k{(batch * 3) % 5}", 10 * batch)]))
-    assert as_of_3 == replay
-    plan = table.current(spark)._jdf.queryExecution().executedPlan().toString()
-    assert "batch_id" in plan
-
-
-def test_retry_after_an_interrupted_snapshot_keeps_all_rows(spark, tmp_folder):
-    schema = spark.createDataFrame([], "k long, v long").schema
-    table = ReplacingTable(tmp_folder + "/stopped", ["k"], schema, snapshot_every=2)
-    table.replace(spark.range(100).selectExpr("id AS k", "0L AS v"), 0)
-    batch = spark.range(10).selectExpr("id AS k", "1L AS v")
-    table.replace(batch, 1)
-    expected = {k: int(k < 10) for k in range(100)}
-    assert dict(tuple(r) for r in table.current(spark).collect()) == expected
-    # A snapshot that a stopped attempt left half written: few rows, and not listed.
-    table.replace(batch, 2)
-    spark.range(3).selectExpr("id AS k", "7L AS v").write.parquet(f"{table.path}/snapshots/batch_id=3")
-    assert dict(tuple(r) for r in table.current(spark).collect()) == expected
-    table.replace(batch, 3)
-    assert table._latest_snapshot(spark, None) == 3
-    assert dict(tuple(r) for r in table.current(spark).collect()) == expected
-
-
-def test_a_batch_reads_only_the_years_it_touched(spark, tmp_folder):
-    table = jobs.metrics_table(tmp_folder + "/years")
-    rows = spark.range(60).selectExpr(
-        "CAST(id AS string) AS gmap_id", "CAST(2015 + id % 6 AS int) AS year", "1D AS avg_rating",
-        "0D AS response_rate", "CAST(null AS double) AS avg_response_hours", "'x' AS response_strategy",
-    )
-    table.replace(rows, 0)
-    touched = jobs._touched_years(table, spark, rows.where("year = 2017"), 0)
-    assert {(r.year, r.gmap_id) for r in touched.collect()} == {(2017, str(i)) for i in range(2, 60, 6)}
-    assert {path.split("year=")[1][:4] for path in touched.inputFiles()} >= {"2017"}
-    plan = touched._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "PartitionFilters" in line]
-    assert scans and all("(year#" in s and "= 2017)" in s for s in scans)
+    for batch in range(6):
+        rows = [(f"k{batch % 4}", 2015 + batch % 3, batch), ("k9", 2020, 10 * batch)]
+        expected |= {r[:2]: r[2] for r in rows}
+        table.merge(spark.createDataFrame(rows, table.schema), "k", batch)
+        assert {(k, y): v for k, y, v in table.current(spark).collect()} == expected
+    opened = {path.split("/rows/")[1].rsplit("/", 1)[0] for path in table.current(spark).inputFiles()}
+    assert opened == {"batch_id=3/year=2015", "batch_id=4/year=2016", "batch_id=5/year=2017", "batch_id=5/year=2020"}
 
 
 def test_stream_job_resumes_with_a_fixed_root(spark, sf0001, tmp_folder):
