@@ -22,6 +22,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 
 from reviewlens.llm.quality import fit_logistic
 from reviewlens.llm.text import cuts, utf8
+from reviewlens.sources.storage import written
 from reviewlens.sources.tables import read_table
 
 #: Characters of an n-gram, and the Kneser-Ney discount.
@@ -156,6 +157,8 @@ class Identifier:
 
     def margins(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best language, lead over the second in log-probability, and length of each text."""
+        if not self.models.languages:
+            return np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         entropy, size = self.models.cross_entropies(texts)
         if entropy.shape[1] < 2:
             return np.zeros(len(texts), np.int64), np.sqrt(size), size
@@ -165,7 +168,8 @@ class Identifier:
     def predict(self, text: Column) -> Column:
         """Struct of ``language``, ``score`` (probability that it is right) and ``accepted``.
 
-        A null text, or one without a letter, is undetermined with a score of 0.
+        A null text, or one without a letter, is undetermined with a score of 0, and so are
+        all if no language was learned.
         """
 
         def identify(texts: pa.Array) -> pa.Array:
@@ -197,15 +201,24 @@ def learn_languages(labelled: DataFrame) -> Identifier:
     """Fit and calibrate models on rows of ``text`` and ``language``.
 
     Takes LEARN_TEXTS and CALIBRATE_TEXTS whole texts of each language, chosen by hash;
-    rows with a null are ignored.
+    rows with a null are ignored and copies of a text count once. Without any labelled
+    text, no language is learned. Texts are chosen by their hashes alone, so that only
+    the chosen ones leave the tasks that read them.
     """
-    chosen = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
-    sample = (
-        labelled.select("language", "text")
-        .where("language IS NOT NULL AND text IS NOT NULL")
-        .withColumn("nth", F.row_number().over(chosen))
+    hashed = labelled.where("language IS NOT NULL AND text IS NOT NULL").select(
+        "language", "text", F.xxhash64("text").alias("hash")
+    )
+    chosen = (
+        hashed.select("language", "hash")
+        .distinct()
+        .withColumn("nth", F.row_number().over(Window.partitionBy("language").orderBy("hash")))
         .where(F.col("nth") <= LEARN_TEXTS + CALIBRATE_TEXTS)
-        .persist()
+    )
+    sample = written(
+        hashed.join(written(chosen, "language-choice"), ["language", "hash"])
+        .groupBy("language", "nth")
+        .agg(F.min("text").alias("text")),
+        "language-sample",
     )
     # Every third text calibrates, so that few labels are shared out as well.
     learn, calibrate = sample.where("nth % 3 > 0"), sample.where("nth % 3 = 0")
@@ -224,10 +237,9 @@ def learn_languages(labelled: DataFrame) -> Identifier:
         mine = mine[np.argsort(gram[mine])]
         counts[name] = gram[mine], times[mine]
     if not counts:
-        raise ValueError("no labelled text to learn a language from")
+        return Identifier(LanguageModels([], [], [], [], []), 1.0, 0.0)
     fresh = Identifier(fit_models(counts), 1.0, 0.0)
     tests = calibrate.select("language", "text").collect()
-    sample.unpersist()
     if not tests:
         return fresh
     best, lead, size = fresh.margins([r["text"] for r in tests])

@@ -116,6 +116,67 @@ def test_character_models_sum_to_one():
     assert np.allclose(total, 1, atol=1e-6)
 
 
+def plain_probability(counts, gram):
+    """Interpolated Kneser-Ney, straight from its definition; ``counts`` has a table for each order."""
+    if not gram:
+        return 2.0**-16
+    after = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+    lower = plain_probability(counts, gram[1:])
+    if not after:
+        return lower
+    own = max(after.get(gram, 0) - language.DISCOUNT, 0)
+    return (own + language.DISCOUNT * len(after) * lower) / sum(after.values())
+
+
+def test_character_models_match_their_definition():
+    corpus = {"x": ["abab ba", "aab cab"], "y": ["bcb", "cc ab"]}
+    counts = {n: np.unique(language.grams(t)[0], return_counts=True) for n, t in corpus.items()}
+    seen = ["abab", "ab b", "zzab", "cabz", "cca", "q"]
+    found = np.exp(language.fit_models(counts).log_probabilities(language.grams(seen)[0]))
+    row = 0
+    for text in seen:
+        text = "   " + text
+        for end in range(4, len(text) + 1):
+            for column, name in enumerate(("x", "y")):
+                tables = {4: Counter(p[i : i + 4] for t in corpus[name] for p in ["   " + t] for i in range(len(t)))}
+                for order in (3, 2, 1):
+                    tables[order] = Counter(g[1:] for g in tables[order + 1])
+                assert math.isclose(found[row, column], plain_probability(tables, text[end - 4 : end]), rel_tol=1e-9)
+            row += 1
+    assert row == len(found)
+
+
+def test_languages_without_anything_to_learn(spark):
+    unlabelled = documents(spark).select("text", F.lit(None).cast("string").alias("language"))
+    for table in (unlabelled, unlabelled.limit(0)):
+        identifier = language.learn_languages(table)
+        rows = unlabelled.select(identifier.predict(F.col("text")).alias("found")).collect()
+        assert {(r["found"]["language"], r["found"]["score"]) for r in rows} == {(language.UNDETERMINED, 0.0)}
+        assert unlabelled.limit(0).select(identifier.predict(F.col("text"))).collect() == []
+
+
+def test_copies_do_not_fill_the_sample(spark):
+    rows = [("ab ba " * 5, "x")] * 2000 + [("cd dc " * 5, "x"), ("ef fe " * 5, "y")]
+    identifier = language.learn_languages(spark.createDataFrame(rows, "text string, language string"))
+    found = spark.createDataFrame([("cd dc",), ("ef",)], "text string").select(identifier.predict(F.col("text")).alias("f"))
+    assert [r["f"]["language"] for r in found.collect()] == ["x", "y"]
+
+
+def test_empty_tables(spark):
+    none = documents(spark).limit(0)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    ranks = bpe.read_rank_file()
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    for result in (
+        lm_score.backoff_scores(none),
+        packing.pack_documents(none),
+        quality.judge_quality(none, labels),
+        none.select(bpe.decode_tokens(bpe.encode_text(F.col("text"), ranks), ranks)),
+        warc.read_archives(warc.write_archives(pages, run_folder(spark, "archive-test"))),
+    ):
+        assert result.collect() == []
+
+
 def test_languages_on_held_out_texts(spark, sf001):
     rows = language.languages_job(spark, sf001).join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id"
