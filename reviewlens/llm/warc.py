@@ -1,17 +1,23 @@
 """Web archives: WARC records packaged in ZIP files, and a reader that extracts nothing.
 
-An archive stores, uncompressed, a file of gzipped WARC records and an index of their
-places. The reader finds both through the ZIP directory, ZIP64 included, and then reads
-the byte range of each record. Payloads that equal another page's are not stored again:
-such a page has a revisit record that names the page with the payload.
+An archive stores files of gzipped WARC records under ``archive/`` and indexes of their
+places under ``indexes/``, as web archive collections do. The reader finds them through the
+ZIP directory, ZIP64 included, and then reads the byte range of each record. It also reads
+archives that other programs have made. Payloads that equal another page's are not stored
+again: such a page has a revisit record that names the page with the payload.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
+import json
+import re
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
@@ -31,7 +37,9 @@ REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 16 << 20
 READ_BYTES = 4 << 20
 
-RECORDS_MEMBER, INDEX_MEMBER = "archive/records.warc.gz", "indexes/index.txt"
+RECORDS, INDEXES = "archive/", "indexes/"
+#: Bytes asked for at once where no index says how long a record is.
+SEARCH_BYTES = 64 << 10
 _RECORDS = (
     "page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
     "refers_to long, payload binary"
@@ -43,6 +51,10 @@ def _lines(*lines: str) -> bytes:
     return ("\r\n".join(lines) + "\r\n\r\n").encode()
 
 
+def one_line(url: str | None) -> str:
+    return "".join((url or "").splitlines())
+
+
 def record(page: dict, date: str) -> bytes:
     """One gzipped WARC record of a page."""
     payload = (page["html"] or "").encode()
@@ -50,12 +62,11 @@ def record(page: dict, date: str) -> bytes:
         "HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {len(payload)}"
     )
     revisit = page["refers_to"] is not None
-    url = "".join((page["url"] or "").splitlines())
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
         f"WARC-Record-ID: <{_URN}{'' if page['page_id'] is None else page['page_id']}>",
-        f"WARC-Target-URI: {url}",
+        f"WARC-Target-URI: {one_line(page['url'])}",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{page['payload_digest']}",
         "Content-Type: application/http; msgtype=response",
@@ -70,26 +81,27 @@ def record(page: dict, date: str) -> bytes:
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     """Write archives; only those of a finished task are ever listed."""
-    records: list[bytes] = []
+    records: list[tuple[str, bytes]] = []
 
     def archive() -> pa.RecordBatch:
         path = f"{folder}/{uuid.uuid4().hex}.zip"
         store, place = fs.FileSystem.from_uri(path)
         store.create_dir(place.rpartition("/")[0])
         at, index = 0, []
-        for r in records:
-            index.append(f"{at} {len(r)}\n")
+        for url, r in records:
+            place_of = {"url": url, "filename": "data.warc.gz", "offset": str(at), "length": str(len(r))}
+            index.append(f"{url or '-'} {re.sub('[^0-9]', '', date)} {json.dumps(place_of)}\n")
             at += len(r)
         with store.open_output_stream(place, compression=None) as out, zipfile.ZipFile(out, "w") as z:
-            z.writestr(RECORDS_MEMBER, b"".join(records))
-            z.writestr(INDEX_MEMBER, "".join(index))
+            z.writestr(f"{RECORDS}data.warc.gz", b"".join(r for _, r in records))
+            z.writestr(f"{INDEXES}index.cdxj", "".join(sorted(index)))
         return pa.RecordBatch.from_pydict({"path": [path], "records": [len(index)]})
 
     size = 0
     for batch in blocks(batches, "html"):
         for page in batch.to_pylist():
-            records.append(record(page, date))
-            size += len(records[-1])
+            records.append((one_line(page["url"]), record(page, date)))
+            size += len(records[-1][1])
             if size >= ARCHIVE_BYTES:
                 yield archive()
                 records.clear()
@@ -142,45 +154,98 @@ def member_range(file: pa.NativeFile, member: tuple[int, int]) -> tuple[int, int
     return member[0] + 30 + name + extra, member[1]
 
 
-def parse_record(raw: bytes) -> dict:
-    """The page behind one gzipped WARC record."""
+def _named(head: bytes) -> dict[str, str]:
+    """Fields below the first line of a header, by lower-case name."""
+    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in pairs}
+
+
+def parse_record(raw: bytes) -> dict | None:
+    """The page behind one gzipped WARC record, or None if it holds no page."""
     head, _, rest = gzip.decompress(raw).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    sizes = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
+    fields = _named(head)
+    if fields["warc-type"] not in ("response", "revisit"):
+        return None
+    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    revisit, size = fields["warc-type"] == "revisit", _named(http).get("content-length")
 
     def page(name: str) -> int | None:
-        number = fields.get(name, "").strip("<>").removeprefix(_URN)
-        return int(number) if number else None
-
-    revisit = fields["WARC-Type"] == "revisit"
+        number = fields.get(name, "").strip("<>")
+        return int(number.removeprefix(_URN)) if number.removeprefix(_URN) and number.startswith(_URN) else None
+
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if not revisit:
+        digest = hashlib.sha1(payload).hexdigest()
+    elif len(digest) == 32:  # in base 32, as many programs write it
+        digest = base64.b32decode(digest).hex()
     return {
-        "page_id": page("WARC-Record-ID"),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "payload_bytes": int(sizes["Content-Length"]),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "refers_to": page("WARC-Refers-To"),
+        "page_id": page("warc-record-id"),
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
+        "payload_bytes": len(payload) if not revisit else int(size) if size else None,
+        "payload_digest": digest or None,
+        "refers_to": page("warc-refers-to"),
         "payload": None if revisit else payload,
     }
 
 
+def _searched(file: pa.NativeFile, first: int, size: int) -> Iterator[tuple[int, int]]:
+    """Start and length of each gzipped record of a file, by unpacking one after the other."""
+    at = read = 0
+    rest = b""
+    while at < size:
+        unpacked, length = zlib.decompressobj(31), 0
+        while not unpacked.eof:
+            if not rest:
+                rest = _at(file, first + read, min(SEARCH_BYTES, size - read))
+                read += len(rest)
+                if not rest:
+                    raise ValueError("a record of the archive is cut off")
+            given = len(rest)
+            unpacked.decompress(rest)
+            rest = unpacked.unused_data
+            length += given - len(rest)
+        yield at, length
+        at += length
+
+
+def record_places(file: pa.NativeFile) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Of each file of records, its first byte and the start and length of every record.
+
+    They come from the indexes, unless these leave out part of the file.
+    """
+    found, listed = members(file), {}
+    for name in found:
+        if name.startswith(INDEXES):
+            index = _at(file, *member_range(file, found[name]))
+            for line in (gzip.decompress(index) if name.endswith(".gz") else index).decode().splitlines():
+                entry = json.loads(line[line.index("{") :]) if "{" in line else {}
+                if {"filename", "offset", "length"} <= entry.keys():
+                    places = listed.setdefault(entry["filename"].rpartition("/")[2], set())
+                    places.add((int(entry["offset"]), int(entry["length"])))
+    for name in found:
+        if name.startswith(RECORDS) and name.endswith(".warc.gz"):
+            first, size = member_range(file, found[name])
+            places = sorted(listed.get(name.rpartition("/")[2], ()))
+            ends = [0, *(a + n for a, n in places)]
+            if [a for a, _ in places] + [size] != ends:
+                places = list(_searched(file, first, size))
+            yield first, places
+
+
 def _read(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for path in (p for batch in batches for p in batch.column("path").to_pylist()):
         store, place = fs.FileSystem.from_uri(path)
         with store.open_input_file(place) as file:
-            found = members(file)
-            index = _at(file, *member_range(file, found[INDEX_MEMBER])).decode().splitlines()
-            places = [tuple(map(int, line.split())) for line in index]
-            first, _ = member_range(file, found[RECORDS_MEMBER])
-            while places:  # records that lie together are read in one range
-                begin, n = places[0][0], 1
-                while n < len(places) and sum(places[n]) - begin <= READ_BYTES:
-                    n += 1
-                raw = _at(file, first + begin, sum(places[n - 1]) - begin)
-                pages = [parse_record(raw[a - begin : a - begin + size]) for a, size in places[:n]]
-                yield pa.RecordBatch.from_pylist(pages, schema)
-                places = places[n:]
+            for first, places in record_places(file):
+                while places:  # records that lie together are read in one range
+                    begin, n = places[0][0], 1
+                    while n < len(places) and sum(places[n]) - begin <= READ_BYTES:
+                        n += 1
+                    raw = _at(file, first + begin, sum(places[n - 1]) - begin)
+                    pages = [parse_record(raw[a - begin : a - begin + size]) for a, size in places[:n]]
+                    yield pa.RecordBatch.from_pylist([p for p in pages if p], schema)
+                    places = places[n:]
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -217,7 +282,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of the archives at ``path``; a revisit has no payload."""
+    """One row per page record of the archives at ``path``; a revisit has no payload.
+
+    All files of records and all indexes that an archive stores without compression of its
+    own are read. Records by other programs have no ``page_id`` and name no page that
+    they revisit.
+    """
     schema = pa.schema(
         [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string())]
         + [("payload_bytes", pa.int64()), ("payload_digest", pa.string())]

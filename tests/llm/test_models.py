@@ -1,8 +1,10 @@
 """Tokens, packing, archives, scores and verdicts on small tables."""
 
 import base64
+import gzip
 import hashlib
 import io
+import json
 import math
 import os
 import random
@@ -72,6 +74,31 @@ def test_archives_round_trip(spark):
         assert i == 1 or bytes(rows[i]["payload"]) == raw
 
 
+def test_archives_of_other_programs(spark, tmp_folder):
+    """Two files of records, of which only one is in the index."""
+
+    def packed(kind, payload, digest="sha1:" + "A" * 32):
+        http = b"HTTP/1.1 200 OK\r\nServer: made up\r\n\r\n" + payload
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id: <urn:uuid:1-2>\r\nWARC-Payload-Digest: {digest}\r\n"
+        return gzip.compress(f"{head}Content-Length: {len(http)}\r\n\r\n".encode() + http + b"\r\n\r\n")
+
+    first = [packed("warcinfo", b""), packed("response", b"one"), packed("revisit", b"")]
+    second = [packed("response", os.urandom(200_000)), packed("response", b"two")]
+    places = [{"filename": "a.warc.gz", "offset": str(sum(map(len, first[:i]))), "length": str(len(r))} for i, r in enumerate(first)]
+    index = "".join(f"com,example)/ 2020 {json.dumps(p)}\n" for p in places)
+    with zipfile.ZipFile(f"{tmp_folder}/other.zip", "w") as z:
+        z.writestr("archive/a.warc.gz", b"".join(first))
+        z.writestr("archive/b.warc.gz", b"".join(second))
+        z.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()))
+        z.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+    rows = warc.read_archives(spark.createDataFrame([(f"{tmp_folder}/other.zip",)], "path string")).collect()
+    assert sorted((r["record_type"], r["payload_bytes"]) for r in rows) == [
+        ("response", 3), ("response", 3), ("response", 200_000), ("revisit", None),
+    ]
+    assert {bytes(r["payload"]) for r in rows if r["payload_bytes"] == 3} == {b"one", b"two"}
+    assert [r["payload_digest"] for r in rows if r["record_type"] == "revisit"] == ["0" * 40]
+
+
 def test_zip64_directory():
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as z:
