@@ -1,8 +1,8 @@
 """Scoring documents by a Stupid Backoff bigram model of the corpus they belong to.
 
 A word's score is its relative frequency after its predecessor, or a discounted frequency
-of the word alone if the pair is seen once only. Every word and every pair has a count of
-its own. Words that make up a fixed share of the corpus are few, however large it is, and
+of the word alone if no other document has the pair. What a document says itself does not
+vouch for it. Every word and every pair has a count of its own. Words that make up a fixed share of the corpus are few, however large it is, and
 are numbered and looked up directly. Each document's pairs are shuffled once: by their
 rarer word, where they are counted and meet that word's count, or as a pair of numbers. A
 pair of two rarer words goes to both, as only its count tells whose frequency is needed.
@@ -24,8 +24,6 @@ from reviewlens.sources.tables import read_table
 
 #: A word is numbered if it is at least this share of all words.
 SHARES = 1 << 18
-#: Pairs seen less often say nothing beyond the text that is being scored.
-FEWEST = 2
 BACKOFF = 0.4
 
 #: The start of a text, as a predecessor; the numbers of words follow.
@@ -93,7 +91,7 @@ def backoff_scores(
     """One row per document id with words: ``n_words``, ``log_score`` and ``mean_log_score``.
 
     Scores are natural logarithms. Documents without an id or without words have no row.
-    Rows that repeat an id are scored together, as one document.
+    Rows that repeat an id are documents of their own, whose scores are added up.
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "word-counts")
     texts = documents.select(
@@ -118,12 +116,13 @@ def backoff_scores(
         partial(_pairs, numbered=np.array([w for w, _ in entries], np.int64)),
         "id long, place long, other long, times long",
     )
-    again = F.col("together") >= FEWEST
-    # The word whose frequency counts, if it has a number: the one before if the pair is seen again.
+    elsewhere = F.col("together") - F.col("times")
+    again = elsewhere > 0
+    # The word whose frequency counts, if it has a number: the one before if others have the pair.
     number = F.expr(
-        f"""CASE WHEN place >= 0 THEN IF(together >= {FEWEST}, place div {size}, place % {size})
-        WHEN other >= {size} THEN IF(together >= {FEWEST}, other - {size}, NULL)
-        WHEN other >= 0 THEN IF(together >= {FEWEST}, NULL, other) END"""
+        f"""CASE WHEN place >= 0 THEN IF(together > times, place div {size}, place % {size})
+        WHEN other >= {size} THEN IF(together > times, other - {size}, NULL)
+        WHEN other >= 0 THEN IF(together > times, NULL, other) END"""
     )
     seen = F.coalesce("number_times", "place_times")
     return (
@@ -137,7 +136,7 @@ def backoff_scores(
         )
         .withColumn("number", number)
         .join(F.broadcast(numbers), "number", "left")
-        .withColumn("score", F.when(again, F.log(F.col("together") / seen)).otherwise(F.log(BACKOFF * seen / total)))
+        .withColumn("score", F.when(again, F.log(elsewhere / seen)).otherwise(F.log(BACKOFF * seen / total)))
         .groupBy("id")
         .agg(F.sum("times").alias("n_words"), F.sum(F.col("times") * F.col("score")).alias("log_score"))
         .withColumn("mean_log_score", F.col("log_score") / F.col("n_words"))

@@ -124,15 +124,16 @@ def test_backoff_scores(spark, made):
     pairs = Counter(p for words in texts.values() for p in zip(words, words[1:]))
     total = sum(single.values()) - single["<start>"]
 
-    def score(pair):
-        if pairs[pair] >= 2:
-            return math.log(pairs[pair] / single[pair[0]])
+    def score(pair, own):
+        if pairs[pair] > own:
+            return math.log((pairs[pair] - own) / single[pair[0]])
         return math.log(0.4 * single[pair[1]] / total)
 
     rows = {r["doc_id"]: r["log_score"] for r in lm_score.backoff_scores(documents(spark, made())).collect()}
     assert rows.keys() == texts.keys()
     for i, words in texts.items():
-        assert math.isclose(rows[i], sum(map(score, zip(words, words[1:]))), rel_tol=1e-9)
+        own = Counter(zip(words, words[1:]))
+        assert math.isclose(rows[i], sum(n * score(pair, n) for pair, n in own.items()), rel_tol=1e-9)
 
 
 def test_character_models_sum_to_one():
