@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import audience, graphs, levels, opening, places, predictions, waiting
+from reviewlens.operators import audience, graphs, levels, opening, overviews, places, predictions, waiting
 from reviewlens.operators.enrich import listing_states
 from reviewlens.plans import reference_sql
 from reviewlens.plans.inputs import Inputs
@@ -42,6 +42,22 @@ def predicted_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.predicted_ratings(Inputs(spark, data_dir).reviews())
 
 
+def review_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overviews.review_bursts(Inputs(spark, data_dir).reviews())
+
+
+def reply_delay_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return overviews.reply_delay_percentiles(
+        inputs.reviews(), listing_states(inputs.businesses(), inputs.states(), dedupe=True)
+    )
+
+
+def rating_subtotals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return overviews.rating_subtotals(inputs.reviews(), inputs.businesses(), inputs.states())
+
+
 # What the jobs return, as reference SQL over the input tables (see reference_sql).
 REPLY_TIME_CURVES_SQL = f"""
 WITH studied AS (
@@ -103,3 +119,26 @@ reached AS (
     SELECT r.gmap_id, p.b FROM reached r JOIN pairs p ON p.a = r.other
 )
 SELECT gmap_id, min(other) AS place_id, count(DISTINCT other) AS n_ids FROM reached GROUP BY gmap_id"""
+
+
+REVIEW_BURSTS_SQL = f"""
+WITH {reference_sql.RATED_STUDIED},
+steps AS (
+    SELECT gmap_id, time, rating, coalesce(time - lag(time) OVER w > 86400000, true) AS starts
+    FROM rated WHERE NOT isnan(rating) WINDOW w AS (PARTITION BY gmap_id ORDER BY time)
+),
+runs AS (
+    SELECT *, sum(starts::INTEGER) OVER (PARTITION BY gmap_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS run FROM steps
+)
+SELECT gmap_id, min(time) AS start_time, max(time) AS end_time, count(*) AS n_reviews, avg(rating) AS avg_rating
+FROM runs GROUP BY gmap_id, run HAVING count(*) >= 5"""
+
+RATING_SUBTOTALS_SQL = f"""
+WITH {reference_sql.RATED_STUDIED},
+yearly AS (SELECT gmap_id, year, avg(rating) AS avg_rating FROM rated GROUP BY gmap_id, year),
+listed AS (
+    SELECT DISTINCT gmap_id, {reference_sql.STATE} AS state, repeat('*', length(price)) AS price
+    FROM businesses WHERE price IS NOT NULL
+)
+SELECT state, price, year, count(*) AS n_business_years, avg(avg_rating) AS avg_rating
+FROM yearly JOIN listed USING (gmap_id) GROUP BY CUBE (state, price, year)"""

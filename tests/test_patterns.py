@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.operators import graphs, levels, opening, places
+from reviewlens.operators import graphs, levels, opening, overviews, places
 from reviewlens.operators.enrich import business_states
+from reviewlens.operators.prepare import studied_rated_reviews
 from reviewlens.plans import ingest, patterns
 from reviewlens.plans.inputs import Inputs
 from tests.helpers import assert_matches_sql, folder_or_skip
@@ -19,6 +20,8 @@ CASES = [
     (patterns.reply_time_curves_job, patterns.REPLY_TIME_CURVES_SQL),
     (patterns.shared_reviewer_businesses_job, patterns.SHARED_REVIEWER_BUSINESSES_SQL),
     (patterns.same_place_businesses_job, patterns.SAME_PLACE_BUSINESSES_SQL),
+    (patterns.review_bursts_job, patterns.REVIEW_BURSTS_SQL),
+    (patterns.rating_subtotals_job, patterns.RATING_SUBTOTALS_SQL),
 ]
 
 
@@ -184,3 +187,21 @@ def test_refresh_changes_are_the_difference_of_both_versions(spark, sf0001):
     assert found.keys() == expected.keys() and {s for s, *_ in found.values()} >= {"new", "changed"}
     for key, (status, *ratings) in found.items():
         assert status == expected[key][0] and ratings == pytest.approx(list(expected[key][1:]), nan_ok=True)
+
+
+def test_delay_percentiles_are_near_the_true_ones(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    states = defaultdict(set)
+    for r in business_states(inputs.businesses(), inputs.states()).collect():
+        states[r["gmap_id"]].add(r["state"])
+    delays = defaultdict(list)
+    for r in studied_rated_reviews(inputs.reviews()).where("reply_s IS NOT NULL").collect():
+        for state in states[r["gmap_id"]]:
+            delays[r["year"], state].append(max(r["reply_s"] - r["time_s"], 0) / 3600)
+    rows = patterns.reply_delay_percentiles_job(spark, sf001).collect()
+    assert {(r["year"], r["state"]): r["n_replies"] for r in rows} == {k: len(v) for k, v in delays.items()}
+    for r in rows:
+        known = np.sort(delays[r["year"], r["state"]])
+        for name, share in overviews.REPLY_SHARES.items():
+            low, high = (np.searchsorted(known, r[name], side) / len(known) for side in ("left", "right"))
+            assert low - 0.03 <= share <= high + 0.03
