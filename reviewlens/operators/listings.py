@@ -18,7 +18,7 @@ BITS_PER_LEVEL = 3
 SEARCH_LEVELS = 5
 
 
-def _row_digest(columns: dict[str, Column]) -> Column:
+def row_digest(columns: dict[str, Column]) -> Column:
     """A digest that tells rows apart, nulls and empty values included."""
     return F.md5(F.to_json(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
@@ -32,7 +32,7 @@ def current_business_listings(businesses: DataFrame) -> DataFrame:
     """
     values = {c: F.col(c) for c in BUSINESS_COLUMNS}
     values["MISC"] = F.array_sort(F.map_entries("MISC"))
-    newest = F.struct(F.col("num_of_reviews"), _row_digest(values))
+    newest = F.struct(F.col("num_of_reviews"), row_digest(values))
     return (
         businesses.where(F.col("gmap_id").isNotNull())
         .groupBy(F.col("gmap_id").alias("id"))
@@ -52,7 +52,7 @@ def review_completeness(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     values["rating"] = F.col("rating") + F.lit(0.0)
     found = (
         reviews.where(F.col("gmap_id").isNotNull())
-        .select("gmap_id", _row_digest(values).alias("digest"))
+        .select("gmap_id", row_digest(values).alias("digest"))
         .distinct()
         .groupBy("gmap_id")
         .agg(F.count(F.lit(1)).alias("n_reviews"))

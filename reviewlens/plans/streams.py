@@ -71,3 +71,29 @@ def stream_review_shard_ingest_job(
     return jobs.stream_review_shard_ingest(
         spark, stream_source(data_dir, "review_lines"), root or run_folder(spark, "stream_shard_ingest")
     )
+
+
+def stream_poor_review_alerts_job(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    return jobs.stream_poor_review_alerts(
+        spark, stream_source(data_dir, "reviews"), root or run_folder(spark, "stream_alerts")
+    )
+
+
+# The alerts that stand after all reviews, as reference SQL over the input tables.
+POOR_REVIEW_ALERTS_SQL = """
+WITH seen AS (
+    SELECT DISTINCT user_id, name, time, rating, text, pics, resp, gmap_id FROM reviews
+    WHERE gmap_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND time > 1420070400000
+),
+steps AS (
+    SELECT gmap_id, time, rating, row_number() OVER w AS nth,
+           coalesce(rating <= 2 AND lag(rating) OVER w <= 2 AND time - lag(time) OVER w <= 2592000000, false) AS goes_on
+    FROM seen WINDOW w AS (PARTITION BY gmap_id ORDER BY time, rating)
+),
+runs AS (
+    SELECT *, sum((NOT goes_on)::INTEGER) OVER (PARTITION BY gmap_id ORDER BY nth) AS run FROM steps
+)
+SELECT gmap_id, min(time) AS start_time, max(time) AS end_time, count(*) AS n_reviews, avg(rating) AS avg_rating
+FROM runs WHERE rating <= 2 GROUP BY gmap_id, run HAVING count(*) >= 3"""

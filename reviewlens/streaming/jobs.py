@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.operators.alerts import alert_reviews, poor_review_alerts
 from reviewlens.operators.enrich import (
     attach_categories,
     attach_states,
@@ -73,6 +74,17 @@ CATEGORY_SCHEMA = T.StructType(
 )
 
 
+ALERTS_SCHEMA = T.StructType(
+    [
+        T.StructField("gmap_id", T.StringType()),
+        T.StructField("start_time", T.LongType()),
+        T.StructField("end_time", T.LongType()),
+        T.StructField("n_reviews", T.LongType()),
+        T.StructField("avg_rating", T.DoubleType()),
+    ]
+)
+
+
 def review_stream(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -186,6 +198,39 @@ def stream_category_suggestions(
     return result.current(spark)
 
 
+def stream_poor_review_alerts(
+    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the table of runs of poor reviews current as reviews arrive.
+
+    A late review may extend, join or split old alerts, so the few fields that alerts need
+    are kept of every review. A micro-batch works out the alerts of its own businesses
+    anew and takes over those of all others. Alerts are few, so each batch writes them
+    whole, and readers open the newest file only.
+    """
+    reviews, alerts = f"{root}/reviews", f"{root}/alerts"
+    kept = T.StructType(
+        [T.StructField("gmap_id", T.StringType()), T.StructField("time", T.LongType())]
+        + [T.StructField("rating", T.DoubleType()), T.StructField("digest", T.StringType())]
+        + [T.StructField(BATCH_COLUMN, T.LongType())]
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        write_batch_partition(alert_reviews(batch), reviews, batch_id)
+        seen = read_or_empty(session, kept, reviews).where(F.col(BATCH_COLUMN) <= batch_id)
+        touched = seen.where(F.col(BATCH_COLUMN) == batch_id).select("gmap_id").distinct()
+        current = poor_review_alerts(seen.join(touched, "gmap_id", "left_semi"))
+        before = read_or_empty(session, ALERTS_SCHEMA, f"{alerts}/{BATCH_COLUMN}={batch_id - 1}")
+        others = before.join(touched, "gmap_id", "left_anti")
+        # Without any alert there is no file, which reads as an empty table.
+        write_batch_partition(current.select(*ALERTS_SCHEMA.fieldNames()).unionByName(others), alerts, batch_id)
+
+    _run_available(review_stream(spark, source, max_files_per_trigger), root, process)
+    last = read_or_empty(spark, kept, reviews).agg(F.max(BATCH_COLUMN)).first()[0]
+    return read_or_empty(spark, ALERTS_SCHEMA, f"{alerts}/{BATCH_COLUMN}={last}")
+
+
 def stream_prepare_reviews(
     spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

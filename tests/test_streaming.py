@@ -6,7 +6,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from reviewlens.plans import categories, ingest, preparation, reply_strategy
+from reviewlens.operators.alerts import alert_reviews, poor_review_alerts
+from reviewlens.plans import categories, ingest, preparation, reply_strategy, streams
 from reviewlens.plans.inputs import Inputs
 from reviewlens.sources.schemas import RAW_BUSINESS_SCHEMA, RAW_REVIEW_SCHEMA
 from reviewlens.streaming import jobs
@@ -68,6 +69,26 @@ def test_category_stream_in_several_batches(spark, sf001, arrivals, tmp_folder):
     assert_same_rows(spark_rows(result), sql_rows(sf001, categories.CATEGORY_SUGGESTIONS_SQL))
 
 
+def test_alert_stream_in_several_batches_and_runs(spark, sf001, arrivals, tmp_folder):
+    source, root = tempfile.mkdtemp(prefix="reviewlens-source-"), tmp_folder + "/alerts"
+    # The last quarter comes first, so that most reviews are late.
+    for names in ([arrivals[3], arrivals[0]], arrivals[1:3]):
+        _arrive(arrivals, source, names)
+        result = jobs.stream_poor_review_alerts(spark, source, root, max_files_per_trigger=1)
+    assert_same_rows(spark_rows(result), sql_rows(sf001, streams.POOR_REVIEW_ALERTS_SQL))
+    assert result.count() > 0
+
+
+def test_alerts_count_repeats_once_and_allow_30_days(spark, tmp_folder):
+    day, start = 86_400_000, 1_600_000_000_000
+    times = [("a", 0, 1.0), ("a", 0, 1.0), ("a", 30, 2.0), ("a", 60, 1.0), ("b", 0, 1.0), ("b", 31, 1.0), ("b", 32, 1.0)]
+    times += [("c", 0, 1.0), ("c", 1, 2.0), ("c", 2, 5.0), ("c", 2, 1.0), ("c", 3, 2.0), ("c", 4, 2.0)]
+    rows = [(f"u{i if r != times[i - 1] else i - 1}", None, start + r[1] * day, r[2], None, None, None, r[0]) for i, r in enumerate(times)]
+    reviews = spark.createDataFrame(rows, RAW_REVIEW_SCHEMA)
+    found = {(r["gmap_id"], r["start_time"], r["end_time"], r["n_reviews"]) for r in poor_review_alerts(alert_reviews(reviews)).collect()}
+    assert found == {("a", start, start + 60 * day, 3), ("c", start, start + 2 * day, 3)}
+
+
 def test_prepare_stream_writes_each_row_once(spark, sf001, arrivals, tmp_folder):
     source = tempfile.mkdtemp(prefix="reviewlens-source-")
     root = tmp_folder + "/prep"
