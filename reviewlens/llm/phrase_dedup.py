@@ -33,18 +33,22 @@ from reviewlens.sources.tables import read_table
 PASSAGE_WORDS = 50
 #: Words whose hashes choose the anchors of the search.
 ANCHOR_WORDS = 3
-#: Windows that one automaton holds at most.
-AUTOMATON_WINDOWS = 10_000
+#: Passages that one automaton holds at most.
+AUTOMATON_PASSAGES = 10_000
 
 
 def _recurring(table: pa.Table, length: int) -> pa.RecordBatch:
-    """Spans of windows that a document of smaller id has too."""
+    """Spans of passages that a document of smaller id has too.
+
+    A piece with copies is a recurring passage as a whole. In different pieces, those
+    windows recur that at least two documents have.
+    """
     data, offsets = utf8(table.column("piece"))
     start, end, row = words(data, offsets)
-    codes, first, word = np.unique(
-        span_hashes(prefix_hashes(data), start, end), return_index=True, return_inverse=True
-    )
+    codes, word = np.unique(span_hashes(prefix_hashes(data), start, end), return_inverse=True)
     ids, begin = table.column("id").to_numpy(), table.column("start").to_numpy()
+    content = table.column("content").combine_chunks()
+    copied = np.flatnonzero(content.is_valid().to_numpy(zero_copy_only=False))
     offsets = np.searchsorted(row, np.arange(len(ids) + 1))
 
     # Confirm: keep the windows that at least two documents have.
@@ -55,8 +59,10 @@ def _recurring(table: pa.Table, length: int) -> pa.RecordBatch:
     new = np.append(True, kind[order][1:] != kind[order][:-1]) if len(order) else np.empty(0, bool)
     lowest = ids[row[at[order[new]]]]
     highest = ids[row[at[order[np.append(new[1:], True)]]]] if len(order) else lowest
-    windows = at[order[new]][lowest < highest]
-    lowest = lowest[lowest < highest].tolist()
+    recur = lowest < highest
+    passages = np.concatenate([at[order[new]][recur], offsets[copied]])
+    sizes = np.concatenate([np.full(recur.sum(), length), np.diff(offsets)[copied]])
+    earliest = np.concatenate([lowest[recur], ids[copied]])
 
     # Locate: stream all pieces through the automata, with 0 between two pieces.
     word = (word + 1).tolist()
@@ -64,23 +70,33 @@ def _recurring(table: pa.Table, length: int) -> pa.RecordBatch:
     for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
         stream += word[a:b]
         stream.append(0)
-    stream, hits, earliest = tuple(stream), [], []
-    for shard in range(0, len(windows), AUTOMATON_WINDOWS):
+    stream, ends, found = tuple(stream), [], []
+    for shard in range(0, len(passages), AUTOMATON_PASSAGES):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        for i, a in enumerate(windows[shard : shard + AUTOMATON_WINDOWS].tolist(), shard):
-            automaton.add_word(tuple(word[a : a + length]), i)
+        some = slice(shard, shard + AUTOMATON_PASSAGES)
+        for i, (a, n) in enumerate(zip(passages[some].tolist(), sizes[some].tolist()), shard):
+            key = tuple(word[a : a + n])
+            if key not in automaton:  # a piece may be one window, which has the smaller id
+                automaton.add_word(key, i)
         automaton.make_automaton()
         for last, i in automaton.iter(stream):
-            hits.append(last)
-            earliest.append(lowest[i])
-    hits = np.array(hits, np.int64)
-    piece = np.searchsorted(offsets[1:] + np.arange(1, len(ids) + 1), hits, "right")
-    later = ids[piece] > np.array(earliest, np.int64)
-    hits, piece = hits[later], piece[later]
-    start = begin[piece] + hits - piece - offsets[piece] - length + 1
+            ends.append(last)
+            found.append(i)
+    ends, found = np.array(ends, np.int64), np.array(found, np.int64)
+    piece = np.searchsorted(offsets[1:] + np.arange(1, len(ids) + 1), ends, "right")
+    start = ends - piece - offsets[piece] - sizes[found] + 1
+    later = ids[piece] > earliest[found]
+    whole = (sizes[found] == np.diff(offsets)[piece]) & np.isin(piece, copied)
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[piece]), pa.array(start, pa.int32()), pa.array(start + length, pa.int32())],
-        ["id", "start", "end"],
+        [
+            pa.concat_arrays([pa.array(ids[piece[later]]), pa.nulls(int(whole.sum()), pa.int64())]),
+            pa.concat_arrays([pa.nulls(int(later.sum()), pa.int64()), content.take(pa.array(piece[whole]))]),
+            pa.array(np.concatenate([(begin[piece] + start)[later], start[whole]]), pa.int32()),
+            pa.array(
+                np.concatenate([(begin[piece] + start + sizes[found])[later], sizes[found][whole]]), pa.int32()
+            ),
+        ],
+        ["id", "content", "start", "end"],
     )
 
 

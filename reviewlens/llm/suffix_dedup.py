@@ -94,8 +94,21 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate(buckets)
 
 
+def _runs(owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, start and end of the bytes covered by long strings with the given starts."""
+    rank = np.lexsort((start, owner))
+    owner, start = owner[rank], start[rank]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + 1)
+    last = np.append(new[1:], True)[: len(new)]
+    return owner[new], start[new], start[last] + REPEAT_BYTES
+
+
 def _repeats(table: pa.Table) -> pa.RecordBatch:
-    """Spans of strings that an earlier piece, or an earlier part of one, has too."""
+    """Spans of strings that an earlier piece, or an earlier part of one, has too.
+
+    A piece with copies stands for all of them, so that each of its strings occurs again.
+    """
     data, offsets = utf8(table.column("piece"))
     rows, depth = len(offsets) - 1, REPEAT_BYTES
     text = np.insert(data, offsets[1:], _END)
@@ -110,25 +123,29 @@ def _repeats(table: pa.Table) -> pa.RecordBatch:
         value = eight[order + skip]
         common &= value[1:] == value[:-1]
     group = np.concatenate([[0], np.cumsum(~common)])[: len(order)]
-    many = np.bincount(group)[group] > 1 if len(group) else np.empty(0, bool)
-    order, group = order[many], group[many]
+    copied = table.column("content").is_valid().to_numpy()
+    times = np.bincount(group, 1 + copied[row[order]])
+    order, group = order[times[group] > 1], group[times[group] > 1]
 
-    ids = table.column("id").to_numpy()[row[order]]
-    start = table.column("start").to_numpy()[row[order]] + order - offsets[row[order]]
+    at, piece = order - offsets[row[order]], row[order]
+    ids = table.column("id").to_numpy()[piece]
+    start = table.column("start").to_numpy()[piece] + at
     rank = np.lexsort((start, ids, group))
-    group, ids, start = group[rank], ids[rank], start[rank]
     # Rows that repeat an id bring the same place again, which is no repeat of itself.
-    first = np.searchsorted(group, group)
+    first = rank[np.searchsorted(group[rank], group)]
     again = (ids != ids[first]) | (start != start[first])
-    ids, start = ids[again], start[again]
-    rank = np.lexsort((start, ids))
-    ids, start = ids[rank], start[rank]
-    new = np.ones(len(ids), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (start[1:] > start[:-1] + 1)
-    last = np.flatnonzero(np.append(new[1:], True)) if len(new) else np.empty(0, np.int64)
+    ids, start, end = _runs(ids[again], start[again])
+    piece, begin, stop = _runs(piece[copied[piece]], at[copied[piece]])
+    none = pa.nulls(len(ids), pa.int64()), pa.nulls(len(piece), pa.int64())
+    content = table.column("content").combine_chunks().take(pa.array(piece))
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[new]), pa.array(start[new], pa.int32()), pa.array(start[last] + depth, pa.int32())],
-        ["id", "start", "end"],
+        [
+            pa.concat_arrays([pa.array(ids), none[1]]),
+            pa.concat_arrays([none[0], content]),
+            pa.array(np.concatenate([start, begin]), pa.int32()),
+            pa.array(np.concatenate([end, stop]), pa.int32()),
+        ],
+        ["id", "content", "start", "end"],
     )
 
 

@@ -109,3 +109,48 @@ def test_empty_tables(spark):
         near_duplicates.near_duplicate_groups(none),
     ):
         assert result.collect() == []
+
+
+def shared_passage(n):
+    """Documents with one passage between different words, made up for the test."""
+    rng = np.random.default_rng(3)
+    passage = " ".join("".join(map(chr, rng.integers(97, 123, 5))) for _ in range(80))
+    around = ["".join(map(chr, x)) for x in rng.integers(97, 123, (2 * n, 300))]
+    split = [" ".join(a[i : i + 5] for i in range(0, 300, 5)) for a in around]
+    return passage, [f"{a}  {passage}  {b}" for a, b in zip(split[::2], split[1::2])]
+
+
+def test_common_passages_are_spread(spark, monkeypatch):
+    passage, texts = shared_passage(3000)
+    seen = spark.sparkContext.accumulator(0)
+    for module, name, remove in (
+        (suffix_dedup, "_repeats", suffix_dedup.remove_repeated_strings),
+        (phrase_dedup, "_recurring", phrase_dedup.remove_recurring_passages),
+    ):
+        find = getattr(module, name)
+
+        def counted(table, find=find, **options):
+            anchors = table.column("anchor").to_numpy()
+            if len(anchors) and np.unique(anchors, return_counts=True)[1].max() > len(texts) / 3:
+                seen.add(1)
+            return find(table, **options)
+
+        monkeypatch.setattr(module, name, counted)
+        rows = {r["row"]["doc_id"]: r for r in remove(documents(spark, texts)).collect()}
+        assert rows[0]["n_removed"] == 0
+        least = 80 if module is phrase_dedup else len(passage)
+        assert all(least <= rows[i]["n_removed"] <= least + 20 for i in range(1, len(texts)))
+    assert seen.value == 0
+
+
+@pytest.mark.parametrize(
+    "module, name, remove",
+    [
+        (suffix_dedup, "_repeats", suffix_dedup.remove_repeated_strings),
+        (phrase_dedup, "_recurring", phrase_dedup.remove_recurring_passages),
+    ],
+)
+def test_nothing_is_removed_but_what_the_finder_locates(spark, monkeypatch, module, name, remove):
+    find = getattr(module, name)
+    monkeypatch.setattr(module, name, lambda table, **options: find(table.slice(0, 0), **options))
+    assert {r["n_removed"] for r in remove(documents(spark)).collect()} == {0}
