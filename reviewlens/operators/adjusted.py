@@ -33,41 +33,59 @@ def reviewer_adjusted_ratings(
     rated = reviews_after(reviews, cutoff_ms).where(
         F.col("gmap_id").isNotNull() & rating.isNotNull() & ~F.isnan(rating)
     )
-    pairs = written(
-        rated.groupBy("gmap_id", "user_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(rating).alias("stars")
-        ),
-        "rated-pairs",
+    businesses = written(
+        rated.select("gmap_id", "user_id", "rating")
+        .repartition("gmap_id")
+        .groupBy("gmap_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(rating).alias("stars"))
+        .groupBy("gmap_id")
+        .agg(
+            F.sum("n").alias("n_reviews"),
+            F.sum("stars").alias("all_stars"),
+            F.collect_list(F.struct("user_id", "n", "stars")).alias("reviewers"),
+        )
+        .withColumn("business", F.monotonically_increasing_id()),
+        "rated-businesses",
     )
-    mean = pairs.agg(F.sum("stars") / F.sum("n")).first()[0]
-    linked = _with_reviewer_totals(pairs, mean)
+    mean = businesses.agg(F.sum("all_stars") / F.sum("n_reviews")).first()[0]
+    linked = _with_reviewer_totals(businesses, mean)
     # A reviewer of one business links it to no other; only the rest need passes.
-    links = linked.where(F.col("n_businesses") > 1).select("gmap_id", "user_id", "n", "weight")
-    offsets = _solve(_equations(linked), links, tolerance)
-    return offsets.select(
+    links = linked.where(F.col("n_businesses") > 1).select("business", "reviewer", "n", "weight")
+    offsets = _solve(_equations(businesses, linked, mean), links, tolerance)
+    return businesses.join(offsets.select("business", "offset"), "business").select(
         "gmap_id",
         "n_reviews",
-        "avg_rating",
+        (F.col("all_stars") / F.col("n_reviews")).alias("avg_rating"),
         (F.lit(mean).cast("double") + F.col("offset")).alias("adjusted_rating"),
     )
 
 
-def _with_reviewer_totals(pairs: DataFrame, mean: float | None) -> DataFrame:
-    """Pairs with ``excess``, their stars above the mean, and their reviewer's totals."""
-    pairs = pairs.withColumn("excess", F.col("stars") - F.col("n") * F.lit(mean).cast("double"))
-    reviewers = (
-        pairs.where(F.col("user_id").isNotNull())
+def _with_reviewer_totals(businesses: DataFrame, mean: float | None) -> DataFrame:
+    """Pairs of a business and a known reviewer, with the reviewer's totals.
+
+    Both are numbers, as every pass moves them. ``reviewer_excess`` is the sum of the
+    reviewer's stars above the mean.
+    """
+    excess = F.col("stars") - F.col("n") * F.lit(mean).cast("double")
+    return written(
+        businesses.select("business", F.inline("reviewers"))
+        .where(F.col("user_id").isNotNull())
+        .select("user_id", "business", "n", excess.alias("excess"))
+        .repartition("user_id")
         .groupBy("user_id")
         .agg(
             (F.sum("n") + 1).alias("weight"),
             F.sum("excess").alias("reviewer_excess"),
             F.count(F.lit(1)).alias("n_businesses"),
+            F.collect_list(F.struct("business", "n")).alias("rated"),
         )
+        .withColumn("reviewer", F.monotonically_increasing_id())
+        .select("reviewer", "weight", "reviewer_excess", "n_businesses", F.inline("rated")),
+        "linked-pairs",
     )
-    return written(pairs.join(reviewers, "user_id", "left"), "linked-pairs")
 
 
-def _equations(linked: DataFrame) -> DataFrame:
+def _equations(businesses: DataFrame, linked: DataFrame, mean: float | None) -> DataFrame:
     """One equation per business, with the starting state of the solver.
 
     ``own`` is the factor of the business's own offset. ``margin`` is how far that
@@ -75,19 +93,23 @@ def _equations(linked: DataFrame) -> DataFrame:
     a solution by its residual.
     """
     n, weight = F.col("n"), F.col("weight")
-    alone = F.when(F.col("n_businesses") == 1, n * n / weight).otherwise(F.lit(0.0))
+    by_reviewers = linked.groupBy("business").agg(
+        F.sum(F.when(F.col("n_businesses") == 1, n * n / weight).otherwise(F.lit(0.0))).alias("alone"),
+        F.sum(n - n / weight).alias("explained"),
+        F.sum(n * F.col("reviewer_excess") / weight).alias("expected"),
+    )
+    excess = F.col("all_stars") - F.col("n_reviews") * F.lit(mean).cast("double")
     return (
-        linked.groupBy("gmap_id")
-        .agg(
-            F.sum(n).alias("n_reviews"),
-            (F.sum("stars") / F.sum(n)).alias("avg_rating"),
-            (F.sum(n) + 1 - F.sum(alone)).alias("own"),
-            (F.sum(F.coalesce(n / weight, n)) + 1).alias("margin"),
-            F.sum(
-                F.col("excess") - F.coalesce(n * F.col("reviewer_excess") / weight, F.lit(0.0))
-            ).alias("residual"),
+        businesses.select("business", "n_reviews", "all_stars")
+        .join(by_reviewers, "business", "left")
+        .na.fill(0.0, ["alone", "explained", "expected"])
+        .select(
+            "business",
+            (F.col("n_reviews") + 1 - F.col("alone")).alias("own"),
+            (F.col("n_reviews") + 1 - F.col("explained")).alias("margin"),
+            (excess - F.col("expected")).alias("residual"),
+            F.lit(0.0).alias("offset"),
         )
-        .withColumn("offset", F.lit(0.0))
         .withColumn("direction", F.col("residual") / F.col("own"))
     )
 
@@ -104,18 +126,18 @@ def _solve(equations: DataFrame, links: DataFrame, tolerance: float) -> DataFram
     energy, error = state.agg(energy_of, error_of).first()
     while error is not None and error > tolerance:
         through_reviewers = (
-            links.join(state.select("gmap_id", "direction"), "gmap_id")
-            .groupBy("user_id")
+            links.join(state.select("business", "direction"), "business")
+            .groupBy("reviewer")
             .agg(F.sum(F.col("n") * F.col("direction") / F.col("weight")).alias("passed"))
         )
         shared = (
-            links.join(through_reviewers, "user_id")
-            .groupBy("gmap_id")
+            links.join(through_reviewers, "reviewer")
+            .groupBy("business")
             .agg(F.sum(F.col("n") * F.col("passed")).alias("shared"))
         )
         image = F.col("own") * F.col("direction") - F.coalesce("shared", F.lit(0.0))
         step = written(
-            state.join(shared, "gmap_id", "left").withColumn("image", image).drop("shared"),
+            state.join(shared, "business", "left").withColumn("image", image).drop("shared"),
             "rating-offsets",
         )
         length = energy / step.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+from reviewlens.operators import adjusted
 from reviewlens.operators.adjusted import reviewer_adjusted_ratings
 from reviewlens.operators.effects import reply_strategy_effect, student_two_sided
 from reviewlens.operators.listings import current_business_listings, nearest_listing_states
@@ -66,6 +67,21 @@ def test_adjusted_ratings_without_reviews(spark):
     assert reviewer_adjusted_ratings(empty).collect() == []
 
 
+def test_adjusted_ratings_pass_numbers_instead_of_ids(spark, monkeypatch):
+    kept, written = {}, adjusted.written
+
+    def noted(df, name):
+        kept[name] = dict(df.dtypes)
+        return written(df, name)
+
+    monkeypatch.setattr(adjusted, "written", noted)
+    rows = [(f"b{i % 3}", f"u{i % 4}", 1577880000000, float(i % 5 + 1)) for i in range(12)]
+    df = spark.createDataFrame(rows, "gmap_id string, user_id string, time long, rating double")
+    assert reviewer_adjusted_ratings(df).count() == 3
+    for name in ("linked-pairs", "rating-offsets"):
+        assert "string" not in kept[name].values()
+
+
 @pytest.mark.parametrize("freedom", [1.0, 2.5, 7.0, 120.0])
 @pytest.mark.parametrize("t", [0.05, 1.0, 2.7, 9.0])
 def test_student_tail_matches_integration(t, freedom):
