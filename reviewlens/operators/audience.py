@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reviewlens.operators.prepare import reviews_after
 from reviewlens.sources.storage import written
@@ -17,44 +16,96 @@ def shared_reviewer_businesses(reviews: DataFrame) -> DataFrame:
     """(gmap_id_a, gmap_id_b, n_shared, similarity) of all pairs with a common audience.
 
     An exact set-similarity join. Each business's reviewers are ordered from the least to
-    the most active. Two businesses that share enough of them must share one that is not
-    among the last few of either, so only the others bring pairs together. Very active
+    the most active. The first reviewer that two businesses share must leave enough others
+    behind in both orders, so only such reviewers bring pairs together. Very active
     reviewers, who would pair most businesses with each other, are nearly always among
-    those last few. Pairs are then counted through the smaller audience of the two.
+    the last few. Pairs are then counted by comparing the two audiences.
+
+    Businesses and reviewers are numbered, as most of the work is moving their ids.
+    """
+    businesses = written(
+        reviews_after(reviews)
+        .where("gmap_id IS NOT NULL AND user_id IS NOT NULL")
+        .select("gmap_id", "user_id")
+        .repartition("gmap_id")
+        .groupBy("gmap_id")
+        .agg(F.collect_set("user_id").alias("users"))
+        .where(F.size("users") >= FEWEST_SHARED)
+        .withColumn("business", F.monotonically_increasing_id()),
+        "reviewed-businesses",
+    )
+    audiences = written(_audiences(businesses), "audiences")
+    pairs = _candidates(audiences)
+    lesser, greater = (
+        audiences.select(F.col("business").alias(name), F.col("shared").alias(f"{name}_shared"))
+        for name in ("lesser", "greater")
+    )
+    n_shared = F.size(F.array_intersect("lesser_shared", "greater_shared")).cast("long")
+    together = F.col("lesser_size") + F.col("greater_size") - F.col("n_shared")
+    found = (
+        pairs.join(lesser, "lesser")
+        .join(greater, "greater")
+        .select("lesser", "greater", "lesser_size", "greater_size", n_shared.alias("n_shared"))
+        .where((F.col("n_shared") >= FEWEST_SHARED) & (F.col("n_shared") * 100 >= together * PERCENT_SHARED))
+        .select("lesser", "greater", "n_shared", (F.col("n_shared") / together).alias("similarity"))
+    )
+    one, other = (
+        businesses.select(F.col("business").alias(name), F.col("gmap_id").alias(f"{name}_id"))
+        for name in ("lesser", "greater")
+    )
+    return found.join(one, "lesser").join(other, "greater").select(
+        F.least("lesser_id", "greater_id").alias("gmap_id_a"),
+        F.greatest("lesser_id", "greater_id").alias("gmap_id_b"),
+        "n_shared",
+        "similarity",
+    )
+
+
+def _audiences(businesses: DataFrame) -> DataFrame:
+    """(business, size, shared): ``shared`` has its reviewers with other businesses.
+
+    They are numbers, from the least to the most active reviewer.
     """
-    seen = written(
-        reviews_after(reviews).where("gmap_id IS NOT NULL AND user_id IS NOT NULL").select("gmap_id", "user_id").distinct(),
-        "reviewers",
+    reviewers = (
+        businesses.select("business", F.size("users").alias("size"), F.explode("users").alias("user_id"))
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("business", "size")).alias("seen"))
+        .where(F.size("seen") > 1)
+        .select(F.monotonically_increasing_id().alias("reviewer"), F.size("seen").alias("activity"), "seen")
+    )
+    return (
+        reviewers.select("reviewer", "activity", F.inline("seen"))
+        .repartition("business")
+        .groupBy("business", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("activity", "reviewer"))).alias("ordered"))
+        .select("business", "size", F.col("ordered.reviewer").alias("shared"))
     )
-    activity = seen.groupBy("user_id").agg(F.count("*").alias("activity"))
-    sizes = seen.groupBy("gmap_id").agg(F.count("*").alias("size")).where(F.col("size") >= FEWEST_SHARED)
-    order = Window.partitionBy("gmap_id").orderBy("activity", "user_id")
+
+
+def _candidates(audiences: DataFrame) -> DataFrame:
+    """Pairs that may share enough reviewers: ``lesser`` and ``greater`` with their sizes."""
     needed = F.greatest(F.lit(FEWEST_SHARED), F.ceil(F.col("size") * PERCENT_SHARED / 100))
+    # How many reviewers a business has from this one on.
+    left = F.size("shared") - F.col("nth")
     leading = (
-        seen.join(activity, "user_id")
-        .join(sizes, "gmap_id")
-        .withColumn("nth", F.row_number().over(order))
-        .where((F.col("nth") <= F.col("size") - needed + 1) & (F.col("activity") > 1))
-        .select("user_id", "gmap_id", "size")
-    )
-    a, b = (leading.select("user_id", F.col("gmap_id").alias(f"id_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
-    alike = (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * PERCENT_SHARED)
-    pairs = a.join(b, "user_id").where(F.col("id_a") < F.col("id_b")).where(alike).drop("user_id").distinct()
-    first_smaller = F.col("size_a") <= F.col("size_b")
-    counted = (
-        pairs.withColumn("smaller", F.when(first_smaller, F.col("id_a")).otherwise(F.col("id_b")))
-        .withColumn("larger", F.when(first_smaller, F.col("id_b")).otherwise(F.col("id_a")))
-        .join(seen.select(F.col("gmap_id").alias("smaller"), "user_id"), "smaller")
-        .join(seen.select(F.col("gmap_id").alias("larger"), "user_id"), ["larger", "user_id"])
-        .groupBy("id_a", "id_b", "size_a", "size_b")
-        .agg(F.count("*").alias("n_shared"))
-    )
-    together = F.col("size_a") + F.col("size_b") - F.col("n_shared")
-    return counted.where(
-        (F.col("n_shared") >= FEWEST_SHARED) & (F.col("n_shared") * 100 >= together * PERCENT_SHARED)
-    ).select(
-        F.col("id_a").alias("gmap_id_a"),
-        F.col("id_b").alias("gmap_id_b"),
-        "n_shared",
-        (F.col("n_shared") / together).alias("similarity"),
+        audiences.select("business", "size", "shared", F.posexplode("shared").alias("nth", "reviewer"))
+        .withColumn("left", left)
+        .where(F.col("left") >= needed)
+        .select("reviewer", "business", "size", "left")
+    )
+    a, b = (leading.select("reviewer", *(F.col(c).alias(f"{c}_{s}") for c in ("business", "size", "left"))) for s in "ab")
+    most = F.least("left_a", "left_b")
+    enough = most * (100 + PERCENT_SHARED) >= (F.col("size_a") + F.col("size_b")) * PERCENT_SHARED
+    in_order = F.struct("size_a", "business_a") < F.struct("size_b", "business_b")
+    return (
+        a.join(b, "reviewer")
+        .where(in_order & enough)
+        .select(
+            F.col("business_a").alias("lesser"),
+            F.col("business_b").alias("greater"),
+            F.col("size_a").alias("lesser_size"),
+            F.col("size_b").alias("greater_size"),
+        )
+        .distinct()
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.operators import graphs, levels, opening, overviews, places
+from reviewlens.operators import audience, graphs, levels, opening, overviews, places
 from reviewlens.operators.enrich import business_states
 from reviewlens.operators.prepare import studied_rated_reviews
 from reviewlens.plans import ingest, patterns
@@ -32,6 +32,30 @@ def test_matches_reference_sql(spark, folder, job, sql):
     assert_matches_sql(job(spark, path), path, sql)
 
 
+def test_shared_reviewers_match_every_pair(spark, monkeypatch):
+    kept, written = {}, audience.written
+
+    def noted(df, name):
+        kept[name] = dict(df.dtypes)
+        return written(df, name)
+
+    monkeypatch.setattr(audience, "written", noted)
+    rng = np.random.default_rng(4)
+    seen = {f"b{i}": {f"u{int(rng.exponential(25))}" for _ in range(int(rng.integers(1, 60)))} for i in range(50)}
+    seen |= {"ten": {f"t{i}" for i in range(11)}, "percent": {"t9", "t10", *(f"p{i}" for i in range(9))}}
+    expected = {}
+    for a, b in itertools.combinations(sorted(seen), 2):
+        n, together = len(seen[a] & seen[b]), len(seen[a] | seen[b])
+        if n >= 2 and n * 10 >= together:
+            expected[a, b] = (n, n / together)
+    assert ("percent", "ten") in expected and len(expected) < 50 * 49 / 2
+    rows = [(b, u, 1577880000000) for b, users in seen.items() for u in users] * 2
+    found = audience.shared_reviewer_businesses(spark.createDataFrame(rows, "gmap_id string, user_id string, time long"))
+    assert {(r["gmap_id_a"], r["gmap_id_b"]): (r["n_shared"], r["similarity"]) for r in found.collect()} == expected
+    # Pairs are brought together and counted by numbers.
+    assert "string" not in str(kept["audiences"])
+
+
 def cheapest_cut(months):
     """Tries every division of a few months of ratings."""
     best = None
