@@ -24,8 +24,8 @@ def complaint_words(
 
     (category, rank, word, n_poor, poor_share, other_share): the shares of poor
     (two stars at most) and of other reviews with the word, ranked by their
-    difference. Reviews are counted per business before they meet the categories, so
-    neither texts nor single reviews are joined.
+    difference. Words are counted per category as soon as they are found: a table of
+    the words of every business would be nearly as long as the texts.
     """
     rating = F.col("rating")
     poor = F.when(rating <= POOR_RATING, F.lit(1)).otherwise(F.lit(0))
@@ -38,24 +38,28 @@ def complaint_words(
     categories = (
         businesses.select("gmap_id", F.explode("category").alias("category"))
         .where(F.col("gmap_id").isNotNull() & F.col("category").isNotNull())
-        .distinct()
+        .groupBy("gmap_id")
+        .agg(F.collect_set("category").alias("categories"))
     )
     found = F.transform(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)), F.lower)
-    words = studied.select("gmap_id", "poor", F.explode(F.array_distinct(found)).alias("word"))
-
-    def per_category(rows: DataFrame, *keys: str, prefix: str) -> DataFrame:
-        counts = [
-            F.sum("poor").alias(f"{prefix}_poor"),
-            F.sum(1 - F.col("poor")).alias(f"{prefix}_other"),
-        ]
-        again = [F.sum(c).alias(c) for c in (f"{prefix}_poor", f"{prefix}_other")]
-        per_business = rows.groupBy("gmap_id", *keys).agg(*counts)
-        return per_business.join(categories, "gmap_id").groupBy("category", *keys).agg(*again)
-
-    totals = per_category(studied, prefix="all").where("all_poor > 0 AND all_other > 0")
+    words = (
+        studied.join(categories, "gmap_id")
+        .select("poor", "categories", F.explode(F.array_distinct(found)).alias("word"))
+        .select("poor", "word", F.explode("categories").alias("category"))
+        .groupBy("category", "word")
+        .agg(F.sum("poor").alias("n_poor"), F.sum(1 - F.col("poor")).alias("n_other"))
+    )
+    totals = (
+        studied.groupBy("gmap_id")
+        .agg(F.sum("poor").alias("poor"), F.sum(1 - F.col("poor")).alias("other"))
+        .join(categories, "gmap_id")
+        .select("poor", "other", F.explode("categories").alias("category"))
+        .groupBy("category")
+        .agg(F.sum("poor").alias("all_poor"), F.sum("other").alias("all_other"))
+        .where("all_poor > 0 AND all_other > 0")
+    )
     shares = (
-        per_category(words, "word", prefix="n")
-        .join(totals, "category")
+        words.join(totals, "category")
         .withColumn("poor_share", F.col("n_poor") / F.col("all_poor"))
         .withColumn("other_share", F.col("n_other") / F.col("all_other"))
         .withColumn("lead", F.round(F.col("poor_share") - F.col("other_share"), 9))

@@ -2,12 +2,14 @@
 
 import json
 import os
+import re
 
 import numpy as np
 import pytest
 
 from reviewlens.operators import adjusted
 from reviewlens.operators.adjusted import reviewer_adjusted_ratings
+from reviewlens.operators.complaints import complaint_words
 from reviewlens.operators.effects import reply_strategy_effect, student_two_sided
 from reviewlens.operators.listings import current_business_listings, nearest_listing_states
 from reviewlens.plans import cli, insights, report, study, submit
@@ -82,6 +84,14 @@ def test_adjusted_ratings_pass_numbers_instead_of_ids(spark, monkeypatch):
         assert "string" not in kept[name].values()
 
 
+def test_words_are_not_counted_per_business(spark, sf0001):
+    inputs = Inputs(spark, sf0001)
+    plan = complaint_words(inputs.reviews(), inputs.businesses())._jdf.queryExecution().toString()
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
+    assert any("word#" in k for k in keys)
+    assert not any("word#" in k and "gmap_id#" in k for k in keys)
+
+
 @pytest.mark.parametrize("freedom", [1.0, 2.5, 7.0, 120.0])
 @pytest.mark.parametrize("t", [0.05, 1.0, 2.7, 9.0])
 def test_student_tail_matches_integration(t, freedom):
