@@ -72,16 +72,17 @@ def _pairs(batches: Iterator[pa.RecordBatch], numbered: np.ndarray) -> Iterator[
         row = np.concatenate([row, row[both]])
         key = mix(mix(mix(row) + place.view(np.uint64)) + other.view(np.uint64))
         _, at, times = np.unique(key, return_index=True, return_counts=True)
-        by_row = np.argsort(row[at], kind="stable")
-        at, times = at[by_row], times[by_row]
+        # Equal places side by side, and the columns in this order, take the least room.
+        by_place = np.lexsort((row[at], other[at], place[at]))
+        at, times = at[by_place], times[by_place]
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("id").take(pa.array(row[at])),
-                pa.array(place[at]),
                 pa.array(other[at]),
+                pa.array(place[at]),
+                batch.column("id").take(pa.array(row[at])),
                 pa.array(times),
             ],
-            ["id", "place", "other", "times"],
+            ["other", "place", "id", "times"],
         )
 
 
@@ -114,7 +115,7 @@ def backoff_scores(
 
     pairs = texts.mapInArrow(
         partial(_pairs, numbered=np.array([w for w, _ in entries], np.int64)),
-        "id long, place long, other long, times long",
+        "other long, place long, id long, times long",
     )
     elsewhere = F.col("together") - F.col("times")
     again = elsewhere > 0

@@ -116,6 +116,14 @@ def many_rare_words():
     return [" ".join(f"w{int(rng.paretovariate(0.4)) % 10**6}" for _ in range(3000)) for _ in range(100)]
 
 
+def test_equal_pairs_of_words_are_side_by_side():
+    texts = ["one two three", "three one two", "one two", "two three one two"]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 3, 7, 9]), pa.array(texts)], ["id", "text"])
+    (pairs,) = lm_score._pairs(iter([batch]), np.empty(0, np.int64))
+    keys = list(zip(*(pairs.column(c).to_pylist() for c in ("place", "other", "id"))))
+    assert keys == sorted(keys) and len({k[:2] for k in keys}) < len(keys)
+
+
 @pytest.mark.parametrize("made", [odd_texts, many_rare_words])
 def test_backoff_scores(spark, made):
     texts = {i: re.findall(SPACE, t) for i, t in enumerate(made()) if t and re.search(SPACE, t)}
