@@ -21,18 +21,16 @@ from reviewlens.operators.prepare import STUDY_CUTOFF_MS, studied_rated_reviews
 
 def business_year_ratings(reviews: DataFrame, cutoff_ms: int = STUDY_CUTOFF_MS) -> DataFrame:
     """(gmap_id, year, avg_rating) over rated studied reviews."""
-    return (
-        studied_rated_reviews(reviews, cutoff_ms)
-        .groupBy("gmap_id", "year")
-        .agg(F.avg("rating").alias("avg_rating"))
-    )
+    sums = reply_sums(studied_rated_reviews(reviews, cutoff_ms))
+    return sums.select("gmap_id", "year", (F.col("rating_sum") / F.col("n_reviews")).alias("avg_rating"))
 
 
 def reply_sums(rated: DataFrame) -> DataFrame:
     """Additive per business-year sums: rating sum, reviews, replies, delay seconds.
 
-    Sums stay additive so streaming and batch runs can share them. Delays are
-    summed in whole seconds, which keeps a long sum far from overflow.
+    Sums stay additive so streaming and batch runs can share them, and both jobs
+    build on them, so one run of both can persist them. Delays are summed in whole
+    seconds, which keeps a long sum far from overflow.
     """
     delay_s = F.col("reply_s") - F.col("time_s")
     return rated.groupBy("gmap_id", "year").agg(

@@ -13,8 +13,11 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.operators.metrics import reply_sums
+from reviewlens.operators.prepare import studied_rated_reviews
 from reviewlens.plans.categories import category_suggestions, write_category_table
 from reviewlens.plans.inputs import Inputs
 from reviewlens.plans.preparation import prepare_reviews, save_reviews
@@ -28,16 +31,27 @@ def run_study(inputs: Inputs, output: str) -> DataFrame:
     ``output`` receives ``prepared_reviews`` (NDJSON), ``reply_strategy`` and
     ``categories`` (one headed CSV file each). Lines that are not one complete JSON
     object add nothing.
+
+    Both jobs start from the same sums per business and year and from the same four
+    fields of the listings. These are persisted, so each file is parsed once for both;
+    on disk, which leaves the executors' memory to the joins.
     """
     ensure_distinct(output, *inputs.locations())
     reviews = save_reviews(prepare_reviews([inputs.reviews()]), f"{output}/prepared_reviews")
-    businesses, states = inputs.businesses(), inputs.states()
-    write_strategy_table(
-        reply_strategy_ratings(reviews, businesses, states), f"{output}/reply_strategy"
-    )
-    return write_category_table(
-        category_suggestions(reviews, businesses, states), f"{output}/categories"
-    )
+    states = inputs.states()
+    sums = reply_sums(studied_rated_reviews(reviews)).persist(StorageLevel.DISK_ONLY)
+    businesses = inputs.businesses().select("gmap_id", "address", "category", "price")
+    businesses = businesses.persist(StorageLevel.DISK_ONLY)
+    try:
+        write_strategy_table(
+            reply_strategy_ratings(reviews, businesses, states), f"{output}/reply_strategy"
+        )
+        return write_category_table(
+            category_suggestions(reviews, businesses, states), f"{output}/categories"
+        )
+    finally:
+        sums.unpersist()
+        businesses.unpersist()
 
 
 def main(argv: Sequence[str] | None = None) -> int:

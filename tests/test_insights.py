@@ -12,7 +12,8 @@ from reviewlens.operators.adjusted import reviewer_adjusted_ratings
 from reviewlens.operators.complaints import complaint_words
 from reviewlens.operators.effects import reply_strategy_effect, student_two_sided
 from reviewlens.operators.listings import current_business_listings, nearest_listing_states
-from reviewlens.plans import cli, insights, report, study, submit
+from reviewlens.operators.metrics import business_year_ratings
+from reviewlens.plans import categories, cli, insights, report, study, submit
 from reviewlens.plans.inputs import Inputs
 from reviewlens.sources.results import read_strategy_results
 from reviewlens.sources.schemas import RAW_BUSINESS_SCHEMA, RAW_REVIEW_SCHEMA
@@ -186,6 +187,35 @@ def test_study_reads_raw_files_and_skips_damaged_lines(spark, tmp_folder):
     }
 
 
+def test_both_jobs_of_the_study_share_what_they_read(spark, tmp_folder, monkeypatch):
+    data = write_fixture_folder(spark)
+    leaves = []
+
+    def noting(write):
+        def wrapped(result, path):
+            found = result._jdf.queryExecution().withCachedData().collectLeaves()
+            leaves.append([found.apply(i).nodeName() for i in range(found.size())])
+            return write(result, path)
+
+        return wrapped
+
+    for name in ("write_strategy_table", "write_category_table"):
+        monkeypatch.setattr(study, name, noting(getattr(study, name)))
+    found = study.run_study(Inputs(spark, data, *_raw_files(tmp_folder)), f"{tmp_folder}/study")
+    assert leaves == [["InMemoryRelation"] * 2] * 2
+    assert_same_rows(spark_rows(found), spark_rows(categories.category_suggestions_job(spark, data)))
+
+
+def test_yearly_ratings_of_odd_rows(spark):
+    day = 1577880000000
+    rows = [("a", day, 4.0), ("a", day, 4.0), ("a", day, None), ("b", day, float("nan")), ("b", day, 1.0),
+            (None, day, 5.0), ("c", None, 5.0), ("c", 0, 5.0), ("", day, -0.0), ("d", day, None)]
+    reviews = spark.createDataFrame(rows, "gmap_id string, time long, rating double").selectExpr(
+        "*", "CAST(NULL AS struct<time: bigint, text: string>) AS resp"
+    )
+    assert_same_rows(spark_rows(business_year_ratings(reviews)), [("a", 2020, 4.0), ("b", 2020, "NaN"), ("", 2020, 0.0)])
+
+
 def test_submitted_jobs_read_raw_files(spark, tmp_folder):
     data = write_fixture_folder(spark)
     reviews, businesses = _raw_files(tmp_folder)
