@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.prepare import reviews_after
@@ -16,7 +16,7 @@ def shared_reviewer_businesses(reviews: DataFrame) -> DataFrame:
     """(gmap_id_a, gmap_id_b, n_shared, similarity) of all pairs with a common audience.
 
     An exact set-similarity join. Each business's reviewers are ordered from the least to
-    the most active. The first reviewer that two businesses share must leave enough others
+    the most active. The first reviewers that two businesses share must leave enough others
     behind in both orders, so only such reviewers bring pairs together. Very active
     reviewers, who would pair most businesses with each other, are nearly always among
     the last few. Pairs are then counted by comparing the two audiences.
@@ -37,7 +37,7 @@ def shared_reviewer_businesses(reviews: DataFrame) -> DataFrame:
     audiences = written(_audiences(businesses), "audiences")
     pairs = _candidates(audiences)
     lesser, greater = (
-        audiences.select(F.col("business").alias(name), F.col("shared").alias(f"{name}_shared"))
+        audiences.select(F.col("business").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("size", "shared")))
         for name in ("lesser", "greater")
     )
     n_shared = F.size(F.array_intersect("lesser_shared", "greater_shared")).cast("long")
@@ -84,28 +84,41 @@ def _audiences(businesses: DataFrame) -> DataFrame:
 
 
 def _candidates(audiences: DataFrame) -> DataFrame:
-    """Pairs that may share enough reviewers: ``lesser`` and ``greater`` with their sizes."""
-    needed = F.greatest(F.lit(FEWEST_SHARED), F.ceil(F.col("size") * PERCENT_SHARED / 100))
+    """Pairs of businesses, ``lesser`` and ``greater``, that may share enough reviewers.
+
+    A shared reviewer counts if both businesses have at least ``behind`` reviewers from
+    this one on. So fewer than ``behind`` of those shared go uncounted, and the counted
+    ones must make up the rest. Mostly these are two, so businesses that share a single
+    reviewer by chance, as most pairs do, are out before their audiences are moved.
+    """
     # How many reviewers a business has from this one on.
     left = F.size("shared") - F.col("nth")
     leading = (
         audiences.select("business", "size", "shared", F.posexplode("shared").alias("nth", "reviewer"))
         .withColumn("left", left)
-        .where(F.col("left") >= needed)
+        .where(F.col("left") >= _behind(F.ceil(F.col("size") * PERCENT_SHARED / 100)))
         .select("reviewer", "business", "size", "left")
     )
     a, b = (leading.select("reviewer", *(F.col(c).alias(f"{c}_{s}") for c in ("business", "size", "left"))) for s in "ab")
-    most = F.least("left_a", "left_b")
-    enough = most * (100 + PERCENT_SHARED) >= (F.col("size_a") + F.col("size_b")) * PERCENT_SHARED
     in_order = F.struct("size_a", "business_a") < F.struct("size_b", "business_b")
+    of_both = F.ceil((F.col("size_a") + F.col("size_b")) * PERCENT_SHARED / (100 + PERCENT_SHARED))
+    fewest = F.greatest(F.lit(FEWEST_SHARED), of_both)
     return (
         a.join(b, "reviewer")
-        .where(in_order & enough)
+        .where(in_order & (F.least("left_a", "left_b") >= _behind(fewest)))
         .select(
             F.col("business_a").alias("lesser"),
             F.col("business_b").alias("greater"),
-            F.col("size_a").alias("lesser_size"),
-            F.col("size_b").alias("greater_size"),
+            (fewest - _behind(fewest) + 1).alias("needed"),
         )
-        .distinct()
+        # Few pairs repeat within a task, so counting them there first would only take memory.
+        .repartition("lesser", "greater")
+        .groupBy("lesser", "greater", "needed")
+        .agg(F.count("*").alias("n_counted"))
+        .where("n_counted >= needed")
+        .select("lesser", "greater")
     )
+
+
+def _behind(fewest: Column) -> Column:
+    return F.greatest(F.lit(FEWEST_SHARED), fewest - 1)

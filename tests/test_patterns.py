@@ -56,6 +56,22 @@ def test_shared_reviewers_match_every_pair(spark, monkeypatch):
     assert "string" not in str(kept["audiences"])
 
 
+def test_one_reviewer_in_common_by_chance_brings_no_pair_together(spark):
+    audiences = {1: range(0, 15), 2: [0, *range(20, 34)], 3: [0, 1, 2, *range(40, 52)], 4: [100, 101], 5: [100, 101]}
+    rows = [(business, len(seen), list(seen)) for business, seen in audiences.items()]
+    found = audience._candidates(spark.createDataFrame(rows, "business long, size int, shared array<long>"))
+    assert {(r["lesser"], r["greater"]) for r in found.collect()} == {(1, 3), (4, 5)}
+
+
+def test_shared_reviewers_of_odd_rows(spark):
+    day = 1577880000000
+    rows = [(g, u, day) for g in ("a", "", None) for u in ("x", "", None)] * 2
+    rows += [("late", "x", day), ("late", "", None), ("late", "", 0), ("one", "x", day)]
+    found = audience.shared_reviewer_businesses(spark.createDataFrame(rows, "gmap_id string, user_id string, time long"))
+    assert [tuple(r) for r in found.collect()] == [("", "a", 2, 1.0)]
+    assert audience.shared_reviewer_businesses(spark.createDataFrame([], "gmap_id string, user_id string, time long")).isEmpty()
+
+
 def cheapest_cut(months):
     """Tries every division of a few months of ratings."""
     best = None
