same_place_businesses: copy listings only to the cubes that 100 m reach into

Symptom: For 10 MB of listings the query shuffled 84 MB and read 150 MB from shuffles.
Evidence: Every listing was copied to all 27 cubes around it to find its neighbours, which made 1,347,570 rows and 53 MB of 49,910 listings.
Fix: The cubes are three times as wide, and a listing goes only to those within 100 m of it. The distance is now tested before the names, as more listings of a cube lie apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 276 -> 210 s, shuffle 1.31 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 203 -> 111 MB; at 6 GB of input CPU 843 -> 365 s, shuffle 7.77 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.08 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 203 -> 168 MB; with hot keys, at 1 GB of input CPU 280 -> 183 s, shuffle 1.31 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.19 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 203 -> 111 MB.

@@ -12,6 +12,11 @@ from reviewlens.sources.storage import written
 #: How far apart two listings of one place may lie, and how many percent of the longer
 #: name may be typed differently.
 MOST_KM, MOST_PERCENT = 0.1, 20
+#: Width of the cubes in which listings meet, as a multiple of MOST_KM. In wider cubes
+#: fewer listings are copied to a neighbouring one, but more that lie apart are compared.
+CUBE_WIDTH = 3
+#: MOST_KM on the unit sphere, with room for rounding.
+REACH = MOST_KM / EARTH_RADIUS_KM * 1.001
 
 
 def plain_name(name: Column) -> Column:
@@ -22,12 +27,11 @@ def plain_name(name: Column) -> Column:
 def same_place_businesses(businesses: DataFrame) -> DataFrame:
     """(gmap_id, place_id, n_ids): the ids that stand for one place, under the lowest of them.
 
-    Listings meet in cubes a little wider than MOST_KM, each in its own and the
-    neighbouring ones. Equal names at one position are compared once, so the pairs
-    of a cube are only as many as there are different names close together.
+    Listings meet in cubes, each in its own and in those that lie within MOST_KM.
+    Equal names at one position are compared once, so the pairs of a cube are only as
+    many as there are different names close together.
     """
     listed = businesses.where("gmap_id IS NOT NULL")
-    width = MOST_KM / EARTH_RADIUS_KM * 1.001
     named = (
         listed.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
         .select("gmap_id", "latitude", "longitude", plain_name(F.col("name")).alias("name"))
@@ -37,10 +41,7 @@ def same_place_businesses(businesses: DataFrame) -> DataFrame:
     named = written(named.distinct(), "named-places")
     spots = named.groupBy(*spot).agg(F.min("gmap_id").alias("first"))
     same_spot = named.join(spots, spot).select(F.col("first").alias("a"), F.col("gmap_id").alias("b"))
-    spots = spots.withColumns(on_sphere()).select(
-        "first", "latitude", "longitude", "name", *(F.floor(F.col(a) / width).alias(a) for a in "xyz")
-    )
-    near = F.array(*(F.lit(i) for i in (-1, 0, 1)))
+    spots = spots.withColumns(on_sphere())
     others = spots.select(
         F.col("first").alias("other"),
         F.col("latitude").alias("to_latitude"),
@@ -48,14 +49,14 @@ def same_place_businesses(businesses: DataFrame) -> DataFrame:
         F.col("name").alias("other_name"),
         *("x", "y", "z"),
     )
-    for axis in "xyz":
-        others = others.withColumn("step", F.explode(near)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
+    spots = spots.withColumns({axis: _cube(F.col(axis)) for axis in "xyz"})
     longer = F.greatest(F.length("name"), F.length("other_name"))
     most = F.floor(longer * MOST_PERCENT / 100).cast("int")
-    alike = (F.abs(F.length("name") - F.length("other_name")) <= most) & (F.levenshtein("name", "other_name") <= most)
+    as_long = F.abs(F.length("name") - F.length("other_name")) <= most
+    alike = F.levenshtein("name", "other_name") <= most
     pairs = (
-        spots.join(others, ["x", "y", "z"])
-        .where((F.col("first") < F.col("other")) & alike & (distance_km() <= MOST_KM))
+        spots.join(_in_cubes_within_reach(others), ["x", "y", "z"])
+        .where((F.col("first") < F.col("other")) & as_long & (distance_km() <= MOST_KM) & alike)
         .select(F.col("first").alias("a"), F.col("other").alias("b"))
     )
     groups = connected_groups(pairs.unionByName(same_spot))
@@ -66,3 +67,15 @@ def same_place_businesses(businesses: DataFrame) -> DataFrame:
     )
     sizes = found.groupBy("place_id").agg(F.count("*").alias("n_ids"))
     return found.join(sizes, "place_id").select("gmap_id", "place_id", "n_ids")
+
+
+def _cube(position: Column) -> Column:
+    return F.floor(position / (CUBE_WIDTH * REACH))
+
+
+def _in_cubes_within_reach(spots: DataFrame) -> DataFrame:
+    """Each row once per cube that MOST_KM reaches into; ``x``, ``y`` and ``z`` become the cube's."""
+    for axis in "xyz":
+        cubes = F.sequence(_cube(F.col(axis) - REACH), _cube(F.col(axis) + REACH))
+        spots = spots.withColumn(axis, F.explode(cubes))
+    return spots

@@ -190,6 +190,36 @@ def test_places_are_joined_over_several_steps(spark):
     }
 
 
+def test_places_match_every_pair_of_listings(spark, monkeypatch):
+    rng, pairs, connected_groups = np.random.default_rng(6), [], places.connected_groups
+
+    def noted(edges):
+        pairs.extend((r["a"], r["b"]) for r in edges.where("a <> b").collect())
+        return connected_groups(edges)
+
+    monkeypatch.setattr(places, "connected_groups", noted)
+    rows = []
+    for i, (lat, lon) in enumerate([(0.0, 180.0), (47.6, -122.3), (-33.9, 18.4), (89.999, 90.0)] * 60):
+        lat, lon = lat + rng.uniform(-1e-3, 1e-3), lon + rng.uniform(-3e-3, 3e-3)
+        rows.append((f"b{i:03}", "Same Name", float(lat), float((lon + 180) % 360 - 180)))
+    places.same_place_businesses(spark.createDataFrame(rows, "gmap_id string, name string, latitude double, longitude double"))
+    expected = []
+    for (a, _, *here), (b, _, *there) in itertools.combinations(rows, 2):
+        (lat, lon), (to_lat, to_lon) = np.radians(here), np.radians(there)
+        h = np.sin((to_lat - lat) / 2) ** 2 + np.cos(lat) * np.cos(to_lat) * np.sin((to_lon - lon) / 2) ** 2
+        if 2 * 6371 * np.arcsin(np.sqrt(h)) <= 0.1:
+            expected.append((a, b))
+    assert 500 < len(expected) < 240 * 239 / 4 and sorted(pairs) == expected
+
+
+def test_listings_are_copied_to_cubes_within_reach_only(spark):
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(2000, 3))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([tuple(map(float, p)) for p in points], "x double, y double, z double")
+    assert 2000 < places._in_cubes_within_reach(table).count() < 2000 * 6
+
+
 def test_predictions_beat_the_mean(spark, sf001):
     rows = patterns.predicted_ratings_job(spark, sf001).collect()
     earlier = Inputs(spark, sf001).reviews().where(
