same_place_businesses: compare names once, and count only ids that share a place

Symptom: After the copies to neighbouring cubes were cut, the query still read 74 MB from shuffles for 10 MB of listings, and it compared the same names twice.
Evidence: The pairs of listings were worked out once for each direction of a link, names per position four times, and every id was shuffled again to count the ids of its place.
Fix: One pass gives both directions of a link, names per position are written down once, and only ids that share a place with others are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 276 -> 210 s, shuffle 1.31 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 203 -> 111 MB; at 6 GB of input CPU 843 -> 365 s, shuffle 7.77 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.08 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 203 -> 168 MB; with hot keys, at 1 GB of input CPU 280 -> 183 s, shuffle 1.31 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.19 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 203 -> 111 MB.

@@ -21,8 +21,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     label, so that long chains shorten by halves. Rounds are written down, which keeps
     plans short and survives lost executors.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = written(both.where("a <> b").distinct(), "edges")
+    # One pass gives both directions; a union would work out the edges twice.
+    both = edges.where("a <> b").select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+    both = written(both.distinct(), "edges")
     labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near"))
     labels = labels.select("id", F.least("id", "near").alias("group_id"), F.lit(True).alias("changed"))
     labels = written(labels, "labels")

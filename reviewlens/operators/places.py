@@ -39,7 +39,7 @@ def same_place_businesses(businesses: DataFrame) -> DataFrame:
     )
     spot = ["name", "latitude", "longitude"]
     named = written(named.distinct(), "named-places")
-    spots = named.groupBy(*spot).agg(F.min("gmap_id").alias("first"))
+    spots = written(named.groupBy(*spot).agg(F.min("gmap_id").alias("first")), "spots")
     same_spot = named.join(spots, spot).select(F.col("first").alias("a"), F.col("gmap_id").alias("b"))
     spots = spots.withColumns(on_sphere())
     others = spots.select(
@@ -60,13 +60,18 @@ def same_place_businesses(businesses: DataFrame) -> DataFrame:
         .select(F.col("first").alias("a"), F.col("other").alias("b"))
     )
     groups = connected_groups(pairs.unionByName(same_spot))
-    found = (
+    # Most ids are alone at their place and in no group, so only the others are counted.
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("n_ids"))
+    grouped = groups.join(sizes, "group_id").withColumnRenamed("id", "gmap_id")
+    return (
         listed.select("gmap_id").distinct()
-        .join(groups.withColumnRenamed("id", "gmap_id"), "gmap_id", "left")
-        .withColumn("place_id", F.coalesce("group_id", "gmap_id"))
+        .join(grouped, "gmap_id", "left")
+        .select(
+            "gmap_id",
+            F.coalesce("group_id", "gmap_id").alias("place_id"),
+            F.coalesce("n_ids", F.lit(1)).alias("n_ids"),
+        )
     )
-    sizes = found.groupBy("place_id").agg(F.count("*").alias("n_ids"))
-    return found.join(sizes, "place_id").select("gmap_id", "place_id", "n_ids")
 
 
 def _cube(position: Column) -> Column:

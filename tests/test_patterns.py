@@ -212,6 +212,20 @@ def test_places_match_every_pair_of_listings(spark, monkeypatch):
     assert 500 < len(expected) < 240 * 239 / 4 and sorted(pairs) == expected
 
 
+def test_names_are_compared_once(spark, monkeypatch):
+    plans, written = [], graphs.written
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return written(df, name)
+
+    monkeypatch.setattr(graphs, "written", noted)
+    rows = [("a", "Mill Street Café", 1.0, 1.0), ("b", "Mill Street Cafe", 1.0, 1.0), ("c", "Mill Street Café", 1.0, 1.0), ("d", None, 1.0, 1.0), (None, "Mill Street Cafe", 1.0, 1.0)]
+    found = places.same_place_businesses(spark.createDataFrame(rows * 2, "gmap_id string, name string, latitude double, longitude double"))
+    assert sum(plan.count("levenshtein(") for plan in plans) == 1
+    assert sorted(map(tuple, found.collect())) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
+
+
 def test_listings_are_copied_to_cubes_within_reach_only(spark):
     rng = np.random.default_rng(7)
     points = rng.normal(size=(2000, 3))
